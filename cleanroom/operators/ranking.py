@@ -47,3 +47,15 @@ def rank_by(df: DataFrame, order: list[Column], rank_col: str = "rank") -> tuple
     """1-based rank of every row under ``order`` (ties broken by the order itself)."""
     out, n = positioned(df.orderBy(*order), "_pos0")
     return out.withColumn(rank_col, F.col("_pos0") + 1).drop("_pos0"), n
+
+
+def number_in_file_order(scan: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """0-based row numbers of a file scan in stored order: files by path, rows by place in file.
+
+    ``scan`` must come straight from ``spark.read`` (projections are fine) so
+    that the hidden ``_metadata`` column is available.  The numbering depends
+    only on the files, not on how they are split into tasks.
+    """
+    keyed = scan.select("*", F.col("_metadata.file_path").alias("_nf_file"), F.col("_metadata.row_index").alias("_nf_row"))
+    ranked, _ = rank_by(keyed, [F.col("_nf_file").asc(), F.col("_nf_row").asc()], "_nf_rank")
+    return ranked.withColumn(id_col, (F.col("_nf_rank") - 1).cast("long")).drop("_nf_file", "_nf_row", "_nf_rank")

@@ -67,3 +67,20 @@ def spread_join(
         f"explode(sequence(0, coalesce({_A}, 1) - 1)) AS {_I}",
     )
     return l2.join(r2, [*on, _I, _J], how).drop(_I, _J)
+
+
+# Largest row count of a dimension table that may be shipped to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    The row count is measured, not assumed, so a dimension that grows past the
+    bound is joined by a shuffle instead (where adaptive execution still splits
+    skewed partitions).  The counted table is persisted so it is computed once.
+    """
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.count() <= max_rows:
+        return F.broadcast(small)
+    return small
