@@ -48,7 +48,8 @@ def read_manifest(spark: SparkSession, path: str, tag_columns=("user_tags",)) ->
 
     Tags split on ',' with empty pieces dropped; ``new_label`` written as a
     whole number with ``.0`` (as spreadsheet tools do) loses the ``.0``;
-    confidences are doubles and review dates timestamps; empty cells are null.
+    confidences are doubles and review dates timestamps; empty cells (quoted
+    or not) are null.
     """
     raw = sinks.read_csv_strings(spark, path)
     cols = []
@@ -57,9 +58,11 @@ def read_manifest(spark: SparkSession, path: str, tag_columns=("user_tags",)) ->
         if c in tag_columns:
             col = F.filter(F.split(F.coalesce(col, F.lit("")), ","), lambda x: x != "")
         elif c == "new_label":
-            col = F.regexp_replace(col, _WHOLE_NUMBER, "$1")
+            col = F.when(col != "", F.regexp_replace(col, _WHOLE_NUMBER, "$1"))
         elif c in _TYPED:
             col = col.cast(_TYPED[c])
+        else:
+            col = F.when(col != "", col)
         cols.append(col.alias(c))
     return raw.select(*cols)
 

@@ -106,26 +106,31 @@ FLAG_ALIASES = {
 }
 
 
-def _resolve_aliases(df: DataFrame) -> DataFrame:
+def _resolve_aliases(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The eight flag columns from whichever accepted name is present; empty text is null."""
     cols = []
     present = set(df.columns)
     for name, aliases in FLAG_ALIASES.items():
         found = next((a for a in aliases if a in present), None)
-        col = F.col(f"`{found}`") if found else F.lit(None)
-        if name == "confidence":
-            col = F.expr(f"try_cast(`{found}` AS DOUBLE)") if found else F.lit(None).cast("double")
+        if found is None:
+            col = F.lit(None).cast("double" if name == "confidence" else "string")
+        elif name == "confidence":
+            col = F.expr(f"try_cast(`{found}` AS DOUBLE)")
         else:
-            col = col.cast("string")
+            raw = F.col(f"`{found}`").cast("string")
+            col = F.when(raw != "", raw)
         cols.append(col.alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)
 
 
 def read_flag_export(spark: SparkSession, path: str) -> DataFrame:
-    """Flags from a ``.csv`` or ``.json`` export, mapped to the eight flag columns.
+    """Flags from a ``.csv`` or ``.json`` export, mapped to the eight flag columns, in file order.
 
-    Text is kept exactly (commas, quotes, newlines); empty values become null.
-    The JSON form is an array of records (or JSON Lines).  Rows keep file
-    order in the ``_file`` and ``_pos`` columns.  Any other suffix is an error.
+    Text is kept exactly (commas, quotes, newlines, surrounding spaces); empty
+    values become null.  The JSON form is an array of records (or JSON Lines).
+    A CSV or JSON document is parsed whole by one task, so rows keep their
+    order inside a file; files are ordered by path.  Any other suffix is an
+    error.
     """
     lower = path.lower().rstrip("/")
     if lower.endswith(".csv"):
@@ -134,20 +139,10 @@ def read_flag_export(spark: SparkSession, path: str) -> DataFrame:
         raw = spark.read.option("multiLine", "true").option("primitivesAsString", "true").json(path)
     else:
         raise ValueError(f"unsupported flag export format: {path!r} (expected .csv or .json)")
-    raw = raw.withColumn("_file", F.col("_metadata.file_path")).withColumn("_mid", F.monotonically_increasing_id())
-    out = _resolve_aliases(raw.drop("_file", "_mid"))
-    out = raw.select("_file", "_mid", *[F.col(f"`{c}`") for c in raw.columns if c not in ("_file", "_mid")])
-    resolved = _resolve_aliases(out)
-    ordered = out.select("_file", "_mid")
-    del ordered
-    return resolved.withColumn("_file", F.lit(None)).drop("_file") if False else _with_order(out)
-
-
-def _with_order(raw: DataFrame) -> DataFrame:
-    resolved_cols = _resolve_aliases(raw.drop("_file", "_mid")).columns
-    body = _resolve_aliases(raw)
-    del resolved_cols
-    return body
+    ordered = raw.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")
+    )
+    return _resolve_aliases(ordered, ("_file", "_pos")).orderBy("_file", "_pos").drop("_file", "_pos")
 
 
 def quarantine_flags(flags: DataFrame) -> tuple[DataFrame, DataFrame]:
