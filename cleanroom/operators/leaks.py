@@ -245,9 +245,10 @@ def cosine_leaks(
     the winning pair.
     """
     is_val = F.col("split") == VAL
-    # Block counts come from scalar subqueries, so sizing runs inside the job.
-    b_tr = units.where(~is_val).select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows))).scalar()
-    b_te = units.where(is_val).select(F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / block_rows))).scalar()
+    # One small job sizes both sides; block counts are plain integers in the plan.
+    sizes = dict(units.groupBy(is_val.alias("v")).count().collect())
+    b_tr = F.lit(max(1, math.ceil(sizes.get(False, 0) / block_rows)))
+    b_te = F.lit(max(1, math.ceil(sizes.get(True, 0) / block_rows)))
     train = units.where(~is_val).select(
         "image_path",
         "unit",

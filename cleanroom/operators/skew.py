@@ -12,11 +12,12 @@ the work of a hot key is spread over ``a * b`` shuffle keys, and the copies made
 are proportional to the output that the key produces anyway.
 
 The table of hot keys has at most ``(rows_left + rows_right) / cell_rows``
-entries.  It is joined without a hint: adaptive execution broadcasts it after
-measuring its real size, and falls back to a shuffle join (whose skewed
-partitions it splits) when it is larger than the broadcast limit.  Everything
-stays lazy, so the counting runs inside the same job as the join; both inputs
-are persisted so that they are computed once for the count and the join.
+entries.  It is computed first (one aggregation over the join keys only) and
+persisted; when it is empty the join is a plain equi-join, whose plan is much
+smaller, and adaptive execution still splits any skewed partition.  Otherwise
+the hot-key table is joined without a hint: adaptive execution broadcasts it
+after measuring its real size, and falls back to a shuffle join when it is
+larger than the broadcast limit.
 """
 
 from __future__ import annotations
@@ -53,7 +54,9 @@ def spread_join(
         .where(f"_ln > {cell_rows} OR _rn > {cell_rows}")
         .selectExpr(*[f"`{c}`" for c in on], f"CAST(ceil(_ln / {cell_rows}) AS INT) AS {_A}", f"{b_expr} AS {_B}")
         .where(f"{_A} * {_B} > 1")
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    if hot.isEmpty():
+        return left.join(right, on, how)
     lcols = ", ".join(f"`{c}`" for c in left.columns)
     rcols = ", ".join(f"`{c}`" for c in right.columns)
     l2 = left.join(hot, on, "left").selectExpr(

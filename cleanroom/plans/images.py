@@ -7,7 +7,6 @@ results are used.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from cleanroom.functions.splits import resolve_split
 from cleanroom.operators import images as img
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
+from cleanroom.plans.shared import layer
 from cleanroom.sources.tables import read_table
 
 
@@ -24,8 +24,13 @@ def listed_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fingerprints(spark: SparkSession, root: str, model_factory=None) -> DataFrame:
-    out = img.fingerprint_images(listed_files(spark, root), model_factory=model_factory)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return layer(
+        spark,
+        root,
+        "fingerprints",
+        lambda: img.fingerprint_images(listed_files(spark, root), model_factory=model_factory),
+        model_factory,
+    )
 
 
 def decode_images(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cleanroom.operators import fingerprints as fp
 from cleanroom.operators import leaks as ops
+from cleanroom.plans.shared import layer
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
 from cleanroom.sources.tables import read_table
@@ -27,11 +28,11 @@ def _persist(df: DataFrame) -> DataFrame:
 
 
 def digests(spark: SparkSession, root: str) -> DataFrame:
-    return _persist(fp.content_digests(read_table(spark, root, "image_files")))
+    return layer(spark, root, "digests", lambda: fp.content_digests(read_table(spark, root, "image_files")))
 
 
 def units(spark: SparkSession, root: str) -> DataFrame:
-    return _persist(fp.normalize_vectors(read_table(spark, root, "image_vectors")))
+    return layer(spark, root, "units", lambda: fp.normalize_vectors(read_table(spark, root, "image_vectors")))
 
 
 def content_digests(spark: SparkSession, root: str) -> DataFrame:
@@ -195,7 +196,7 @@ DEDUP_LEAK_PAIRS_SQL = DETECT_LEAKS_SQL
 
 def leaks_report(spark: SparkSession, root: str) -> DataFrame:
     """The deduplicated leak report (all three methods, default thresholds)."""
-    return _persist(ops.dedup_leak_pairs(union_leaks(spark, root)))
+    return layer(spark, root, "leaks_report", lambda: ops.dedup_leak_pairs(union_leaks(spark, root)))
 
 
 def detect_leaks(

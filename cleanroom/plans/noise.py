@@ -10,12 +10,12 @@ results cannot be stated as fixed SQL; the tests check their laws instead.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanroom.functions.splits import TRAIN, resolve_split
 from cleanroom.operators import sampling as smp
+from cleanroom.plans.shared import layer
 from cleanroom.sources.tables import read_table
 
 RATE = 0.20
@@ -38,15 +38,21 @@ def train_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def noisy_labels(spark: SparkSession, root: str, rate: float = RATE, seed: int = SEED) -> DataFrame:
     classes = read_table(spark, root, "class_neighbours").select("label")
-    out = smp.inject_label_noise(train_samples(spark, root), classes, rate, seed)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return layer(spark, root, "noisy_labels", lambda: smp.inject_label_noise(train_samples(spark, root), classes, rate, seed), rate, seed)
 
 
 def repaired_labels(
     spark: SparkSession, root: str, rate: float = RATE, detection_rate: float = DETECTION_RATE, seed: int = SEED
 ) -> DataFrame:
-    out = smp.restore_labels(noisy_labels(spark, root, rate, seed), detection_rate, seed)
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return layer(
+        spark,
+        root,
+        "repaired_labels",
+        lambda: smp.restore_labels(noisy_labels(spark, root, rate, seed), detection_rate, seed),
+        rate,
+        detection_rate,
+        seed,
+    )
 
 
 def inject_label_noise(spark: SparkSession, root: str) -> DataFrame:

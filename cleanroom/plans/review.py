@@ -21,6 +21,7 @@ from cleanroom.operators import manifest as mf
 from cleanroom.plans import leaks as leak_plans
 from cleanroom.plans.clusters import VAL_REMOVAL_LIST_SQL
 from cleanroom.plans.leaks import DETECT_LEAKS_SQL, SPLIT_SQL
+from cleanroom.plans.shared import layer
 from cleanroom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -49,7 +50,7 @@ def decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tagged(spark: SparkSession, root: str, report_matches: bool = False) -> DataFrame:
-    out = _persist(mf.tag_batch(manifest(spark, root), decisions(spark, root)))
+    out = layer(spark, root, "tagged", lambda: mf.tag_batch(manifest(spark, root), decisions(spark, root)))
     if report_matches:
         matched = out.where("_matched").count()
         log.info("review decisions matched %d manifest rows", matched)
@@ -57,11 +58,11 @@ def tagged(spark: SparkSession, root: str, report_matches: bool = False) -> Data
 
 
 def merged(spark: SparkSession, root: str) -> DataFrame:
-    return _persist(mf.merge_leaks(tagged(spark, root), leak_plans.leaks_report(spark, root)))
+    return layer(spark, root, "merged", lambda: mf.merge_leaks(tagged(spark, root), leak_plans.leaks_report(spark, root)))
 
 
 def keys(spark: SparkSession, root: str) -> DataFrame:
-    return _persist(cl.file_keys(read_table(spark, root, "image_files")))
+    return layer(spark, root, "keys", lambda: cl.file_keys(read_table(spark, root, "image_files")))
 
 
 def leaked_files(spark: SparkSession, root: str) -> DataFrame:
@@ -74,10 +75,13 @@ def cluster_val_removals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def removals(spark: SparkSession, root: str) -> DataFrame:
-    return _persist(
-        cl.final_removal_list(
+    return layer(
+        spark,
+        root,
+        "removals",
+        lambda: cl.final_removal_list(
             cl.manifest_removal_list(merged(spark, root)), leaked_files(spark, root), cluster_val_removals(spark, root)
-        )
+        ),
     )
 
 
@@ -253,7 +257,7 @@ SELECT DISTINCT * FROM (
 
 def relabel_map(spark: SparkSession, root: str) -> DataFrame:
     """New label of every file decided for relabelling."""
-    return cl.relabel_map(merged(spark, root))
+    return layer(spark, root, "relabels", lambda: cl.relabel_map(merged(spark, root)))
 
 
 RELABEL_MAP_SQL = f"""
