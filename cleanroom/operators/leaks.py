@@ -225,6 +225,41 @@ def _best_in_block(min_score: float, decimals: int):
     return kernel
 
 
+# Largest validation matrix (rows x width x 8 bytes) that is shipped to every task.
+BROADCAST_MATRIX_BYTES = 64 << 20
+
+
+def _best_against_broadcast(bmatrix, test_paths, min_score: float, decimals: int):
+    """Kernel for one partition of training vectors against the broadcast validation matrix."""
+
+    def kernel(batches):
+        import numpy as np
+        import pandas as pd
+
+        b = bmatrix.value
+        frames = [pdf for pdf in batches if len(pdf)]
+        if not frames:
+            return
+        tr = pd.concat(frames).sort_values("image_path")
+        a = np.stack(tr["unit"].to_numpy()).astype(np.float64)
+        paths = tr["image_path"].to_numpy()
+        best_score = np.full(len(b), -np.inf)
+        best_idx = np.zeros(len(b), dtype=np.int64)
+        for start in range(0, len(a), 4096):
+            sims = np.round(b @ a[start : start + 4096].T, decimals)
+            idx = sims.argmax(axis=1)
+            score = sims[np.arange(len(b)), idx]
+            better = score > best_score  # strict: earlier (smaller) paths win ties
+            best_score[better] = score[better]
+            best_idx[better] = idx[better] + start
+        keep = best_score >= min_score
+        yield pd.DataFrame(
+            {"test_image": test_paths[keep], "train_image": paths[best_idx[keep]], "score": best_score[keep]}
+        )
+
+    return kernel
+
+
 def cosine_leaks(
     units: DataFrame,
     threshold: float = 0.95,
@@ -232,6 +267,7 @@ def cosine_leaks(
     method: str = METHOD_FEATURES,
     block_rows: int = 2048,
     tie_decimals: int = 9,
+    broadcast_bytes: int = BROADCAST_MATRIX_BYTES,
 ) -> DataFrame:
     """The most similar training vector of each validation vector, when >= ``threshold``.
 
@@ -243,10 +279,19 @@ def cosine_leaks(
     preferring the higher cosine rounded to ``tie_decimals`` decimals and then the
     smaller train path.  The reported similarity is recomputed in the JVM for
     the winning pair.
+
+    When the validation matrix is at most ``broadcast_bytes`` (measured from
+    its row count and width), it is broadcast instead and every task
+    multiplies its training rows against it, so no vector is shuffled.
     """
     is_val = F.col("split") == VAL
     # One small job sizes both sides; block counts are plain integers in the plan.
     sizes = dict(units.groupBy(is_val.alias("v")).count().collect())
+    width = units.select(F.max(F.size("unit"))).first()[0] or 0
+    slack = 10.0 ** (-tie_decimals)
+    if sizes.get(True, 0) * width * 8 <= broadcast_bytes:
+        best = _broadcast_best(units, threshold - slack, tie_decimals)
+        return _scored(units, best, threshold, near, method)
     b_tr = F.lit(max(1, math.ceil(sizes.get(False, 0) / block_rows)))
     b_te = F.lit(max(1, math.ceil(sizes.get(True, 0) / block_rows)))
     train = units.where(~is_val).select(
@@ -263,15 +308,38 @@ def cosine_leaks(
         F.explode(F.sequence(F.lit(0), (b_tr - 1).cast("int"))).alias("_tb"),
         F.pmod(F.xxhash64("image_path"), b_te).cast("int").alias("_vb"),
     )
-    slack = 10.0 ** (-tie_decimals)
     cells = (
         train.unionByName(test)
         .groupBy("_tb", "_vb")
         .applyInPandas(_best_in_block(threshold - slack, tie_decimals), _BEST_SCHEMA)
     )
-    best = cells.groupBy("test_image").agg(
+    return _scored(units, _reduce_best(cells), threshold, near, method)
+
+
+def _reduce_best(cells: DataFrame) -> DataFrame:
+    """Per test file, the candidate with the highest score, then the smallest train path."""
+    return cells.groupBy("test_image").agg(
         F.min_by(F.col("train_image"), F.struct(-F.col("score"), F.col("train_image"))).alias("train_image")
     )
+
+
+def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFrame:
+    """Best candidates with the (size-checked) validation matrix broadcast to every task."""
+    import numpy as np
+
+    spark = units.sparkSession
+    test = units.where(F.col("split") == VAL).select("image_path", "unit").orderBy("image_path").collect()
+    if not test:
+        return spark.createDataFrame([], _BEST_SCHEMA).select("test_image", "train_image")
+    matrix = spark.sparkContext.broadcast(np.array([r.unit for r in test], dtype=np.float64))
+    paths = np.array([r.image_path for r in test], dtype=object)
+    train = units.where(F.col("split") != VAL).select("image_path", "unit")
+    cells = train.mapInPandas(_best_against_broadcast(matrix, paths, min_score, decimals), _BEST_SCHEMA)
+    return _reduce_best(cells)
+
+
+def _scored(units: DataFrame, best: DataFrame, threshold: float, near: float, method: str) -> DataFrame:
+    """Recompute the winning pairs' cosine in the JVM and emit leak rows."""
     train_u = units.where(F.col("split") != VAL).select(F.col("image_path").alias("train_image"), F.col("unit").alias("_tu"))
     test_u = units.where(F.col("split") == VAL).select(F.col("image_path").alias("test_image"), F.col("unit").alias("_vu"))
     scored = best.join(test_u, "test_image").join(train_u, "train_image").withColumn("similarity", dot(F.col("_vu"), F.col("_tu")))

@@ -88,7 +88,8 @@ def test_block_layout_covers_threshold():
         assert m - r == t
 
 
-def test_cosine_leaks_equal_numpy_top1(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26], ids=["blocks", "broadcast"])
+def test_cosine_leaks_equal_numpy_top1(spark, broadcast_bytes):
     rng = np.random.default_rng(3)
     train = rng.normal(size=(300, 16))
     test = rng.normal(size=(80, 16))
@@ -99,7 +100,7 @@ def test_cosine_leaks_equal_numpy_top1(spark):
     rows += [("val/zero.png", "val", [0.0] * 16), ("val/nan.png", "val", [float("nan")] * 16), ("val/null.png", "val", None)]
     df = spark.createDataFrame(rows, "image_path string, split string, embedding array<float>")
     units = fp.normalize_vectors(df)
-    got = {r.test_image: (r.train_image, r.similarity, r.leak_type) for r in ops.cosine_leaks(units, 0.95, block_rows=64).collect()}
+    got = {r.test_image: (r.train_image, r.similarity, r.leak_type) for r in ops.cosine_leaks(units, 0.95, block_rows=64, broadcast_bytes=broadcast_bytes).collect()}
     a = np.array([np.array(r[2], dtype=np.float32) for r in rows[:300]], dtype=np.float64)
     b = np.array([np.array(r[2], dtype=np.float32) for r in rows[300:380]], dtype=np.float64)
     a /= np.linalg.norm(a, axis=1, keepdims=True)
@@ -135,3 +136,11 @@ def test_similarity_stats_interpolates_quartiles(spark):
     r = ops.similarity_stats(df).first()
     assert r.n == 5 and abs(r.q1 - np.percentile(vals, 25)) < 1e-12 and abs(r.median - 0.97) < 1e-12
     assert abs(r.std - np.std(vals, ddof=1)) < 1e-12
+
+
+def test_similarity_joins_plan_no_nested_loops(spark, small_dir):
+    from cleanroom.plans import leaks as plans
+
+    for df in (plans.exact_leaks(spark, small_dir), plans.hamming_leaks(spark, small_dir)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
