@@ -381,3 +381,24 @@ SELECT s.split, coalesce(b, 0)::BIGINT AS before, coalesce(a, 0)::BIGINT AS afte
        coalesce(r, 0)::BIGINT AS relabelled, coalesce(l, 0)::BIGINT AS leaked, coalesce(m, 0)::BIGINT AS mislabels_confirmed
 FROM (SELECT unnest(['train', 'val', 'all']) AS split) s LEFT JOIN g USING (split)
 """
+
+
+def leaks_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Leak pairs and distinct leaked validation files per class label of the validation file.
+
+    The file keys are unique per path, so the join keeps one row per leak
+    pair; the aggregation is partial per task, so a class holding a large
+    share of the files is combined before the shuffle.
+    """
+    labels = keys(spark, root).select(F.col("image_path").alias("test_image"), "label")
+    pairs = leak_plans.leaks_report(spark, root).join(labels, "test_image")
+    return pairs.groupBy("label").agg(
+        F.count_distinct("test_image").alias("leaked_val_files"), F.count(F.lit(1)).alias("pairs")
+    )
+
+
+LEAKS_BY_CLASS_SQL = f"""
+SELECT k.label, count(DISTINCT l.test_image)::BIGINT AS leaked_val_files, count(*)::BIGINT AS pairs
+FROM ({DETECT_LEAKS_SQL}) l JOIN ({KEYS_SQL}) k ON k.image_path = l.test_image
+GROUP BY k.label
+"""
