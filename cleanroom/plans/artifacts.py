@@ -174,9 +174,9 @@ def reviewer_findings(decisions: DataFrame) -> DataFrame:
     """``split, image_id, finding, chosen_action`` from the tags of the latest decisions."""
     tags = F.transform(F.coalesce("tags", F.array()), lambda t: F.lower(F.trim(t)))
     mapping = F.create_map(*[F.lit(x) for kv in FINDING_OF_TAG.items() for x in kv])
-    found = F.filter(F.transform(tags, lambda t: F.element_at(mapping, t)), lambda f: f.isNotNull())
+    found = F.filter(F.transform(tags, lambda t: F.try_element_at(mapping, t)), lambda f: f.isNotNull())
     return decisions.select(
-        "split", "image_id", F.element_at(found, 1).alias("finding"), F.col("action").alias("chosen_action")
+        "split", "image_id", F.try_element_at(found, F.lit(1)).alias("finding"), F.col("action").alias("chosen_action")
     )
 
 
