@@ -223,3 +223,28 @@ def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame
         F.when(keep, F.lit(None).cast("string")).otherwise(F.col("majority_label")).alias("proposed_label"),
         F.array(F.lit("multi_label"), F.lit("ambiguous_class")).alias("tags"),
     )
+
+
+def cluster_purity(members: DataFrame) -> DataFrame:
+    """Per cluster: members, distinct labels, the majority label, its count and share.
+
+    A missing label counts as ``''``; ties go to the smallest label.  Counting
+    per (cluster, label) first keeps even a cluster with a third of all members
+    to one partial aggregate per label.
+    """
+    label = F.coalesce(F.col("label"), F.lit(""))
+    per_label = members.groupBy("cluster_key", "cluster_id", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    agg = per_label.groupBy("cluster_key", "cluster_id").agg(
+        F.sum("n").alias("members"),
+        F.count(F.lit(1)).alias("labels"),
+        F.min_by(F.struct("label", "n"), F.struct(-F.col("n"), F.col("label"))).alias("top"),
+    )
+    return agg.select(
+        "cluster_key",
+        "cluster_id",
+        F.col("members").cast("long"),
+        F.col("labels").cast("int"),
+        F.col("top.label").alias("majority_label"),
+        F.col("top.n").cast("long").alias("majority_count"),
+        (F.col("top.n") / F.col("members")).alias("purity"),
+    )

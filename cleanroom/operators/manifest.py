@@ -242,3 +242,27 @@ def filter_flags(flags: DataFrame, issue_type: str = "mislabel", threshold: floa
     return flags.where((F.col("issue_type") == issue_type) & (F.col("confidence") > threshold)).select(
         "image_id", "image_path", "split", "label", "suggested_label", "confidence"
     )
+
+
+def reviewer_agreement(log: DataFrame) -> DataFrame:
+    """Per reviewer: files decided, how many of those decisions match the file's final decision.
+
+    A reviewer's decision on a file is their own latest one; the final
+    decision is the file's latest overall (``latest_decisions``).  Actions
+    compare normalised, a missing action equal only to a missing action.  Both
+    sides are one row per key, so the join never multiplies rows, and the
+    per-reviewer counts are partial aggregations (a reviewer making a large
+    share of decisions is combined on the map side).
+    """
+    order = F.struct("review_date", "logged_at", "decision_id")
+    own = log.groupBy("split", "image_id", "reviewer").agg(F.max_by(F.col("action"), order).alias("_own"))
+    final = latest_decisions(log).select("split", "image_id", F.col("action").alias("_final"))
+    joined = own.join(final, ["split", "image_id"])
+    agree = normalize_action(F.col("_own")).eqNullSafe(F.col("_final"))
+    counts = joined.groupBy("reviewer").agg(F.count(F.lit(1)).alias("files"), F.count_if(agree).alias("agreeing"))
+    return counts.select(
+        "reviewer",
+        F.col("files").cast("long"),
+        F.col("agreeing").cast("long"),
+        (F.lit(100.0) * F.col("agreeing") / F.col("files")).alias("agreement_pct"),
+    )

@@ -244,3 +244,17 @@ e AS (SELECT a.image_path AS s, b.image_path AS d FROM n a JOIN n b ON bit_count
 r(s, d) AS (SELECT s, d FROM e UNION SELECT r.s, e.d FROM r JOIN e ON r.d = e.s)
 SELECT s AS image_path, min(d) AS component, count(*)::BIGINT AS size FROM r GROUP BY s HAVING count(*) >= 2
 """
+
+
+def cluster_purity(spark: SparkSession, root: str) -> DataFrame:
+    """Majority label and its share of every duplicate cluster."""
+    return ops.cluster_purity(members(spark, root))
+
+
+CLUSTER_PURITY_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+c AS (SELECT cluster_key, cluster_id, coalesce(label, '') AS label, count(*) AS n FROM m GROUP BY 1, 2, 3)
+SELECT cluster_key, cluster_id, sum(n)::BIGINT AS members, count(*)::INTEGER AS labels,
+       arg_min(label, (-n, label)) AS majority_label, max(n)::BIGINT AS majority_count, max(n) / sum(n) AS purity
+FROM c GROUP BY cluster_key, cluster_id
+"""

@@ -402,3 +402,25 @@ SELECT k.label, count(DISTINCT l.test_image)::BIGINT AS leaked_val_files, count(
 FROM ({DETECT_LEAKS_SQL}) l JOIN ({KEYS_SQL}) k ON k.image_path = l.test_image
 GROUP BY k.label
 """
+
+
+def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often each reviewer's decisions match the files' final decisions."""
+    return mf.reviewer_agreement(read_table(spark, root, "review_log"))
+
+
+REVIEWER_AGREEMENT_SQL = f"""
+WITH own AS (
+  SELECT split, image_id, reviewer, lower(trim(action)) AS action
+  FROM (SELECT *, row_number() OVER (PARTITION BY split, image_id, reviewer
+                                     ORDER BY review_date DESC, logged_at DESC, decision_id DESC) AS rn
+        FROM review_log)
+  WHERE rn = 1
+),
+fin AS ({DECISIONS_SQL})
+SELECT own.reviewer, count(*)::BIGINT AS files,
+       count(*) FILTER (WHERE own.action IS NOT DISTINCT FROM fin.action)::BIGINT AS agreeing,
+       100.0 * count(*) FILTER (WHERE own.action IS NOT DISTINCT FROM fin.action) / count(*) AS agreement_pct
+FROM own JOIN fin ON own.split = fin.split AND own.image_id = fin.image_id
+GROUP BY own.reviewer
+"""

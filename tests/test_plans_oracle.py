@@ -17,6 +17,8 @@ CASES = [
     (review.clean_dataset, review.CLEAN_DATASET_SQL),
     (review.validate_manifest, review.VALIDATE_MANIFEST_SQL),
     (review.leaks_by_class, review.LEAKS_BY_CLASS_SQL),
+    (review.reviewer_agreement, review.REVIEWER_AGREEMENT_SQL),
+    (clusters.cluster_purity, clusters.CLUSTER_PURITY_SQL),
     (artifacts.write_report_csv, artifacts.WRITE_REPORT_CSV_SQL),
     (artifacts.export_by_class, artifacts.EXPORT_BY_CLASS_SQL),
 ]
