@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cleanroom.functions.splits import VAL, TRAIN, split_by_substring
 from cleanroom.functions.vocab import DIFFERENT_LABELS, MULTI_LABEL_NO_LEAK, SAME_LABEL
-from cleanroom.operators.skew import spread_join
+from cleanroom.operators.skew import join_to_unique, spread_join
 
 LEAK_TYPES = (SAME_LABEL[0], DIFFERENT_LABELS[0])
 
@@ -86,7 +86,7 @@ def _members_of(members: DataFrame, verdicts: DataFrame) -> DataFrame:
         F.col("labels").alias("_labels"),
         F.col("num_labels").alias("_num_labels"),
     )
-    return spread_join(members, v, ["cluster_key"])
+    return join_to_unique(members, v, ["cluster_key"])
 
 
 def cluster_leak_pairs(members: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -156,14 +156,14 @@ def val_removal_list(members: DataFrame, verdicts: DataFrame, conflicts_as_leaks
     kinds = list(LEAK_TYPES) + ([MULTI_LABEL_NO_LEAK[0]] if conflicts_as_leaks else [])
     keys = verdicts.where(F.col("leak_type").isin(*kinds)).select("cluster_key")
     val = members.where((F.col("split") == VAL) & F.col("image_id").isNotNull()).select("cluster_key", "image_id")
-    return spread_join(val, keys, ["cluster_key"]).select(F.lit(VAL).alias("split"), "image_id").distinct()
+    return join_to_unique(val, keys, ["cluster_key"]).select(F.lit(VAL).alias("split"), "image_id").distinct()
 
 
 def members_without_id(members: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Validation members of leaking clusters that have no id (reported, never listed)."""
     keys = verdicts.where(F.col("leak_type").isin(*LEAK_TYPES)).select("cluster_key")
     val = members.where((F.col("split") == VAL) & F.col("image_id").isNull())
-    return spread_join(val, keys, ["cluster_key"])
+    return join_to_unique(val, keys, ["cluster_key"])
 
 
 def cluster_summary(clusters: DataFrame, members: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame
     to the smallest).  Nothing is applied; the proposals feed review.
     """
     conflicted = verdicts.where(F.col("num_labels") > 1).select("cluster_key")
-    m = spread_join(members, conflicted, ["cluster_key"])
+    m = join_to_unique(members, conflicted, ["cluster_key"])
     counts = (
         m.where(F.col("label").isNotNull() & (F.col("label") != ""))
         .groupBy("cluster_key", "label")
@@ -210,7 +210,7 @@ def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame
     majority = counts.groupBy("cluster_key").agg(
         F.min_by(F.col("label"), F.struct(-F.col("_n"), F.col("label"))).alias("majority_label")
     )
-    out = spread_join(m.where(F.col("image_id").isNotNull()), majority, ["cluster_key"], how="left")
+    out = join_to_unique(m.where(F.col("image_id").isNotNull()), majority, ["cluster_key"], how="left")
     keep = F.col("label").eqNullSafe(F.col("majority_label"))
     return out.select(
         "cluster_key",

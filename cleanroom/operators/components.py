@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cleanroom.operators.leaks import hash_pairs
-from cleanroom.operators.skew import spread_join
+from cleanroom.operators.skew import join_to_unique
 from cleanroom.session import ensure_checkpoint_dir
 
 
@@ -56,7 +56,7 @@ def duplicate_components(phashes: DataFrame, threshold: int = 2, bits: int = 64)
     pairs = hash_pairs(hashes, hashes, threshold, bits).where(F.col("h_left") != F.col("h_right"))
     edges = pairs.select(F.col("h_left").alias("src"), F.col("h_right").alias("dst")).checkpoint(eager=True)
     comps = hash_components(hashes, edges)
-    labelled = spread_join(files, comps, ["h"])
+    labelled = join_to_unique(files, comps, ["h"])
     stats = labelled.groupBy("comp").agg(F.min("image_path").alias("component"), F.count(F.lit(1)).alias("size"))
-    out = spread_join(labelled, stats.where(F.col("size") >= 2), ["comp"])
+    out = join_to_unique(labelled, stats.where(F.col("size") >= 2), ["comp"])
     return out.select("image_path", "component", F.col("size").cast("long"))

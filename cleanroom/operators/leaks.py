@@ -35,7 +35,7 @@ from cleanroom.functions.vocab import (
 )
 from cleanroom.operators.fingerprints import dot
 from cleanroom.operators.ranking import rank_by
-from cleanroom.operators.skew import spread_join
+from cleanroom.operators.skew import join_to_unique, spread_join
 
 
 def leak_rows(df: DataFrame) -> DataFrame:
@@ -59,15 +59,19 @@ def exact_leaks(digests: DataFrame, all_pairs: bool = False) -> DataFrame:
     """Validation files whose digest equals a training file's digest.
 
     ``digests`` is the output of ``content_digests``.  By default each test file
-    keeps one partner, the greatest training path; ``all_pairs`` lists every
-    (train, test) pair.  Hot digests (the blank image) are spread over many
-    tasks by ``spread_join``.
+    keeps one partner, the greatest training path, so the training side is one
+    row per digest and a hot digest (the blank image) only enlarges a
+    partition of the validation side.  ``all_pairs`` lists every (train, test)
+    pair; there both sides of a hot digest are large, and ``spread_join``
+    spreads it over many tasks.
     """
     train = digests.where(F.col("split") != VAL).select("digest", F.col("image_path").alias("train_image"))
     test = digests.where(F.col("split") == VAL).select("digest", F.col("image_path").alias("test_image"))
-    if not all_pairs:
-        train = train.groupBy("digest").agg(F.max("train_image").alias("train_image"))
-    pairs = spread_join(test, train, ["digest"])
+    if all_pairs:
+        pairs = spread_join(test, train, ["digest"])
+    else:
+        best = train.groupBy("digest").agg(F.max("train_image").alias("train_image"))
+        pairs = join_to_unique(test, best, ["digest"])
     return leak_rows(
         pairs.select(
             "train_image",

@@ -87,3 +87,14 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> D
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def join_to_unique(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join to a side with at most one row per key.
+
+    The output has at most one row per left row, so a hot key only makes one
+    shuffle partition of the left side large; adaptive execution splits such
+    a partition (and copies the single matching right row), or broadcasts the
+    right side when its measured size allows.  No key spreading is needed.
+    """
+    return left.join(right, on, how)
