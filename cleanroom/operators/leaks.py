@@ -290,8 +290,9 @@ def cosine_leaks(
     """
     is_val = F.col("split") == VAL
     # One small job sizes both sides; block counts are plain integers in the plan.
-    sizes = dict(units.groupBy(is_val.alias("v")).count().collect())
-    width = units.select(F.max(F.size("unit"))).first()[0] or 0
+    stats = units.groupBy(is_val.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("unit")).alias("w")).collect()
+    sizes = {r.v: r.n for r in stats}
+    width = max((r.w or 0 for r in stats), default=0)
     slack = 10.0 ** (-tie_decimals)
     if sizes.get(True, 0) * width * 8 <= broadcast_bytes:
         best = _broadcast_best(units, threshold - slack, tie_decimals)
