@@ -157,6 +157,14 @@ def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Row numbers in stored order: the table is one file read by a single ordered scan.
+ASSIGN_ROW_IDS_SQL = """
+SELECT (row_number() OVER () - 1)::BIGINT AS row_id, (row_number() OVER () - 1)::VARCHAR AS image_id,
+       image_path, issue_type, confidence
+FROM flag_export
+"""
+
+
 # A reviewer's finding, as recorded by the tags of the review decision.
 FINDING_OF_TAG = {
     "mislabel_confirmed": "confirmed",

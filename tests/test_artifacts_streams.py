@@ -108,3 +108,19 @@ def test_leak_stream_counts_late_train_copies(spark, tmp_path):
     got = {r.test_image: r.train_image for r in leaks.current_leaks(spark, f"{work}/table").collect()}
     assert got == {"val/1.png": "train/z/3.png", "val/2.png": "train/x/1.png"}
     assert upserts.commit_batch(spark.range(1), f"{work}/table/leaks", 0) is False
+
+
+def test_row_ids_follow_stored_order_under_any_split(spark, small_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from cleanroom.plans.artifacts import assign_row_ids
+
+    stored = pq.read_table(os.path.join(small_dir, "flag_export.parquet")).to_pylist()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+    try:
+        got = sorted((r.row_id, r.image_id, r.image_path) for r in assign_row_ids(spark, small_dir).collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == [(i, str(i), r["image_path"]) for i, r in enumerate(stored)]
