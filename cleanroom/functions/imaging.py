@@ -1,8 +1,8 @@
 """Per-image helpers run inside Arrow batches on the executors.
 
 ``decode`` turns file bytes into an RGB ``uint8`` array of shape (h, w, 3).
-It reads PNG with the standard library (``zlib``) and NumPy; when Pillow is
-installed it is used for every other format (JPEG, GIF, ...).  ``phash`` is the
+When Pillow is installed it decodes every format; otherwise PNG is read with
+the standard library (``zlib``) and NumPy, and other formats are unreadable.  ``phash`` is the
 DCT perceptual hash: greyscale, resize to ``4 * hash_size`` square, 2-D
 DCT-II, keep the top-left ``hash_size`` square and set the bits above its
 median.  ``preprocess`` is the fixed resize / centre-crop / normalise step
@@ -142,11 +142,12 @@ def decode(data: bytes | None) -> np.ndarray:
     data = bytes(data)
     if not data:
         raise DecodeError("empty")
+    if _PIL is not None:
+        # Pillow's C decoders are much faster; PNG is lossless, so the pixels are the same.
+        return _decode_other(data)
     if data.startswith(PNG_SIGNATURE):
         return _decode_png(data)
-    if _PIL is None:
-        raise DecodeError("not a PNG and no decoder for other formats")
-    return _decode_other(data)
+    raise DecodeError("not a PNG and no decoder for other formats")
 
 
 def resize(img: np.ndarray, height: int, width: int) -> np.ndarray:
