@@ -550,27 +550,32 @@ def similarity_stats(leaks: DataFrame) -> DataFrame:
 
 
 def _leak_totals(files: DataFrame, leaks: DataFrame) -> DataFrame:
-    """One aggregation over the union of file keys and leak rows.
+    """One aggregation over deduplicated file keys, leak rows and leaked test keys.
 
-    Gives split sizes, pair counts and counts by leak type in a single row
-    without joining one-row tables.
+    Each part is made distinct on its own key first, so the final aggregation
+    needs no distinct counts (which would copy every row once per distinct
+    expression before the shuffle) and gives the one summary row directly.
     """
+    null_s = F.lit(None).cast("string")
     paths = files.select(
-        F.lit(None).cast("string").alias("_type"),
-        resolve_split(F.col("split"), F.col("image_path")).alias("_split"),
-        F.col("image_path").alias("_key"),
+        F.col("image_path").alias("_key"), resolve_split(F.col("split"), F.col("image_path")).alias("_split")
+    ).dropDuplicates(["_key"])
+    parts = (
+        paths.select(F.lit("file").alias("_part"), "_split", null_s.alias("_type"))
+        .unionByName(leaks.select(F.lit("pair").alias("_part"), null_s.alias("_split"), F.col("leak_type").alias("_type")))
+        .unionByName(
+            leaks.select("test_image").distinct().select(F.lit("test").alias("_part"), null_s.alias("_split"), null_s.alias("_type"))
+        )
     )
-    pairs = leaks.select(F.col("leak_type").alias("_type"), F.lit(None).cast("string").alias("_split"), F.col("test_image").alias("_key"))
-    both = paths.unionByName(pairs)
-    is_file, is_leak = F.col("_split").isNotNull(), F.col("_split").isNull()
-    return both.agg(
-        F.count_distinct(F.when(is_file & (F.col("_split") != VAL), F.col("_key"))).cast("long").alias("train_size"),
-        F.count_distinct(F.when(is_file & (F.col("_split") == VAL), F.col("_key"))).cast("long").alias("test_size"),
-        F.count_if(is_leak).cast("long").alias("num_pairs"),
-        F.count_distinct(F.when(is_leak, F.col("_key"))).cast("long").alias("leaked_test"),
-        F.count_if(is_leak & (F.col("_type") == EXACT_DUPLICATE)).cast("long").alias("exact"),
-        F.count_if(is_leak & (F.col("_type") == NEAR_DUPLICATE)).cast("long").alias("near"),
-        F.count_if(is_leak & (F.col("_type") == SEMANTIC_DUPLICATE)).cast("long").alias("semantic"),
+    part, is_pair = F.col("_part"), F.col("_part") == "pair"
+    return parts.agg(
+        F.count_if((part == "file") & (F.col("_split") != VAL)).cast("long").alias("train_size"),
+        F.count_if((part == "file") & (F.col("_split") == VAL)).cast("long").alias("test_size"),
+        F.count_if(is_pair).cast("long").alias("num_pairs"),
+        F.count_if(part == "test").cast("long").alias("leaked_test"),
+        F.count_if(is_pair & (F.col("_type") == EXACT_DUPLICATE)).cast("long").alias("exact"),
+        F.count_if(is_pair & (F.col("_type") == NEAR_DUPLICATE)).cast("long").alias("near"),
+        F.count_if(is_pair & (F.col("_type") == SEMANTIC_DUPLICATE)).cast("long").alias("semantic"),
     )
 
 

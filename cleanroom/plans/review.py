@@ -392,8 +392,9 @@ def leaks_by_class(spark: SparkSession, root: str) -> DataFrame:
     """
     labels = keys(spark, root).select(F.col("image_path").alias("test_image"), "label")
     pairs = leak_plans.leaks_report(spark, root).join(labels, "test_image")
-    return pairs.groupBy("label").agg(
-        F.count_distinct("test_image").alias("leaked_val_files"), F.count(F.lit(1)).alias("pairs")
+    per_file = pairs.groupBy("label", "test_image").agg(F.count(F.lit(1)).alias("_pairs"))
+    return per_file.groupBy("label").agg(
+        F.count(F.lit(1)).alias("leaked_val_files"), F.sum("_pairs").cast("long").alias("pairs")
     )
 
 
