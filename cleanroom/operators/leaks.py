@@ -615,3 +615,41 @@ def leak_summary(files: DataFrame, leaks: DataFrame, dataset: str) -> DataFrame:
         "semantic",
         F.when(n > 0, F.lit("leaks_found")).otherwise(F.lit("no_leaks")).alias("status"),
     )
+
+
+def leaking_test_files(
+    digests: DataFrame,
+    hashes: DataFrame,
+    units: DataFrame,
+    phash_threshold: int = 5,
+    semantic_threshold: float = 0.95,
+    bits: int = 64,
+) -> DataFrame:
+    """Distinct validation paths that leak by any method: ``test_image``.
+
+    The same set as the ``test_image`` column of the three detectors, found
+    without listing pairs: a file leaks by bytes when its digest occurs in
+    training (a semi-join), by hash when its hash value is within the
+    threshold of some training hash value (the block join on distinct values,
+    then a join to the validation files of each matching value), and by
+    features when its best training vector reaches the threshold (one row per
+    validation file anyway).  Thousands of identical blank images on both
+    sides cost one hash pair instead of a quadratic number of path pairs.
+    """
+    train_d = digests.where(F.col("split") != VAL).select("digest").distinct()
+    exact = digests.where(F.col("split") == VAL).join(train_d, "digest", "left_semi").select(
+        F.col("image_path").alias("test_image")
+    )
+    files = (
+        hashes.where(F.col("phash").isNotNull())
+        .select("image_path", resolve_split(F.col("split"), F.col("image_path")).alias("split"), F.col("phash").alias("h"))
+        .dropDuplicates(["image_path"])
+    )
+    train_h = files.where(F.col("split") != VAL).select("h").distinct()
+    test_files = files.where(F.col("split") == VAL)
+    near = hash_pairs(train_h, test_files.select("h").distinct(), phash_threshold, bits).select(
+        F.col("h_right").alias("h")
+    ).distinct()
+    by_hash = join_to_unique(test_files, near, ["h"]).select(F.col("image_path").alias("test_image"))
+    by_features = cosine_leaks(units, semantic_threshold).select("test_image")
+    return exact.unionByName(by_hash).unionByName(by_features).distinct()

@@ -126,7 +126,7 @@ def review_and_clean(spark: SparkSession, root: str, dataset: str = "audit", out
     sinks.write_parquet(bad, f"{out_dir}/quarantined_flags")
     manifest = mf.build_manifest(good, dataset)
     tagged = mf.tag_batch(manifest, review.decisions(spark, root)).drop("_matched")
-    merged = mf.merge_leaks(tagged, review.leak_plans.leaks_report(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = mf.merge_leaks(tagged, review.leak_plans.leaking_tests(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     art.write_report_csv(
         merged.orderBy("image_id", "image_path", "vl_flag_type", "vl_reason"), f"{out_dir}/{dataset}_manifest_reviewed.csv"
     )

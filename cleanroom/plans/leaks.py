@@ -199,6 +199,16 @@ def leaks_report(spark: SparkSession, root: str) -> DataFrame:
     return layer(spark, root, "leaks_report", lambda: ops.dedup_leak_pairs(union_leaks(spark, root)))
 
 
+def leaking_tests(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct leaking validation paths of the three detectors, found without pairs."""
+    return layer(
+        spark,
+        root,
+        "leaking_tests",
+        lambda: ops.leaking_test_files(digests(spark, root), read_table(spark, root, "phashes"), units(spark, root)),
+    )
+
+
 def detect_leaks(
     spark: SparkSession,
     root: str,

@@ -58,7 +58,7 @@ def tagged(spark: SparkSession, root: str, report_matches: bool = False) -> Data
 
 
 def merged(spark: SparkSession, root: str) -> DataFrame:
-    return layer(spark, root, "merged", lambda: mf.merge_leaks(tagged(spark, root), leak_plans.leaks_report(spark, root)))
+    return layer(spark, root, "merged", lambda: mf.merge_leaks(tagged(spark, root), leak_plans.leaking_tests(spark, root)))
 
 
 def keys(spark: SparkSession, root: str) -> DataFrame:
@@ -66,7 +66,7 @@ def keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def leaked_files(spark: SparkSession, root: str) -> DataFrame:
-    return cl.leaked_file_keys(keys(spark, root), leak_plans.leaks_report(spark, root))
+    return cl.leaked_file_keys(keys(spark, root), leak_plans.leaking_tests(spark, root))
 
 
 def cluster_val_removals(spark: SparkSession, root: str) -> DataFrame:

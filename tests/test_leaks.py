@@ -144,3 +144,14 @@ def test_similarity_joins_plan_no_nested_loops(spark, small_dir):
     for df in (plans.exact_leaks(spark, small_dir), plans.hamming_leaks(spark, small_dir)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_leaking_files_equal_the_report_tests(spark, small_dir):
+    import os
+
+    from cleanroom.plans import leaks as plans
+
+    for root in (small_dir, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        want = {r.test_image for r in plans.leaks_report(spark, root).select("test_image").distinct().collect()}
+        got = {r.test_image for r in plans.leaking_tests(spark, root).collect()}
+        assert got == want and got
