@@ -2,7 +2,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cleanroom.sources import artifacts as art
 from cleanroom.sources import exports

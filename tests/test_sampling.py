@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from cleanroom.operators import sampling as smp
 
 
