@@ -196,6 +196,7 @@ _BEST_SCHEMA = T.StructType(
         T.StructField("test_image", T.StringType()),
         T.StructField("train_image", T.StringType()),
         T.StructField("score", T.DoubleType()),
+        T.StructField("similarity", T.DoubleType()),
     ]
 )
 
@@ -211,18 +212,21 @@ def _best_in_block(min_score: float, decimals: int):
         tr = pdf.loc[~is_test].sort_values("image_path")
         te = pdf.loc[is_test]
         if len(tr) == 0 or len(te) == 0:
-            return pd.DataFrame({"test_image": [], "train_image": [], "score": []})
+            return pd.DataFrame({"test_image": [], "train_image": [], "score": [], "similarity": []})
         a = np.stack(tr["unit"].to_numpy()).astype(np.float64)
         b = np.stack(te["unit"].to_numpy()).astype(np.float64)
-        sims = np.round(b @ a.T, decimals)
+        raw = b @ a.T
+        sims = np.round(raw, decimals)
         best = sims.argmax(axis=1)  # first maximum = smallest train path
-        score = sims[np.arange(len(te)), best]
+        rows = np.arange(len(te))
+        score = sims[rows, best]
         keep = score >= min_score
         return pd.DataFrame(
             {
                 "test_image": te["image_path"].to_numpy()[keep],
                 "train_image": tr["image_path"].to_numpy()[best[keep]],
                 "score": score[keep],
+                "similarity": raw[rows, best][keep],
             }
         )
 
@@ -248,17 +252,26 @@ def _best_against_broadcast(bmatrix, test_paths, min_score: float, decimals: int
         a = np.stack(tr["unit"].to_numpy()).astype(np.float64)
         paths = tr["image_path"].to_numpy()
         best_score = np.full(len(b), -np.inf)
+        best_raw = np.zeros(len(b))
         best_idx = np.zeros(len(b), dtype=np.int64)
+        rows = np.arange(len(b))
         for start in range(0, len(a), 4096):
-            sims = np.round(b @ a[start : start + 4096].T, decimals)
+            raw = b @ a[start : start + 4096].T
+            sims = np.round(raw, decimals)
             idx = sims.argmax(axis=1)
-            score = sims[np.arange(len(b)), idx]
+            score = sims[rows, idx]
             better = score > best_score  # strict: earlier (smaller) paths win ties
             best_score[better] = score[better]
+            best_raw[better] = raw[rows, idx][better]
             best_idx[better] = idx[better] + start
         keep = best_score >= min_score
         yield pd.DataFrame(
-            {"test_image": test_paths[keep], "train_image": paths[best_idx[keep]], "score": best_score[keep]}
+            {
+                "test_image": test_paths[keep],
+                "train_image": paths[best_idx[keep]],
+                "score": best_score[keep],
+                "similarity": best_raw[keep],
+            }
         )
 
     return kernel
@@ -281,8 +294,8 @@ def cosine_leaks(
     grouped task, so no task ever holds more than two blocks.  Each cell keeps
     its best train row per test row; the cells are then reduced per test row,
     preferring the higher cosine rounded to ``tie_decimals`` decimals and then the
-    smaller train path.  The reported similarity is recomputed in the JVM for
-    the winning pair.
+    smaller train path.  The reported similarity is the winning pair's
+    unrounded product, so no vector is joined back after the reduce.
 
     When the validation matrix is at most ``broadcast_bytes`` (measured from
     its row count and width), it is broadcast instead and every task
@@ -296,7 +309,7 @@ def cosine_leaks(
     slack = 10.0 ** (-tie_decimals)
     if sizes.get(True, 0) * width * 8 <= broadcast_bytes:
         best = _broadcast_best(units, threshold - slack, tie_decimals)
-        return _scored(units, best, threshold, near, method)
+        return _scored(best, threshold, near, method)
     b_tr = F.lit(max(1, math.ceil(sizes.get(False, 0) / block_rows)))
     b_te = F.lit(max(1, math.ceil(sizes.get(True, 0) / block_rows)))
     train = units.where(~is_val).select(
@@ -318,14 +331,15 @@ def cosine_leaks(
         .groupBy("_tb", "_vb")
         .applyInPandas(_best_in_block(threshold - slack, tie_decimals), _BEST_SCHEMA)
     )
-    return _scored(units, _reduce_best(cells), threshold, near, method)
+    return _scored(_reduce_best(cells), threshold, near, method)
 
 
 def _reduce_best(cells: DataFrame) -> DataFrame:
     """Per test file, the candidate with the highest score, then the smallest train path."""
-    return cells.groupBy("test_image").agg(
-        F.min_by(F.col("train_image"), F.struct(-F.col("score"), F.col("train_image"))).alias("train_image")
+    best = cells.groupBy("test_image").agg(
+        F.min_by(F.struct("train_image", "similarity"), F.struct(-F.col("score"), F.col("train_image"))).alias("b")
     )
+    return best.select("test_image", "b.train_image", "b.similarity")
 
 
 def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFrame:
@@ -335,7 +349,7 @@ def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFr
     spark = units.sparkSession
     test = units.where(F.col("split") == VAL).select("image_path", "unit").orderBy("image_path").collect()
     if not test:
-        return spark.createDataFrame([], _BEST_SCHEMA).select("test_image", "train_image")
+        return spark.createDataFrame([], _BEST_SCHEMA).select("test_image", "train_image", "similarity")
     matrix = spark.sparkContext.broadcast(np.array([r.unit for r in test], dtype=np.float64))
     paths = np.array([r.image_path for r in test], dtype=object)
     train = units.where(F.col("split") != VAL).select("image_path", "unit")
@@ -343,13 +357,10 @@ def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFr
     return _reduce_best(cells)
 
 
-def _scored(units: DataFrame, best: DataFrame, threshold: float, near: float, method: str) -> DataFrame:
-    """Recompute the winning pairs' cosine in the JVM and emit leak rows."""
-    train_u = units.where(F.col("split") != VAL).select(F.col("image_path").alias("train_image"), F.col("unit").alias("_tu"))
-    test_u = units.where(F.col("split") == VAL).select(F.col("image_path").alias("test_image"), F.col("unit").alias("_vu"))
-    scored = best.join(test_u, "test_image").join(train_u, "train_image").withColumn("similarity", dot(F.col("_vu"), F.col("_tu")))
+def _scored(best: DataFrame, threshold: float, near: float, method: str) -> DataFrame:
+    """Leak rows of the winning pairs whose cosine reaches the threshold."""
     return leak_rows(
-        scored.where(F.col("similarity") >= threshold).select(
+        best.where(F.col("similarity") >= threshold).select(
             "train_image",
             "test_image",
             F.lit(method).alias("method"),
