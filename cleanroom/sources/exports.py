@@ -123,18 +123,45 @@ def _resolve_aliases(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*cols, *keep)
 
 
-def read_flag_export(spark: SparkSession, path: str) -> DataFrame:
+def _columns_json(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of column-oriented JSON files: ``{"column": {"row key": value, ...}, ...}``.
+
+    Every (column, row, value) cell is exploded and the cells are regrouped by
+    file and row key; only the accepted column names that occur are
+    pivoted.  Row keys that are integers order numerically.
+    """
+    cells_type = T.MapType(_S, T.MapType(_S, _S))
+    docs = spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_path").alias("_file"), F.from_json("value", cells_type).alias("doc")
+    )
+    cols = docs.select("_file", F.explode("doc").alias("_col", "cells"))
+    cells = cols.select("_file", "_col", F.explode("cells").alias("_row", "_value"))
+    # Aliases apply by column presence, so the present names are needed (a handful of values).
+    accepted = {a for aliases in FLAG_ALIASES.values() for a in aliases}
+    names = sorted(r[0] for r in cols.select("_col").distinct().collect() if r[0] in accepted)
+    rows = cells.groupBy("_file", "_row").pivot("_col", names).agg(F.first("_value"))
+    order = F.coalesce(F.expr("try_cast(_row AS BIGINT)"), F.lit(None).cast("long"))
+    return rows.select("*", order.alias("_pos"))
+
+
+def read_flag_export(spark: SparkSession, path: str, orient: str = "records") -> DataFrame:
     """Flags from a ``.csv`` or ``.json`` export, mapped to the eight flag columns, in file order.
 
     Text is kept exactly (commas, quotes, newlines, surrounding spaces); empty
-    values become null.  The JSON form is an array of records (or JSON Lines).
-    A CSV or JSON document is parsed whole by one task, so rows keep their
-    order inside a file; files are ordered by path.  Any other suffix is an
-    error.
+    values become null.  JSON is an array of records (or JSON Lines) by
+    default; ``orient="columns"`` reads the column-oriented form that
+    spreadsheet tools and pandas also write.  A CSV or JSON document is parsed
+    whole by one task, so rows keep their order inside a file; files are
+    ordered by path.  Any other suffix is an error.
     """
     lower = path.lower().rstrip("/")
     if lower.endswith(".csv"):
         raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    elif lower.endswith(".json") and orient == "columns":
+        ordered = _columns_json(spark, path)
+        return _resolve_aliases(ordered, ("_file", "_pos", "_row")).orderBy("_file", "_pos", "_row").drop(
+            "_file", "_pos", "_row"
+        )
     elif lower.endswith(".json"):
         raw = spark.read.option("multiLine", "true").option("primitivesAsString", "true").json(path)
     else:

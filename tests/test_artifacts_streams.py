@@ -123,3 +123,23 @@ def test_row_ids_follow_stored_order_under_any_split(spark, small_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(i, str(i), r["image_path"]) for i, r in enumerate(stored)]
+
+
+def test_flag_export_column_oriented_json(spark, tmp_path):
+    import json
+
+    # Made-up flags in the column-oriented JSON layout.
+    doc = {
+        "id": {"0": "7", "1": "8", "10": None, "2": "9"},
+        "path": {"0": "val/7.png", "1": "train/a/8.png", "10": "val/x.png", "2": "val/9.png"},
+        "flag": {"0": "mislabel", "1": "outlier", "10": "quality", "2": "duplicate"},
+        "confidence": {"0": 0.95, "1": 0.5, "10": 0.7, "2": 1.0},
+        "reason": {"0": 'a, "b"', "1": "ü", "10": "", "2": "x\ny"},
+    }
+    p = tmp_path / "flags.json"
+    p.write_text(json.dumps(doc))
+    got = exports.read_flag_export(spark, f"file:{p}", orient="columns").collect()
+    assert [r.image_path for r in got] == ["val/7.png", "train/a/8.png", "val/9.png", "val/x.png"]
+    assert [r.confidence for r in got] == [0.95, 0.5, 1.0, 0.7]
+    assert got[0].issue_type == "mislabel" and got[3].image_id is None and got[3].reason is None
+    assert got[0].reason == 'a, "b"' and got[1].reason == "ü" and got[2].reason == "x\ny"
