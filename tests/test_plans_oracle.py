@@ -35,3 +35,23 @@ def test_odd_tables(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     assert_same(review.clean_dataset(spark, odd), odd, review.CLEAN_DATASET_SQL, digits=6)
     assert_same(clusters.classify_clusters(spark, odd), odd, clusters.CLASSIFY_CLUSTERS_SQL, digits=6)
+
+
+def test_merging_leaks_twice_equals_once(spark, small_dir):
+    from cleanroom.operators import manifest as mf
+
+    once = review.merged(spark, small_dir)
+    twice = mf.merge_leaks(once, leaks.leaking_tests(spark, small_dir))
+    cols = ["image_id", "image_path", "vl_flag_type", "vl_reason", "user_tags", "user_action"]
+    assert sorted(map(tuple, once.select(*cols).collect()), key=repr) == sorted(map(tuple, twice.select(*cols).collect()), key=repr)
+
+
+def test_kept_and_removed_files_add_up(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    keys = review.keys(spark, small_dir)
+    kept = artifacts.review_and_clean(spark, small_dir)
+    removed = keys.join(review.removals(spark, small_dir), ["split", "image_id"], "left_semi")
+    assert kept.count() + removed.count() == keys.count()
+    assert kept.join(removed, "image_path", "left_semi").count() == 0
+    assert kept.where(F.col("relabelled")).join(review.relabel_map(spark, small_dir), ["split", "image_id"], "left_anti").count() == 0
