@@ -18,6 +18,9 @@ from cleanroom.operators.skew import join_to_unique, spread_join
 
 LEAK_TYPES = (SAME_LABEL[0], DIFFERENT_LABELS[0])
 
+# Ways to settle a cluster whose members carry different labels.
+RESOLVE_POLICIES = ("majority", "remove_all", "keep_one")
+
 
 def flatten_clusters(clusters: DataFrame) -> DataFrame:
     """One row per member: ``cluster_key, member, cluster_id, image_id, image_path, label, split``.
@@ -194,12 +197,18 @@ def cluster_summary(clusters: DataFrame, members: DataFrame, verdicts: DataFrame
     )
 
 
-def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Propose the majority label of each conflicting cluster and the relabels it implies.
+def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame, policy: str = "majority") -> DataFrame:
+    """Propose how to settle each conflicting cluster; nothing is applied.
 
-    The majority is the most frequent non-empty label (exact strings; ties go
-    to the smallest).  Nothing is applied; the proposals feed review.
+    ``majority`` relabels every member with an id to the cluster's most
+    frequent non-empty label (exact strings; ties go to the smallest label);
+    ``remove_all`` proposes removing every member; ``keep_one`` keeps the
+    listed member (one with an id) with the smallest path and proposes
+    removing the rest.  The
+    proposals feed review.
     """
+    if policy not in RESOLVE_POLICIES:
+        raise ValueError(f"policy must be one of {RESOLVE_POLICIES}")
     conflicted = verdicts.where(F.col("num_labels") > 1).select("cluster_key")
     m = join_to_unique(members, conflicted, ["cluster_key"])
     counts = (
@@ -207,11 +216,25 @@ def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame
         .groupBy("cluster_key", "label")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    majority = counts.groupBy("cluster_key").agg(
+    per_cluster = counts.groupBy("cluster_key").agg(
         F.min_by(F.col("label"), F.struct(-F.col("_n"), F.col("label"))).alias("majority_label")
     )
-    out = join_to_unique(m.where(F.col("image_id").isNotNull()), majority, ["cluster_key"], how="left")
+    if policy == "keep_one":
+        listed = m.where(F.col("image_id").isNotNull())
+        first = listed.groupBy("cluster_key").agg(
+            F.min_by(F.struct("image_path", "member"), F.struct(F.col("image_path").isNull(), "image_path", "member")).alias("_first")
+        )
+        per_cluster = join_to_unique(per_cluster, first, ["cluster_key"], how="left")
+    out = join_to_unique(m.where(F.col("image_id").isNotNull()), per_cluster, ["cluster_key"], how="left")
     keep = F.col("label").eqNullSafe(F.col("majority_label"))
+    if policy == "majority":
+        action = F.when(keep, F.lit("keep")).otherwise(F.lit("relabel"))
+        label = F.when(keep, F.lit(None).cast("string")).otherwise(F.col("majority_label"))
+    elif policy == "remove_all":
+        action, label = F.lit("remove"), F.lit(None).cast("string")
+    else:
+        chosen = F.col("member") == F.col("_first.member")
+        action, label = F.when(chosen, F.lit("keep")).otherwise(F.lit("remove")), F.lit(None).cast("string")
     return out.select(
         "cluster_key",
         "member",
@@ -219,32 +242,7 @@ def resolve_cluster_labels(members: DataFrame, verdicts: DataFrame) -> DataFrame
         "split",
         F.col("label").alias("current_label"),
         "majority_label",
-        F.when(keep, F.lit("keep")).otherwise(F.lit("relabel")).alias("proposed_action"),
-        F.when(keep, F.lit(None).cast("string")).otherwise(F.col("majority_label")).alias("proposed_label"),
+        action.alias("proposed_action"),
+        label.alias("proposed_label"),
         F.array(F.lit("multi_label"), F.lit("ambiguous_class")).alias("tags"),
     )
-
-
-def cluster_purity(members: DataFrame) -> DataFrame:
-    """Per cluster: members, distinct labels, the majority label, its count and share.
-
-    A missing label counts as ``''``; ties go to the smallest label.  Counting
-    per (cluster, label) first keeps even a cluster with a third of all members
-    to one partial aggregate per label.
-    """
-    label = F.coalesce(F.col("label"), F.lit(""))
-    per_label = members.groupBy("cluster_key", "cluster_id", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
-    agg = per_label.groupBy("cluster_key", "cluster_id").agg(
-        F.sum("n").alias("members"),
-        F.count(F.lit(1)).alias("labels"),
-        F.min_by(F.struct("label", "n"), F.struct(-F.col("n"), F.col("label"))).alias("top"),
-    )
-    return agg.select(
-        "cluster_key",
-        "cluster_id",
-        F.col("members").cast("long"),
-        F.col("labels").cast("int"),
-        F.col("top.label").alias("majority_label"),
-        F.col("top.n").cast("long").alias("majority_count"),
-        (F.col("top.n") / F.col("members")).alias("purity"),
-    )

@@ -164,13 +164,16 @@ def manifest_breakdown(manifest: DataFrame) -> DataFrame:
     return pairs.groupBy("p.dimension", "p.value").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def review_queue(manifest: DataFrame, page: int = 0, size: int = 50) -> DataFrame:
-    """One page of the review queue in id order, with 1-based positions.
+def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "id") -> DataFrame:
+    """One page of the review queue in id order (or most confident first), with 1-based positions.
 
     A page is a top-k: each task keeps its best ``(page + 1) * size`` rows and
     only those are merged, so the whole manifest is never sorted in one place.
     """
-    order = [
+    if by not in ("id", "confidence"):
+        raise ValueError("by must be 'id' or 'confidence'")
+    lead = [F.col("vl_confidence").desc_nulls_last()] if by == "confidence" else []
+    order = lead + [
         F.col("image_id").asc_nulls_last(),
         F.col("image_path").asc_nulls_last(),
         F.col("vl_flag_type").asc_nulls_last(),

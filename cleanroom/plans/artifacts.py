@@ -32,10 +32,17 @@ REPORT_COLUMNS = (
 )
 
 
-def write_report_csv(spark: SparkSession, root: str, dataset: str = "audit", out_dir: str | None = None) -> DataFrame:
-    """Write the manifest to ``{dataset}_manifest.csv`` and return the file read back."""
+def report_name(dataset: str, kind: str, version: int | None = None) -> str:
+    """File name of a report: ``{dataset}_{kind}[_v{version}].csv``."""
+    return f"{dataset}_{kind}" + (f"_v{int(version)}" if version is not None else "") + ".csv"
+
+
+def write_report_csv(
+    spark: SparkSession, root: str, dataset: str = "audit", out_dir: str | None = None, version: int | None = None
+) -> DataFrame:
+    """Write the manifest to ``{dataset}_manifest[_v{N}].csv`` and return the file read back."""
     out_dir = out_dir or scratch_dir(spark, "report_csv")
-    path = art.write_report_csv(review.manifest(spark, root, dataset), f"{out_dir}/{dataset}_manifest.csv")
+    path = art.write_report_csv(review.manifest(spark, root, dataset), f"{out_dir}/{report_name(dataset, 'manifest', version)}")
     back = sinks.read_csv_strings(spark, path)
     return back.select(
         *[F.col(c).cast("double").alias(c) if c == "vl_confidence" else F.col(c) for c in REPORT_COLUMNS]

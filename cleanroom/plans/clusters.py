@@ -174,10 +174,10 @@ SELECT (SELECT count(*) FROM dup_clusters)::BIGINT AS total_clusters,
 """
 
 
-def resolve_cluster_labels(spark: SparkSession, root: str) -> DataFrame:
-    """Majority label proposals for every member with an id of each conflicting cluster."""
+def resolve_cluster_labels(spark: SparkSession, root: str, policy: str = "majority") -> DataFrame:
+    """Proposals for every member with an id of each conflicting cluster (majority label by default)."""
     m = members(spark, root)
-    return ops.resolve_cluster_labels(m, _verdicts(m))
+    return ops.resolve_cluster_labels(m, _verdicts(m), policy)
 
 
 RESOLVE_CLUSTER_LABELS_SQL = f"""

@@ -185,9 +185,9 @@ SELECT 'flag_type' AS dimension, vl_flag_type AS value, count(*)::BIGINT AS rows
 """
 
 
-def review_queue(spark: SparkSession, root: str, page: int = 0, size: int = 50) -> DataFrame:
-    """One page of fifty manifest rows in id order."""
-    return mf.review_queue(manifest(spark, root), page, size)
+def review_queue(spark: SparkSession, root: str, page: int = 0, size: int = 50, by: str = "id") -> DataFrame:
+    """One page of fifty manifest rows in id order (``by="confidence"``: most confident first)."""
+    return mf.review_queue(manifest(spark, root), page, size, by)
 
 
 REVIEW_QUEUE_SQL = f"""

@@ -45,3 +45,17 @@ def test_findings_from_tags_tolerate_empty_and_unknown_tags(spark):
     )
     got = {r.image_id: r.finding for r in reviewer_findings(d).collect()}
     assert got == {"1": "label_correct", "2": None, "3": None, "4": None}
+
+
+def test_review_queue_pages_and_confidence_order(spark):
+    from cleanroom.operators import manifest as mf
+    from cleanroom.plans.artifacts import report_name
+
+    rows = [(str(i), f"p{i}", "mislabel", (i % 10) / 10, "r", "c", None) for i in range(120)]
+    m = spark.createDataFrame(rows, "image_id string, image_path string, vl_flag_type string, vl_confidence double, vl_reason string, original_label string, vl_suggested_label string")
+    page1 = mf.review_queue(m, page=1, size=50).collect()
+    assert [r.pos for r in page1] == list(range(51, 101))
+    assert page1[0].image_id == sorted(str(i) for i in range(120))[50]
+    top = mf.review_queue(m, size=5, by="confidence").collect()
+    assert [r.confidence for r in top] == [0.9] * 5
+    assert report_name("audit", "manifest", 2) == "audit_manifest_v2.csv" and report_name("a", "leaks") == "a_leaks.csv"
