@@ -17,7 +17,7 @@ from __future__ import annotations
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -477,9 +477,17 @@ def dedup_leak_pairs(leaks: DataFrame) -> DataFrame:
     return leak_rows(best.select("train_image", "test_image", "b.*"))
 
 
-def rank_leaks(leaks: DataFrame) -> DataFrame:
-    """Leak report with a 1-based rank: similarity descending, then test, then train."""
-    ranked, _ = rank_by(leaks, [F.col("similarity").desc(), F.col("test_image").asc(), F.col("train_image").asc()])
+def rank_leaks(leaks: DataFrame, top: int | None = None) -> DataFrame:
+    """Leak report with a 1-based rank: similarity descending, then test, then train.
+
+    With ``top`` only the first ``top`` ranks are returned; that is a top-k
+    (each task keeps its best ``top`` rows), not a sort of the whole report.
+    """
+    order = [F.col("similarity").desc(), F.col("test_image").asc(), F.col("train_image").asc()]
+    if top is not None:
+        best = leaks.orderBy(*order).limit(int(top))
+        return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long")).select("rank", *LEAK_COLUMNS)
+    ranked, _ = rank_by(leaks, order)
     return ranked.select("rank", *LEAK_COLUMNS)
 
 

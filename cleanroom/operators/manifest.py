@@ -149,7 +149,7 @@ def review_progress(manifest: DataFrame) -> DataFrame:
 
 
 def manifest_breakdown(manifest: DataFrame) -> DataFrame:
-    """Row counts by review action (null as ``pending``) and by flag type.
+    """Row counts by review action (null as ``pending``) and by flag type, most frequent first.
 
     One pass: every row contributes one (dimension, value) per dimension.
     """
@@ -161,7 +161,8 @@ def manifest_breakdown(manifest: DataFrame) -> DataFrame:
             )
         ).alias("p")
     )
-    return pairs.groupBy("p.dimension", "p.value").agg(F.count(F.lit(1)).alias("rows"))
+    counts = pairs.groupBy("p.dimension", "p.value").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.orderBy("dimension", F.col("rows").desc(), F.col("value").asc_nulls_last())
 
 
 def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "id") -> DataFrame:

@@ -155,3 +155,11 @@ def test_leaking_files_equal_the_report_tests(spark, small_dir):
         want = {r.test_image for r in plans.leaks_report(spark, root).select("test_image").distinct().collect()}
         got = {r.test_image for r in plans.leaking_tests(spark, root).collect()}
         assert got == want and got
+
+
+def test_rank_top_k_matches_full_rank(spark):
+    rows = [("t%d" % (i % 3), "v%d" % i, "phash", 1.0 - (i % 7) / 64, "near_duplicate", i % 7) for i in range(40)]
+    df = spark.createDataFrame(rows, "train_image string, test_image string, method string, similarity double, leak_type string, hamming_distance int")
+    full = [tuple(r) for r in ops.rank_leaks(df).orderBy("rank").collect()]
+    top = [tuple(r) for r in ops.rank_leaks(df, top=10).orderBy("rank").collect()]
+    assert top == full[:10] and [r[0] for r in full] == list(range(1, 41))
