@@ -44,6 +44,22 @@ def default_model() -> Callable[[np.ndarray], np.ndarray]:
     return imaging.pooled_colour_features
 
 
+default_model.cache_key = "pooled_colour_features"
+
+# Models built in this Python worker, by the factory's ``cache_key``.  Spark
+# reuses Python workers across tasks, so a model is loaded once per worker.
+_MODELS: dict = {}
+
+
+def _model_for(factory: ModelFactory):
+    key = getattr(factory, "cache_key", None)
+    if key is None:
+        return factory()
+    if key not in _MODELS:
+        _MODELS[key] = factory()
+    return _MODELS[key]
+
+
 def _reason(content) -> str:
     if content is None:
         return "unreadable"
@@ -54,7 +70,7 @@ def _reason(content) -> str:
 
 def _fingerprint_batches(hash_size: int, model_factory: ModelFactory | None, batch_size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = model_factory() if model_factory is not None else None
+        model = _model_for(model_factory) if model_factory is not None else None
         for pdf in batches:
             n = len(pdf)
             status, reason = [OK] * n, [None] * n
@@ -102,9 +118,11 @@ def fingerprint_images(
 ) -> DataFrame:
     """Decode ``files`` (``image_path, split, content``) once and fingerprint the good ones.
 
-    One row per distinct ``image_path``.  ``model_factory`` is called once per
-    task to build the feature model (a function from a float32 batch of shape
-    (n, 3, 224, 224) to (n, d)); without it no vectors are computed.  Only the
+    One row per distinct ``image_path``.  ``model_factory`` builds the feature
+    model (a function from a float32 batch of shape (n, 3, 224, 224) to
+    (n, d)); a factory with a ``cache_key`` attribute is called once per
+    Python worker, otherwise once per task.  Without it no vectors are
+    computed.  Only the
     64-bit hash is supported (``hash_size`` 8).
     """
     if hash_size != 8:
