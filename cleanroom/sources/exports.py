@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cleanroom.operators.ranking import rank_by
 from cleanroom.sources.sinks import CSV_READ_OPTIONS
 
 _S = T.StringType()
@@ -93,6 +94,34 @@ def read_cluster_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_cluster_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Clusters of JSON Lines files, one cluster object per line; same columns as ``read_cluster_export``.
+
+    Unlike one JSON document, a JSON Lines file is split over many tasks, so a
+    very large export is read in parallel.  ``wrapper`` is ``lines`` and
+    ``index`` the line's place among the file's clusters, found by a
+    distributed sort (file, block, place in block) and per-partition offsets,
+    never by gathering a file in one task.
+    """
+    raw = spark.read.schema(_CLUSTER_ALIASES).json(path).select(
+        "*",
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    raw = raw.where(F.col("images").isNotNull() | F.col("members").isNotNull())
+    ranked, _ = rank_by(raw, [F.col("file").asc(), F.col("_block").asc(), F.col("_mid").asc()], "_pos")
+    first = ranked.groupBy("file").agg(F.min("_pos").alias("_first"))
+    placed = ranked.join(first, "file")
+    return placed.select(
+        "file",
+        F.lit("lines").alias("wrapper"),
+        (F.col("_pos") - F.col("_first")).cast("long").alias("index"),
+        F.coalesce("cluster_id", "id").alias("cluster_id"),
+        _members(F.coalesce("images", "members")).alias("images"),
+    )
+
+
 # Flag export: the eight columns under their accepted names, in preference order.
 FLAG_ALIASES = {
     "image_id": ("image_id", "id"),

@@ -143,3 +143,21 @@ def test_flag_export_column_oriented_json(spark, tmp_path):
     assert [r.confidence for r in got] == [0.95, 0.5, 1.0, 0.7]
     assert got[0].issue_type == "mislabel" and got[3].image_id is None and got[3].reason is None
     assert got[0].reason == 'a, "b"' and got[1].reason == "ü" and got[2].reason == "x\ny"
+
+
+def test_cluster_json_lines_keep_file_order(spark, tmp_path):
+    import json
+
+    # Made-up clusters, one per line, with aliased member fields.
+    lines = []
+    for i in range(300):
+        members = [{"image_id": str(i), "image_path": f"train/c/{i}.png", "class": "c"}, {"id": f"v{i}", "filename": f"val_{i}.png"}]
+        lines.append(json.dumps({"id": f"dc_{i}", "members": members} if i % 2 else {"cluster_id": f"dc_{i}", "images": members}))
+    (tmp_path / "a.jsonl").write_text("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        got = exports.read_cluster_lines(spark, f"file:{tmp_path}/a.jsonl").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_index = sorted((r["index"], r.cluster_id, r.images[0].id, r.images[0].label, r.images[1].path) for r in got)
+    assert by_index == [(i, f"dc_{i}", str(i), "c", None) for i in range(300)]
