@@ -270,3 +270,14 @@ def reviewer_agreement(log: DataFrame) -> DataFrame:
         F.col("agreeing").cast("long"),
         (F.lit(100.0) * F.col("agreeing") / F.col("files")).alias("agreement_pct"),
     )
+
+
+def reviewer_diff(log: DataFrame, first: str, second: str) -> DataFrame:
+    """Compare two reviewers: each one's latest decision per file, as ``diff_decisions`` does.
+
+    ``added`` files were decided only by ``second``, ``dropped`` only by
+    ``first``; files both decided are ``agreeing`` or ``conflicting``.
+    """
+    a = latest_decisions(log.where(F.col("reviewer") == F.lit(first)))
+    b = latest_decisions(log.where(F.col("reviewer") == F.lit(second)))
+    return diff_decisions(a, b)

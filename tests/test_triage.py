@@ -59,3 +59,22 @@ def test_review_queue_pages_and_confidence_order(spark):
     top = mf.review_queue(m, size=5, by="confidence").collect()
     assert [r.confidence for r in top] == [0.9] * 5
     assert report_name("audit", "manifest", 2) == "audit_manifest_v2.csv" and report_name("a", "leaks") == "a_leaks.csv"
+
+
+def test_reviewer_diff(spark):
+    import datetime as dt
+
+    from cleanroom.operators import manifest as mf
+
+    t = dt.datetime(2026, 3, 2)
+    rows = [
+        (1, "train", "1", None, "keep", None, "ann", t, t),
+        (2, "train", "1", None, "Keep", None, "bob", t, t),
+        (3, "train", "2", None, "remove", None, "ann", t, t),
+        (4, "train", "2", None, "relabel", "cat", "bob", t, t),
+        (5, "val", "3", None, "remove", None, "ann", t, t),
+        (6, "val", "4", None, "keep", None, "bob", t, t),
+    ]
+    log = spark.createDataFrame(rows, "decision_id long, split string, image_id string, tags array<string>, action string, new_label string, reviewer string, review_date timestamp_ntz, logged_at timestamp_ntz")
+    got = {r.image_id: r.status for r in mf.reviewer_diff(log, "ann", "bob").collect()}
+    assert got == {"1": "agreeing", "2": "conflicting", "3": "dropped", "4": "added"}
