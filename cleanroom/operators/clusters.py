@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cleanroom.functions.splits import VAL, TRAIN, split_by_substring
 from cleanroom.functions.vocab import DIFFERENT_LABELS, MULTI_LABEL_NO_LEAK, SAME_LABEL
+from cleanroom.operators.ranking import rank_by
 from cleanroom.operators.skew import join_to_unique, spread_join
 
 LEAK_TYPES = (SAME_LABEL[0], DIFFERENT_LABELS[0])
@@ -46,6 +47,43 @@ def flatten_clusters(clusters: DataFrame) -> DataFrame:
     )
 
 
+def members_from_table(
+    table: DataFrame,
+    cluster_col: str = "cluster_id",
+    id_col: str = "image_id",
+    path_col: str = "image_path",
+    label_col: str = "label",
+) -> DataFrame:
+    """Members in the flat form of ``flatten_clusters`` from a table of one row per member.
+
+    Clusters are numbered 0.. in order of their ``cluster_col`` value by a
+    distributed rank of the distinct values (exact, no hash collisions);
+    ``member`` is a unique id within the table.  The split is inferred from
+    the path as for exported clusters.
+    """
+    names = table.select(F.col(cluster_col).alias("_cluster")).where(F.col("_cluster").isNotNull()).distinct()
+    numbered, _ = rank_by(names, [F.col("_cluster").asc()], "_rank")
+    keys = numbered.select("_cluster", (F.col("_rank") - 1).cast("long").alias("cluster_key"))
+    rows = table.select(
+        F.col(cluster_col).alias("_cluster"),
+        F.monotonically_increasing_id().alias("member"),
+        F.col(id_col).cast("string").alias("image_id"),
+        F.col(path_col).alias("image_path"),
+        F.col(label_col).cast("string").alias("label"),
+    ).where(F.col("_cluster").isNotNull())
+    joined = join_to_unique(rows, keys, ["_cluster"])
+    path = F.col("image_path")
+    return joined.select(
+        "cluster_key",
+        "member",
+        F.col("_cluster").cast("string").alias("cluster_id"),
+        "image_id",
+        "image_path",
+        "label",
+        F.when(path.isNull(), F.lit(TRAIN)).otherwise(split_by_substring(path)).alias("split"),
+    )
+
+
 def classify_clusters(members: DataFrame) -> DataFrame:
     """Verdict per cluster with one: same-label leak, different-label leak or label conflict.
 

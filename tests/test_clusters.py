@@ -38,3 +38,14 @@ def test_resolve_policies(spark):
     assert removed == {"remove"}
     one = {r.image_id: r.proposed_action for r in ops.resolve_cluster_labels(m, v, "keep_one").collect()}
     assert one["3"] == "keep" and one["4"] == "remove" and one["5"] == "remove" and one["6"] == "keep"
+
+
+def test_flat_member_table_gives_the_same_verdicts(spark):
+    nested = ops.flatten_clusters(_clusters(spark))
+    flat = nested.select(
+        nested["cluster_key"].cast("string").alias("group"), "image_id", "image_path", "label"
+    )
+    members = ops.members_from_table(flat, cluster_col="group")
+    want = {(r.cluster_key, r.leak_type, r.num_labels) for r in ops.classify_clusters(nested).collect()}
+    got = {(int(r.cluster_id), r.leak_type, r.num_labels) for r in ops.classify_clusters(members).collect()}
+    assert got == want
