@@ -347,11 +347,15 @@ def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFr
     import numpy as np
 
     spark = units.sparkSession
-    test = units.where(F.col("split") == VAL).select("image_path", "unit").orderBy("image_path").collect()
-    if not test:
+    # Arrow transfer keeps the (size-checked) matrix as flat doubles, not Python objects.
+    test = units.where(F.col("split") == VAL).select("image_path", "unit").orderBy("image_path").toArrow()
+    if test.num_rows == 0:
         return spark.createDataFrame([], _BEST_SCHEMA).select("test_image", "train_image", "similarity")
-    matrix = spark.sparkContext.broadcast(np.array([r.unit for r in test], dtype=np.float64))
-    paths = np.array([r.image_path for r in test], dtype=object)
+    vectors = test.column("unit").combine_chunks()
+    width = len(vectors[0])
+    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    matrix = spark.sparkContext.broadcast(flat.reshape(test.num_rows, width))
+    paths = np.array(test.column("image_path").to_pylist(), dtype=object)
     train = units.where(F.col("split") != VAL).select("image_path", "unit")
     cells = train.mapInPandas(_best_against_broadcast(matrix, paths, min_score, decimals), _BEST_SCHEMA)
     return _reduce_best(cells)
