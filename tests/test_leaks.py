@@ -163,3 +163,18 @@ def test_rank_top_k_matches_full_rank(spark):
     full = [tuple(r) for r in ops.rank_leaks(df).orderBy("rank").collect()]
     top = [tuple(r) for r in ops.rank_leaks(df, top=10).orderBy("rank").collect()]
     assert top == full[:10] and [r[0] for r in full] == list(range(1, 41))
+
+
+def test_approximate_cosine_reports_only_exact_pairs_with_high_recall(spark):
+    rng = np.random.default_rng(11)
+    train = rng.normal(size=(400, 32))
+    test = rng.normal(size=(100, 32))
+    test[:60] = train[:60] + rng.normal(scale=0.05, size=(60, 32))
+    rows = [(f"train/c/{i:04d}.png", "train", [float(x) for x in v]) for i, v in enumerate(train)]
+    rows += [(f"val/{i:04d}.png", "val", [float(x) for x in v]) for i, v in enumerate(test)]
+    units = fp.normalize_vectors(spark.createDataFrame(rows, "image_path string, split string, embedding array<float>"))
+    exact = {(r.train_image, r.test_image): r.similarity for r in ops.cosine_leaks(units, 0.95).collect()}
+    approx = {(r.train_image, r.test_image): r.similarity for r in ops.cosine_leaks_approx(units, 0.95).collect()}
+    assert len(exact) >= 55
+    assert all(k in exact and abs(approx[k] - exact[k]) < 1e-9 for k in approx)
+    assert len(approx) >= 0.9 * len(exact)
