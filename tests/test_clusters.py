@@ -49,3 +49,38 @@ def test_flat_member_table_gives_the_same_verdicts(spark):
     want = {(r.cluster_key, r.leak_type, r.num_labels) for r in ops.classify_clusters(nested).collect()}
     got = {(int(r.cluster_id), r.leak_type, r.num_labels) for r in ops.classify_clusters(members).collect()}
     assert got == want
+
+
+def test_duplicate_components_equal_union_find(spark):
+    import random
+
+    from cleanroom.operators.components import duplicate_components
+
+    rng = random.Random(5)
+    base = [rng.getrandbits(63) for _ in range(12)]
+    rows = []
+    for i in range(80):
+        v = base[i % 12]
+        for b in rng.sample(range(63), rng.randint(0, 2)):
+            v ^= 1 << b
+        rows.append((f"p{i:03d}", v))
+    rows += [("blank1", 0), ("blank2", 0), ("blank3", 1)]
+    parent = {p: p for p, _ in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for i, (p, a) in enumerate(rows):
+        for q, b in rows[i + 1 :]:
+            if bin(a ^ b).count("1") <= 2:
+                parent[find(p)] = find(q)
+    groups = {}
+    for p, _ in rows:
+        groups.setdefault(find(p), []).append(p)
+    want = {p: (min(g), len(g)) for g in groups.values() if len(g) >= 2 for p in g}
+    df = spark.createDataFrame([(p, "train", v) for p, v in rows], "image_path string, split string, phash long")
+    got = {r.image_path: (r.component, r.size) for r in duplicate_components(df, threshold=2).collect()}
+    assert got == want
