@@ -178,3 +178,26 @@ def test_approximate_cosine_reports_only_exact_pairs_with_high_recall(spark):
     assert len(exact) >= 55
     assert all(k in exact and abs(approx[k] - exact[k]) < 1e-9 for k in approx)
     assert len(approx) >= 0.9 * len(exact)
+
+
+def test_approximate_counts_and_quartiles_within_bounds(spark, small_dir):
+    import os
+
+    from cleanroom.plans import leaks as plans
+
+    for root in (small_dir, os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+        u = plans.union_leaks(spark, root)
+        exact = {
+            r.method: (r.n, r.d)
+            for r in u.groupBy("method").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("test_image").alias("d")).collect()
+        }
+        for r in plans.approx_leaked_val_count(spark, root).collect():
+            n, d = exact[r.method]
+            assert r.pairs == n and abs(r.estimate - d) <= (2 if d < 40 else 0.05 * d)
+        sims = {m: sorted(x.similarity for x in u.where(F.col("method") == m).collect()) for m in exact}
+        for r in plans.similarity_quantiles_approx(spark, root).collect():
+            s = sims[r.method]
+            assert r.n == len(s)
+            for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+                below, upto = sum(x < v for x in s), sum(x <= v for x in s)
+                assert v in s and below - 0.01 * len(s) <= p * len(s) <= upto + 0.01 * len(s)
