@@ -45,6 +45,25 @@ def decode_images(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return img.decoded_status(fp)
 
 
+# The same statuses stated on the bytes, for PNG content: a complete file starts with the PNG
+# signature and ends with the IEND chunk, and its IHDR chunk gives width and height.
+DECODE_IMAGES_SQL = """
+SELECT image_path,
+       CASE WHEN ok THEN 'ok' ELSE 'quarantined' END AS status,
+       CASE WHEN content IS NULL THEN 'unreadable' WHEN octet_length(content) = 0 THEN 'empty'
+            WHEN NOT ok THEN 'undecodable' END AS reason,
+       CASE WHEN ok THEN ('0x' || substr(hx, 33, 8))::BIGINT::INTEGER END AS width,
+       CASE WHEN ok THEN ('0x' || substr(hx, 41, 8))::BIGINT::INTEGER END AS height,
+       CASE WHEN ok THEN 3 END AS channels
+FROM (
+  SELECT image_path, content, hx,
+         coalesce(octet_length(content) > 33 AND substr(hx, 1, 16) = '89504E470D0A1A0A'
+                  AND right(hx, 24) = '0000000049454E44AE426082', false) AS ok
+  FROM (SELECT DISTINCT image_path, content, hex(content) AS hx FROM image_files)
+)
+"""
+
+
 def perceptual_hashes(spark: SparkSession, root: str) -> DataFrame:
     """64-bit DCT perceptual hash of every decodable listed image."""
     return img.perceptual_hashes(fingerprints(spark, root))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cleanroom.plans import artifacts, clusters, leaks, review
+from cleanroom.plans import artifacts, clusters, images, leaks, review
 from oracle import assert_same
 
 CASES = [
@@ -19,6 +19,7 @@ CASES = [
     (review.leaks_by_class, review.LEAKS_BY_CLASS_SQL),
     (review.reviewer_agreement, review.REVIEWER_AGREEMENT_SQL),
     (clusters.cluster_purity, clusters.CLUSTER_PURITY_SQL),
+    (images.decode_images, images.DECODE_IMAGES_SQL),
     (artifacts.write_report_csv, artifacts.WRITE_REPORT_CSV_SQL),
     (artifacts.export_by_class, artifacts.EXPORT_BY_CLASS_SQL),
 ]
