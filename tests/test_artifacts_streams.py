@@ -161,3 +161,14 @@ def test_cluster_json_lines_keep_file_order(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     by_index = sorted((r["index"], r.cluster_id, r.images[0].id, r.images[0].label, r.images[1].path) for r in got)
     assert by_index == [(i, f"dc_{i}", str(i), "c", None) for i in range(300)]
+
+
+def test_row_numbers_across_files_follow_path_then_stored_order(spark, tmp_path):
+    from cleanroom.operators.ranking import number_in_file_order
+
+    for name, start in (("b", 100), ("a", 0), ("c", 200)):
+        rows = [(start + i,) for i in range(37)]
+        spark.createDataFrame(rows, "v long").coalesce(1).write.parquet(str(tmp_path / name))
+    scan = spark.read.parquet(f"file:{tmp_path}/a", f"file:{tmp_path}/c", f"file:{tmp_path}/b")
+    got = [r.v for r in number_in_file_order(scan, "row_id").orderBy("row_id").collect()]
+    assert got == list(range(37)) + list(range(100, 137)) + list(range(200, 237))
