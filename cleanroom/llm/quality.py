@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanroom.llm.words import NOT_SPACE, hash_spans, mix, text_blocks, word_windows
-from cleanroom.session import ensure_checkpoint_dir
 
 #: Frequent function words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -34,6 +33,9 @@ _CLASS[[32, 9, 10, 11, 12, 13]] = 3
 _CLASS[list(b".,;:!?'\"()-")] = 4
 N_CLASSES = 7
 
+#: Languages with a reference of their own.
+MAX_LANGUAGES = 1000
+
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -57,16 +59,14 @@ def _repeated(hashes: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return many | later, later
 
 
-def _measures(batches):
-    """Counts and histograms of each text."""
+def _measures(batches, *columns):
+    """For blocks of texts: languages, counts (by ``_COUNTS``), histograms, and slices of ``columns``."""
     common = _common_hashes()
     in_line = np.ones(256, dtype=bool)
     in_line[10] = False
     symbol = np.isin(np.arange(256), list(_SYMBOLS))
     for batch in batches:
-        counts: list[np.ndarray] = []
-        classes: list[np.ndarray] = []
-        words: list[np.ndarray] = []
+        langs = batch.column("lang").to_pylist()
         for block in text_blocks(batch.column("text")):
             n, total = len(block), lambda flags: np.concatenate([[0], np.cumsum(flags)])
             starts, ends, of = block.runs(NOT_SPACE)
@@ -92,33 +92,53 @@ def _measures(batches):
             np.add.at(cover, first + 8, -1)
             repeats = total(np.cumsum(cover)[: len(starts)] > 0)
 
-            counts.append(np.stack([np.diff(of), np.diff(chars[of]), np.diff(symbols[block.offsets]), np.diff(dup_lines[lines_of]), np.diff(repeats[of])]))
+            counts = np.stack([np.diff(of), np.diff(chars[of]), np.diff(symbols[block.offsets]), np.diff(dup_lines[lines_of]), np.diff(repeats[of])])
             folded = block.word_hashes(starts, ends)
             which = np.minimum(np.searchsorted(common, folded), len(common) - 1)
             which[common[which] != folded] = len(common)
             kinds = _CLASS[block.data]
+            histograms = np.zeros((n, N_CLASSES + len(common) + 1), np.int64)
             for i in range(n):
-                classes.append(np.bincount(kinds[block.offsets[i] : block.offsets[i + 1]], minlength=8)[:N_CLASSES])
-                words.append(np.bincount(which[of[i] : of[i + 1]], minlength=len(common) + 1))
-        numbers = np.concatenate(counts, axis=1) if counts else np.zeros((5, 0), np.int64)
-        yield pa.record_batch(
-            [batch.column("row"), *(pa.array(x, pa.int64()) for x in numbers), pa.array(classes, pa.list_(pa.int64())), pa.array(words, pa.list_(pa.int64()))],
-            names=["row", *_COUNTS, "classes", "words"],
-        )
+                histograms[i, :N_CLASSES] = np.bincount(kinds[block.offsets[i] : block.offsets[i + 1]], minlength=8)[:N_CLASSES]
+                histograms[i, N_CLASSES:] = np.bincount(which[of[i] : of[i + 1]], minlength=len(common) + 1)
+            yield langs[block.first : block.first + n], counts, histograms, *(batch.column(c).slice(block.first, n) for c in columns)
+
 
+def _distance(own: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (0 to 1) between rows of counts; 0 where a row has none."""
+    p = own / np.maximum(own.sum(1, keepdims=True), 1)
+    q = reference / np.maximum(reference.sum(1, keepdims=True), 1)
+    middle = np.maximum((p + q) / 2, 1e-300)
+    part = lambda x: np.where(x > 0, x * np.log2(np.maximum(x, 1e-300) / middle), 0).sum(1)
+    return np.where(own.sum(1) > 0, np.sqrt(np.maximum((part(p) + part(q)) / 2, 0)), 0)
 
-def _distance(own: str, reference: str):
-    """Jensen-Shannon distance (0 to 1) of two arrays of counts; ``{name}_sum`` has their sums."""
-    shares = f"zip_with({own}, {reference}, (a, b) -> struct(a / {own}_sum AS p, b / {reference}_sum AS q))"
-    p, q = ("IF(x.{0} > 0, x.{0} * log2(2 * x.{0} / (x.p + x.q)), 0D)".format(c) for c in "pq")
-    return F.expr(f"sqrt(greatest(0D, aggregate({shares}, 0D, (s, x) -> s + ({p} + {q}) / 2)))")
 
+def references(docs: DataFrame) -> dict[str | None, np.ndarray]:
+    """Summed histograms of all texts by ``lang``: character classes, then common words.
+
+    There is one short row per language, made by partial sums in the tasks.  The
+    ``MAX_LANGUAGES`` with most text have their own; the others share one.
+    """
 
-def _measured(rows: DataFrame) -> DataFrame:
-    """Counts and histograms of rows with a struct ``row`` and ``text``."""
-    numbers = [F.lit(0).cast("long").alias(c) for c in _COUNTS]
-    arrays = [F.expr("CAST(array() AS array<long>)").alias(c) for c in ("classes", "words")]
-    return rows.mapInArrow(_measures, rows.select("row", *numbers, *arrays).schema)
+    def sums(batches):
+        total: dict[str | None, np.ndarray] = {}
+        for langs, _, histograms in _measures(batches):
+            for lang in set(langs):
+                rows = np.array([x == lang for x in langs])
+                total[lang] = total.get(lang, 0) + histograms[rows].sum(0)
+        if total:
+            yield pa.record_batch([pa.array(list(total), pa.string()), pa.array([x.tolist() for x in total.values()], pa.list_(pa.int64()))], names=["lang", "sums"])
+
+    width = N_CLASSES + len(_common_hashes()) + 1
+    parts = docs.select("lang", "text").mapInArrow(sums, "lang string, sums array<long>")
+    totals = parts.groupBy("lang").agg(F.array(*(F.sum(F.col("sums")[i]) for i in range(width))).alias("sums"))
+    size = F.aggregate("sums", F.lit(0).cast("long"), lambda total, x: total + x)
+    ranked = totals.withColumn("size", size).orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
+    out = {row.lang: np.array(row.sums, float) for row in ranked.collect()}
+    if len(out) == MAX_LANGUAGES:
+        every = totals.agg(*(F.sum(F.col("sums")[i]) for i in range(width))).first()
+        out["*"] = np.array(every, float) - sum(out.values())
+    return out
 
 
 def score_quality(
@@ -137,31 +157,24 @@ def score_quality(
     without ``lang`` are a language of their own.  The distances of texts under
     ``min_words`` words don't count.  A column named ``quality`` is replaced.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     columns = [c for c in docs.columns if c != "quality"]
-    n_common = len(_common_hashes()) + 1
-    references = (
-        _measured(docs.select(F.struct("lang").alias("row"), "text"))
-        .groupBy(F.col("row.lang").alias("ref_lang"))
-        .agg(
-            F.array(*(F.sum(F.col("classes")[i]) for i in range(N_CLASSES))).alias("ref_classes"),
-            F.array(*(F.sum(F.col("words")[i]) for i in range(n_common))).alias("ref_words"),
-        )
-        .checkpoint()
-    )
-    scored = _measured(docs.select(F.struct(*columns).alias("row"), "text"))
-    scored = scored.join(references, F.col("row.lang").eqNullSafe(F.col("ref_lang")), "left")
-    for c in ("classes", "words", "ref_classes", "ref_words"):
-        scored = scored.withColumn(f"{c}_sum", F.aggregate(c, F.lit(0).cast("long"), lambda total, x: total + x))
-    has_words = F.col("n_words") > 0
-    far = (F.col("char_distance") > max_char_distance) | (F.col("word_distance") > max_word_distance)
-    scored = (
-        scored.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
-        .withColumn("char_distance", F.when(has_words, _distance("classes", "ref_classes")))
-        .withColumn("word_distance", F.when(has_words, _distance("words", "ref_words")))
-        .withColumn("kept", ~F.col("base_failed") & ~(far & (F.col("n_words") >= min_words)))
-    )
-    return scored.select("row.*", F.struct(*_COUNTS, "base_failed", "char_distance", "word_distance", "kept").alias("quality"))
+    by_lang = references(docs)
+
+    def score(batches):
+        common = by_lang.get("*")
+        for langs, counts, histograms, row in _measures(batches, "row"):
+            own = np.array([by_lang.get(lang, common) for lang in langs]).reshape(len(langs), histograms.shape[1])
+            char = _distance(histograms[:, :N_CLASSES], own[:, :N_CLASSES])
+            word = _distance(histograms[:, N_CLASSES:], own[:, N_CLASSES:])
+            n_words, n_repeat = counts[0], counts[4]
+            failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
+            far = (n_words >= min_words) & ((char > max_char_distance) | (word > max_word_distance))
+            yield pa.record_batch([row, *map(pa.array, (*counts, failed, char, word, ~failed & ~far))], names=["row", *_COUNTS, "base_failed", "char_distance", "word_distance", "kept"])
+
+    rows = docs.select(F.struct(*columns).alias("row"), "lang", "text")
+    kinds = dict.fromkeys(_COUNTS, "long") | {"base_failed": "boolean", "char_distance": "double", "word_distance": "double", "kept": "boolean"}
+    schema = rows.select("row", *(F.lit(None).cast(kind).alias(c) for c, kind in kinds.items())).schema
+    return rows.mapInArrow(score, schema).select("row.*", F.struct(*kinds).alias("quality"))
 
 
 def rated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
