@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import codecs
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.splitting import SPLIT_PATTERN, Splitter
+from cleanroom.llm.splitting import SPLIT_PATTERN, PieceEncoder
 
-#: Bounds on what a worker remembers; it starts anew beyond them, with the same results.
-MAX_STATES = 250_000
-MAX_PIECES = 500_000
+#: States of the transducer in a worker; it starts anew beyond them, with the same results.
+MAX_STATES = 100_000
+#: Rows whose ids or texts are made before they are sent on.
+ROWS = 512
 #: Ids that the decoder turns into text at a time.
 DECODE_IDS = 1 << 16
 
@@ -39,28 +41,38 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes one piece of text; ids come as little-endian unsigned 32-bit integers.
 
-    State ``s`` holds the bytes that aren't final yet (``rest[s]``) and what may
-    end among them: ``last[s][i]`` is the last token of BPE on what ends at
-    position ``i``, ``cuts[s][i]`` has a bit for every token boundary up to there.
-    ``last[s][0]`` is the token before the rest, -1 at the start of a piece.
+    A state stands for the bytes that aren't final yet and the token before them.
+    It is a tuple of these bytes; ``last``, the last token of BPE on what ends at
+    each of their positions; ``cuts``, a bit for every token boundary up to there;
+    and ``open``, the places where a token has begun that may go on, each with its
+    node in the trie of all tokens.  ``last[0]`` is the token before the bytes, -1
+    at the start of a piece.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = [b""] * (max(ranks.values()) + 1)
+        self.trie: dict[int, int] = {}  # by node and byte (``node << 8 | byte``)
+        self.token_at, self.goes_on = [-1], [True]
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        #: Twice the rank plus 2 for a token, plus 1 for what a longer token begins with.
-        self.known = {token: 2 * rank + 2 for token, rank in ranks.items()}
-        for part in {token[:i] for token in ranks for i in range(1, len(token))}:
-            self.known[part] = self.known.get(part, 0) + 1
+            node = 0
+            for byte in token:
+                self.goes_on[node] = True
+                key = node << 8 | byte
+                node = self.trie.get(key, 0)
+                if not node:
+                    node = self.trie[key] = len(self.token_at)
+                    self.token_at.append(-1)
+                    self.goes_on.append(False)
+            self.token_at[node] = rank
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.reset()
 
     def reset(self) -> None:
         self.follows: dict[int, bool] = {}
-        self.states: dict[tuple[int, bytes], int] = {}
-        self.rest, self.last, self.cuts = [b""], [(-1,)], [(1,)]
+        self.numbers: dict[tuple[int, bytes], int] = {}
+        self.states = [(b"", (-1,), (1,), ((0, 0),))]
         self.ends: dict[int, bytes] = {}
         #: By state and byte (``state << 8 | byte``): the next state, and tokens that become final.
         self.next: dict[int, int] = {}
@@ -85,9 +97,6 @@ class Transducer:
         would have joined them.
         """
         key = left << 32 | right
-        known = self.follows.get(key)
-        if known is not None:
-            return known
         tokens, ranks, never = self.tokens, self.ranks, len(self.tokens)
         undone, known = never, True
         on_left = False
@@ -117,71 +126,81 @@ class Transducer:
             end -= len(self.tokens[last[end]])
         return b"".join(out[::-1])
 
+    def _advance(self, begun, last, byte: int) -> tuple[int, int, list[tuple[int, int]]]:
+        """The last token after one more byte, where it starts, and the tokens that may go on."""
+        trie, token_at, goes_on, follows = self.trie, self.token_at, self.goes_on, self.follows
+        token, own, still = -1, 0, []
+        for start, node in begun:
+            node = trie.get(node << 8 | byte)
+            if node is None:
+                continue
+            if goes_on[node]:
+                still.append((start, node))
+            if token < 0 and token_at[node] >= 0:
+                before = last[start]
+                fits = before < 0 or follows.get(before << 32 | token_at[node])
+                if fits is None:
+                    fits = self._can_follow(before, token_at[node])
+                if fits:
+                    token, own = token_at[node], start
+        return token, own, still
+
     def _step(self, key: int) -> int:
         """Make the transition that ``key`` names."""
-        state = key >> 8
-        rest, last, cuts = self.rest[state] + bytes((key & 255,)), self.last[state], self.cuts[state]
-        known, n = self.known, len(rest)
-        token, common = -1, -1
-        for start in range(n):
-            what = known.get(rest[start:])
-            if what is None:
-                continue
-            if what & 1:  # a token that goes on may start here
-                common &= cuts[start]
-            if token < 0 and what > 1:
-                before, it = last[start], (what >> 1) - 1
-                if before < 0 or self._can_follow(before, it):
-                    token, own = it, cuts[start] | 1 << n
+        rest, last, cuts, begun = self.states[key >> 8]
+        n = len(rest) + 1
+        token, own, still = self._advance(begun, last, key & 255)
         last += (token,)
-        cuts += (own,)
-        final = (common & own).bit_length() - 1
+        cuts += (cuts[own] | 1 << n,)
+        still.append((n, 0))
+        common = cuts[n]
+        for start, _ in still:
+            common &= cuts[start]
+        final = common.bit_length() - 1
         if final:
             self.final[key] = self._packed(last, final)
-            rest, last = rest[final:], last[final:]
-        name = (last[0], rest)
-        following = self.states.get(name)
+        name = (last[final], (rest + bytes((key & 255,)))[final:])
+        following = self.numbers.get(name)
         if following is None:
-            following = self.states[name] = len(self.rest)
-            self.rest.append(rest)
-            self.last.append(last)
-            self.cuts.append(tuple([x >> final for x in cuts[final:]]) if final else cuts)
+            following = self.numbers[name] = len(self.states)
+            if final:
+                last, cuts, still = last[final:], tuple([x >> final for x in cuts[final:]]), [(start - final, node) for start, node in still]
+            self.states.append((name[1], last, cuts, tuple(still)))
         self.next[key] = following
         return following
 
+    def _finish(self, state: int, text: bytes) -> bytes:
+        """The ids from ``state`` to the end of a piece, without new states for text that is seldom seen."""
+        _, last, _, begun = self.states[state]
+        last = list(last)
+        for byte in text:
+            token, _, begun = self._advance(begun, last, byte)
+            begun.append((len(last), 0))
+            last.append(token)
+        return self._packed(last, len(last) - 1)
+
     def encode(self, piece: bytes) -> bytes:
+        """One new transition is made at most; what follows it is read once without the machine growing."""
         state, out, following, final = 0, b"", self.next, self.final
-        for byte in piece:
+        for at, byte in enumerate(piece, 1):
             key = state << 8 | byte
-            state = following[key] if key in following else self._step(key)
+            known = key in following
+            state = following[key] if known else self._step(key)
             if key in final:
                 out += final[key]
+            if not known:
+                out += self._finish(state, piece[at:])
+                if len(self.states) > MAX_STATES or len(self.follows) > 3 * MAX_STATES:
+                    self.reset()
+                return out
         if state not in self.ends:
-            self.ends[state] = self._packed(self.last[state], len(self.rest[state]))
-        out += self.ends[state]
-        if len(self.rest) > MAX_STATES or len(self.follows) > 5 * MAX_STATES:
-            self.reset()
-        return out
-
+            self.ends[state] = self._finish(state, b"")
+        return out + self.ends[state]
 
-class Encoder(dict):
-    """Ids by piece of text: frequent pieces are looked up, others go through the transducer."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        super().__init__()
-        self.transducer = Transducer(ranks)
-        self.split = Splitter(pattern)
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        ids = self.transducer.encode(piece.encode())
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, self.split(text)))
+def text_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> PieceEncoder:
+    transducer = Transducer(ranks)
+    return PieceEncoder(lambda piece: transducer.encode(piece.encode()), pattern)
 
 
 class Decoder:
@@ -199,8 +218,8 @@ class Decoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str, pattern: str) -> Encoder:
-    return Encoder(read_ranks(path), pattern)
+def _encoder(path: str, pattern: str) -> PieceEncoder:
+    return text_encoder(read_ranks(path), pattern)
 
 
 @lru_cache(maxsize=2)
@@ -208,6 +227,12 @@ def _decoder(path: str) -> Decoder:
     return Decoder(read_ranks(path))
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, into: str = "token_ids") -> DataFrame:
     """``docs`` with the token ids of ``text``: a binary column of little-endian 32-bit integers.
 
@@ -218,7 +243,7 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN,
 
     def encode(batches):
         encoder = _encoder(rank_file, pattern)
-        for batch in batches:
+        for batch in _small(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["row", "ids"])
 
@@ -233,7 +258,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", into: st
 
     def decode(batches):
         decoder = _decoder(rank_file)
-        for batch in batches:
+        for batch in _small(batches):
             texts = [decoder.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 

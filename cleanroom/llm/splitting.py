@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 import regex
 
 #: The public split pattern of this family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Pieces whose ids are remembered in each of two generations, and their longest length.
+MAX_PIECES = 200_000
+MAX_PIECE = 64
+
 #: Characters below this one can be listed in a plain character class.
 LATIN_END = 0x250
 
@@ -38,3 +43,31 @@ class Splitter:
 
     def __call__(self, text: str) -> list[str]:
         return (self._any if self._other(text) else self._latin)(text)
+
+
+class PieceEncoder(dict):
+    """Packed token ids of texts.
+
+    BPE merges within pieces only, and most pieces are frequent words, so the ids
+    of each piece are kept and joined.  Once ``MAX_PIECES`` are held they become
+    the older generation, from which pieces still in use return.
+    """
+
+    def __init__(self, encode_piece: Callable[[str], bytes], pattern: str = SPLIT_PATTERN):
+        super().__init__()
+        self._encode_piece, self._split = encode_piece, Splitter(pattern)
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self._older.get(piece)
+        if ids is None:
+            ids = self._encode_piece(piece)
+        if len(piece) <= MAX_PIECE:
+            if len(self) >= MAX_PIECES:
+                self._older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self._split(text)))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.splitting import Splitter
+from cleanroom.llm.splitting import PieceEncoder
 from cleanroom.session import scratch_dir
 
 MAGIC = b"TOKPFOR1"
@@ -36,8 +36,6 @@ PERCENTILES = (90, 95, 99, 100)
 FILE_IDS = 1 << 26
 #: Ids that a reader unpacks at once, unless a document has more.
 READ_IDS = 1 << 20
-#: Pieces of text whose ids a worker remembers; it starts anew beyond them.
-MAX_PIECES = 500_000
 
 _HEAD = struct.Struct("<IHHB")  # minimum, ids, exceptions, bit width
 
@@ -148,38 +146,18 @@ class TokenFile:
             i = j
 
 
-class PieceIds(dict):
-    """Packed ids by piece of text.  BPE merges within pieces only, so each distinct one is encoded once."""
-
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        super().__init__()
-        tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.tokenize = tokenizer.encode
-        self.split = Splitter()
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
-            self.clear()
-        ids = np.array(self.tokenize(piece, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self.split(text))), "<u4")
-
-
 @lru_cache(maxsize=2)
-def _piece_ids(path: str) -> PieceIds:
-    return PieceIds(path)
+def _pieces(path: str) -> PieceEncoder:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    return PieceEncoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
 
 
 def piece_encoder(tokenizer_file: str) -> Callable[[], Callable[[str], np.ndarray]]:
     """For ``write_token_files``: the encoder of a tokenizer with the split pattern of ``splitting``."""
-    return lambda: _piece_ids(tokenizer_file).encode
+    return lambda: lambda text: np.frombuffer(_pieces(tokenizer_file).encode(text), "<u4")
 
 
 def write_token_files(docs: DataFrame, folder: str, encoder: Callable[[], Callable[[str], np.ndarray]], end_id: int = 0) -> list[tuple[str, int, int]]:
