@@ -77,6 +77,7 @@ class Transducer:
         #: By state and byte (``state << 8 | byte``): the next state, and tokens that become final.
         self.next: dict[int, int] = {}
         self.final: dict[int, bytes] = {}
+        self.met: set[int] = set()  # transitions that were needed once
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge makes ``token``, by the definition of BPE; None for a byte."""
@@ -127,7 +128,7 @@ class Transducer:
         return b"".join(out[::-1])
 
     def _advance(self, begun, last, byte: int) -> tuple[int, int, list[tuple[int, int]]]:
-        """The last token after one more byte, where it starts, and the tokens that may go on."""
+        """The last token after one more byte, where it starts, and the tokens that may go on from there."""
         trie, token_at, goes_on, follows = self.trie, self.token_at, self.goes_on, self.follows
         token, own, still = -1, 0, []
         for start, node in begun:
@@ -170,29 +171,48 @@ class Transducer:
         return following
 
     def _finish(self, state: int, text: bytes) -> bytes:
-        """The ids from ``state`` to the end of a piece, without new states for text that is seldom seen."""
+        """The ids from ``state`` to the end of a piece, without new states."""
         _, last, _, begun = self.states[state]
-        last = list(last)
+        last, n = list(last), len(last)
+        trie, token_at, goes_on, follows = self.trie, self.token_at, self.goes_on, self.follows
         for byte in text:
-            token, _, begun = self._advance(begun, last, byte)
-            begun.append((len(last), 0))
-            last.append(token)
-        return self._packed(last, len(last) - 1)
+            found, still = -1, []
+            for start, node in begun:
+                node = trie.get(node << 8 | byte)
+                if node is None:
+                    continue
+                if goes_on[node]:
+                    still.append((start, node))
+                if found < 0:
+                    token = token_at[node]
+                    if token >= 0:
+                        before = last[start]
+                        fits = before < 0 or follows.get(before << 32 | token)
+                        if fits or fits is None and self._can_follow(before, token):
+                            found = token
+            last.append(found)
+            still.append((n, 0))
+            n += 1
+            begun = still
+        return self._packed(last, n - 1)
 
     def encode(self, piece: bytes) -> bytes:
-        """One new transition is made at most; what follows it is read once without the machine growing."""
+        """A transition is made when it is needed for the second time: most rare words never return."""
         state, out, following, final = 0, b"", self.next, self.final
-        for at, byte in enumerate(piece, 1):
+        for at, byte in enumerate(piece):
             key = state << 8 | byte
-            known = key in following
-            state = following[key] if known else self._step(key)
+            new = following.get(key)
+            if new is None:
+                if key not in self.met:
+                    self.met.add(key)
+                    out += self._finish(state, piece[at:])
+                    if len(self.states) > MAX_STATES or len(self.follows) + len(self.met) > 5 * MAX_STATES:
+                        self.reset()
+                    return out
+                new = self._step(key)
+            state = new
             if key in final:
                 out += final[key]
-            if not known:
-                out += self._finish(state, piece[at:])
-                if len(self.states) > MAX_STATES or len(self.follows) > 3 * MAX_STATES:
-                    self.reset()
-                return out
         if state not in self.ends:
             self.ends[state] = self._finish(state, b"")
         return out + self.ends[state]
