@@ -164,7 +164,10 @@ def reconcile(text: str, fixed: list[Span], found: list[tuple[int, Span]]) -> li
         if start == end or cuts_word or any(start < b and a < end for a, b in taken):
             continue
         inside = text[start:end]
-        formed = re.search(r"\w\s*@\s*[\w-]+\s*\.", inside) if kind == "email" else len(re.findall("[0-9]+", inside)) == 4 if kind == "ip" else not re.search("[^\\W\\d_]", inside)
+        if kind == "email":
+            formed = re.search(r"\w\s*@\s*[\w-]+\s*\.", inside) is not None
+        else:
+            formed = not re.search(r"[^\W\d_]", inside) and (kind != "ip" or len(re.findall("[0-9]+", inside)) == 4)
         if kind == "phone":  # without a plus sign, fewer digits are rather a date or a count
             formed = formed and len(_DIGIT.findall(inside)) >= 10
         if formed and _valid(kind, inside):
