@@ -253,23 +253,28 @@ def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, ROWS)
 
 
-def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, into: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, into: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text``: a binary column of little-endian 32-bit integers.
 
     ``rank_file`` must be readable on every machine.  A null text counts as
-    empty and has no ids.  A column that is named like ``into`` is replaced.
+    empty and has no ids.  With ``decoded``, a column of that name has the text
+    that the ids decode to, made in the same pass.  Columns named like the new
+    ones are replaced.
     """
-    columns = [c for c in docs.columns if c != into]
+    columns = [c for c in docs.columns if c not in (into, decoded)]
 
     def encode(batches):
         encoder = _encoder(rank_file, pattern)
+        decoder = _decoder(rank_file) if decoded else None
         for batch in _small(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary())], names=["row", "ids"])
+            texts = [decoder.decode(np.frombuffer(x, "<u4")) if decoder else None for x in ids]
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())], names=["row", "ids", "decoded"])
 
     rows = docs.select(F.struct(*columns).alias("row"), "text")
-    out = rows.select("row", F.lit(b"").alias("ids")).schema
-    return rows.mapInArrow(encode, out).select("row.*", F.col("ids").alias(into))
+    out = rows.select("row", F.lit(None).cast("binary").alias("ids"), F.lit(None).cast("string").alias("decoded")).schema
+    new = [F.col("ids").alias(into), *([F.col("decoded").alias(decoded)] if decoded else [])]
+    return rows.mapInArrow(encode, out).select("row.*", *new)
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", into: str = "text") -> DataFrame:
@@ -295,10 +300,9 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode the ids again; both results as digests."""
     ranks = multilingual_ranks()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    encoded = encode_texts(docs, ranks).select("doc_id", "token_ids")
-    return decode_ids(encoded, ranks).select(
+    return encode_texts(docs, ranks, decoded="decoded").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.byte_bpe import decode_ids, encode_texts, multilingual_ranks
+from cleanroom.llm.byte_bpe import encode_texts, multilingual_ranks
 from cleanroom.llm.decontamination import decontaminate
 from cleanroom.llm.jaccard_join import keep_one_of_each
 from cleanroom.llm.line_dedup import remove_repeated_lines
@@ -50,9 +50,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    ranks = multilingual_ranks()
-    decoded = decode_ids(encode_texts(docs.select("doc_id", "text"), ranks), ranks, into="decoded")
-    return decoded.select(
+    coded = encode_texts(docs.select("doc_id", "text"), multilingual_ranks(), decoded="decoded")
+    return coded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         "token_ids",
