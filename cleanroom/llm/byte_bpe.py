@@ -300,9 +300,9 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode the ids again; both results as digests."""
     ranks = multilingual_ranks()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return encode_texts(docs, ranks, decoded="decoded").select(
+    return encode_texts(docs, ranks, decoded="text").select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )

@@ -49,14 +49,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and whether they decode to its text."""
-    coded = encode_texts(docs.select("doc_id", "text"), multilingual_ranks(), decoded="decoded")
-    return coded.select(
-        "doc_id",
-        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes"),
-    )
+    """Token ids of each document, and the text that they decode to."""
+    coded = encode_texts(docs.select("doc_id", "text"), multilingual_ranks(), decoded="text")
+    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "text")
 
 
 STAGES = [
