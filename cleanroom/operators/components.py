@@ -18,14 +18,14 @@ from cleanroom.operators.skew import join_to_unique
 from cleanroom.session import ensure_checkpoint_dir
 
 
-def hash_components(hashes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def hash_components(hashes: DataFrame, edges: DataFrame) -> DataFrame:
     """Component label (the smallest hash value) of every node: ``h, comp``.
 
     ``hashes`` has distinct ``h``; ``edges`` has ``src, dst`` in both directions.
     """
     ensure_checkpoint_dir(hashes.sparkSession)
     labels = hashes.select("h", F.col("h").alias("comp")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         # Each node takes the smallest label among itself and its neighbours.
         via_edges = edges.join(labels.withColumnRenamed("h", "src"), "src").select(F.col("dst").alias("h"), "comp")
         step = labels.unionByName(via_edges).groupBy("h").agg(F.min("comp").alias("comp"))
@@ -38,7 +38,6 @@ def hash_components(hashes: DataFrame, edges: DataFrame, max_rounds: int = 100)
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def duplicate_components(phashes: DataFrame, threshold: int = 2, bits: int = 64) -> DataFrame:

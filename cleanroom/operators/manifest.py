@@ -223,7 +223,7 @@ def validate_decisions(decisions: DataFrame, flags: DataFrame) -> DataFrame:
     tags = decisions.select(
         "split", "image_id", F.explode(F.coalesce("tags", F.array().cast(T.ArrayType(T.StringType())))).alias("tag")
     )
-    unknown_tag = tags.where(F.col("tag").isNull() | ~F.array_contains(vocab, F.col("tag"))).select(
+    unknown_tag = tags.where(~F.array_contains(vocab, F.col("tag"))).select(
         "split", "image_id", F.lit("unknown_tag").alias("violation"), F.col("tag").alias("detail")
     )
     null_s = F.lit(None).cast("string")
@@ -253,16 +253,19 @@ def reviewer_agreement(log: DataFrame) -> DataFrame:
 
     A reviewer's decision on a file is their own latest one; the final
     decision is the file's latest overall (``latest_decisions``).  Actions
-    compare normalised, a missing action equal only to a missing action.  Both
+    compare normalised, a missing action equal only to a missing action; relabels
+  agree only on the same new label.  Both
     sides are one row per key, so the join never multiplies rows, and the
     per-reviewer counts are partial aggregations (a reviewer making a large
     share of decisions is combined on the map side).
     """
     order = F.struct("review_date", "logged_at", "decision_id")
-    own = log.groupBy("split", "image_id", "reviewer").agg(F.max_by(F.col("action"), order).alias("_own"))
-    final = latest_decisions(log).select("split", "image_id", F.col("action").alias("_final"))
+    own = log.groupBy("split", "image_id", "reviewer").agg(F.max_by(F.struct("action", "new_label"), order).alias("_own"))
+    final = latest_decisions(log).select("split", "image_id", F.col("action").alias("_final"), F.col("new_label").alias("_label"))
     joined = own.join(final, ["split", "image_id"])
-    agree = normalize_action(F.col("_own")).eqNullSafe(F.col("_final"))
+    relabels = F.coalesce(F.col("_final") == "relabel", F.lit(False))
+    same_label = F.trim("_own.new_label").eqNullSafe(F.trim("_label"))
+    agree = normalize_action(F.col("_own.action")).eqNullSafe(F.col("_final")) & (~relabels | same_label)
     counts = joined.groupBy("reviewer").agg(F.count(F.lit(1)).alias("files"), F.count_if(agree).alias("agreeing"))
     return counts.select(
         "reviewer",
@@ -281,3 +284,24 @@ def reviewer_diff(log: DataFrame, first: str, second: str) -> DataFrame:
     a = latest_decisions(log.where(F.col("reviewer") == F.lit(first)))
     b = latest_decisions(log.where(F.col("reviewer") == F.lit(second)))
     return diff_decisions(a, b)
+
+
+def reviewer_pair_agreement(log: DataFrame, first: str, second: str) -> DataFrame:
+    """Files that two reviewers both decided, what each decided, and whether they agree.
+
+    Per reviewer and file only the latest row counts.  A last action other than
+    keep, remove or relabel means that the reviewer is undecided.  Relabels agree
+    only on the same label; a blank label is null.
+    """
+    order = F.struct("review_date", "logged_at", "decision_id")
+    action = normalize_action(F.col("_last.action"))
+    label = F.trim("_last.new_label")
+
+    def decided(reviewer: str, name: str) -> DataFrame:
+        last = log.where(F.col("reviewer") == F.lit(reviewer)).groupBy("split", "image_id").agg(F.max_by(F.struct("action", "new_label"), order).alias("_last"))
+        named = last.select("split", "image_id", action.alias(f"{name}_action"), F.when((action == "relabel") & (label != ""), label).alias(f"{name}_label"))
+        return named.where(F.col(f"{name}_action").isin("keep", "remove", "relabel"))
+
+    both = decided(first, "first").join(decided(second, "second"), ["split", "image_id"])
+    agrees = (F.col("first_action") == F.col("second_action")) & F.col("first_label").eqNullSafe(F.col("second_label"))
+    return both.select("split", "image_id", "first_action", "second_action", "first_label", "second_label", agrees.alias("agrees"))

@@ -15,7 +15,6 @@ from cleanroom.functions.splits import resolve_split
 from cleanroom.operators import cleaning as cl
 from cleanroom.operators import clusters as cops
 from cleanroom.operators import manifest as mf
-from cleanroom.operators import skew
 from cleanroom.operators.ranking import number_in_file_order
 from cleanroom.operators.triage import triage
 from cleanroom.plans import review
@@ -141,13 +140,13 @@ def review_and_clean(spark: SparkSession, root: str, dataset: str = "audit", out
         cl.manifest_removal_list(merged), review.leaked_files(spark, root), review.cluster_val_removals(spark, root)
     ).persist(StorageLevel.MEMORY_AND_DISK)
     relabels = cl.relabel_map(merged).persist(StorageLevel.MEMORY_AND_DISK)
-    for split in ("train", "val"):
+    for split in sorted(row.split for row in removals.select("split").distinct().collect()):
         art.write_removal_list(
             removals.where(F.col("split") == split).select("image_id"), f"{out_dir}/removals_{split}.txt"
         )
     art.write_relabel_map(relabels, f"{out_dir}/relabel")
     cleaned = cl.clean_dataset(review.keys(spark, root), removals, relabels)
-    sinks.write_parquet(cleaned, f"{out_dir}/cleaned", partition_by=["split"])
+    review.write_with_content(spark, root, cleaned, f"{out_dir}/cleaned")
     return spark.read.schema(cleaned.schema).parquet(f"{out_dir}/cleaned").select(*cleaned.columns)
 
 
@@ -185,21 +184,36 @@ FINDING_OF_TAG = {
 }
 
 
+def _begins_with(prefix: str):
+    return lambda tag: tag.startswith(prefix)
+
+
+# How the tags about each issue type begin.
+TAG_PREFIX = {"mislabel": "mislabel_", "outlier": "outlier_", "duplicate": "duplicate_", "quality": "low_quality_"}
+
+
 def reviewer_findings(decisions: DataFrame) -> DataFrame:
-    """``split, image_id, finding, chosen_action`` from the tags of the latest decisions."""
+    """``split, image_id, findings, chosen_action`` from the tags of the latest decisions.
+
+    ``findings`` is keyed by the issue type that a finding is about; of two about
+    the same type, the first counts.
+    """
     tags = F.transform(F.coalesce("tags", F.array()), lambda t: F.lower(F.trim(t)))
     mapping = F.create_map(*[F.lit(x) for kv in FINDING_OF_TAG.items() for x in kv])
-    found = F.filter(F.transform(tags, lambda t: F.try_element_at(mapping, t)), lambda f: f.isNotNull())
-    return decisions.select(
-        "split", "image_id", F.try_element_at(found, F.lit(1)).alias("finding"), F.col("action").alias("chosen_action")
-    )
+    findings = [
+        F.try_element_at(F.transform(F.filter(tags, _begins_with(prefix)), lambda t: F.try_element_at(mapping, t)), F.lit(1)).alias(kind)
+        for kind, prefix in TAG_PREFIX.items()
+    ]
+    return decisions.select("split", "image_id", F.struct(*findings).alias("findings"), F.col("action").alias("chosen_action"))
 
 
 def triage_flags(spark: SparkSession, root: str, mislabel_policy: str = "relabel") -> DataFrame:
     """Each flag with the reviewer's finding, the rule table's tag and action (null = pending)."""
     flags = read_table(spark, root, "flag_export")
     findings = reviewer_findings(review.decisions(spark, root))
-    joined = flags.join(skew.bounded_broadcast(findings), ["split", "image_id"], "left")
+    kind = F.lower(F.trim("issue_type"))
+    finding = F.coalesce(*(F.when(kind == name, F.col(f"findings.{name}")) for name in TAG_PREFIX))
+    joined = flags.join(findings, ["split", "image_id"], "left").withColumn("finding", finding)
     return triage(joined, mislabel_policy).select(
         "image_id", "image_path", "split", "issue_type", "confidence", "finding", "tag", "action"
     )

@@ -16,6 +16,7 @@ from cleanroom.operators import clusters as ops
 from cleanroom.operators.components import duplicate_components as _components
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
+from cleanroom.sources.artifacts import write_removal_list
 from cleanroom.sources.tables import read_table
 
 
@@ -126,10 +127,12 @@ FROM m JOIN v ON m.cluster_key = v.cluster_key WHERE v.num_labels > 1
 """
 
 
-def val_removal_list(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct ids of validation members of leaking clusters."""
+def val_removal_list(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct ids of validation members of leaking clusters, also written to ``removals_val.txt``."""
     m = members(spark, root)
-    return ops.val_removal_list(m, _verdicts(m))
+    removals = ops.val_removal_list(m, _verdicts(m))
+    write_removal_list(removals.select("image_id"), f"{out_dir or scratch_dir(spark, 'val_removal_list')}/removals_val.txt")
+    return removals
 
 
 def _removal_sql(kinds: str) -> str:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,8 @@ from cleanroom.plans import leaks as leak_plans
 from cleanroom.plans.clusters import VAL_REMOVAL_LIST_SQL
 from cleanroom.plans.leaks import DETECT_LEAKS_SQL, SPLIT_SQL
 from cleanroom.plans.shared import layer
+from cleanroom.session import scratch_dir
+from cleanroom.sources import sinks
 from cleanroom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,6 @@ TAG_BATCH_COLUMNS = (
 MERGED_COLUMNS = ("image_id", "image_path", "split", "vl_flag_type", "user_tags", "user_action", "new_label", "reviewer")
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 # ---------------------------------------------------------------- layers
 
 
@@ -303,9 +300,27 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
     return cl.clean_dataset(keys(spark, root), removals(spark, root), relabel_map(spark, root))
 
 
-def clean_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Files left after removals, with new labels applied."""
-    return cleaned(spark, root)
+def write_with_content(spark: SparkSession, root: str, files: DataFrame, folder: str) -> None:
+    """Write ``files`` with their bytes, partitioned by split.
+
+    A file that is listed twice is taken from its first row, which narrow columns
+    decide, so the bytes are shuffled once.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    listed = read_table(spark, root, "image_files")
+    first = listed.select("image_path", place).groupBy("image_path").agg(F.min("place").alias("place"))
+    content = listed.select("image_path", place, "content")
+    sinks.write_parquet(files.join(first, "image_path").join(content, ["image_path", "place"]).drop("place"), folder, partition_by=["split"])
+
+
+def clean_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Files left after removals, with new labels applied.
+
+    They are also written with their content to ``cleaned`` in ``out_dir``.
+    """
+    kept = cleaned(spark, root)
+    write_with_content(spark, root, kept, f"{out_dir or scratch_dir(spark, 'clean_dataset')}/cleaned")
+    return kept
 
 
 CLEAN_DATASET_SQL = f"""
@@ -412,7 +427,7 @@ def reviewer_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 REVIEWER_AGREEMENT_SQL = f"""
 WITH own AS (
-  SELECT split, image_id, reviewer, lower(trim(action)) AS action
+  SELECT split, image_id, reviewer, lower(trim(action)) AS action, trim(new_label) AS new_label
   FROM (SELECT *, row_number() OVER (PARTITION BY split, image_id, reviewer
                                      ORDER BY review_date DESC, logged_at DESC, decision_id DESC) AS rn
         FROM review_log)
@@ -420,8 +435,31 @@ WITH own AS (
 ),
 fin AS ({DECISIONS_SQL})
 SELECT own.reviewer, count(*)::BIGINT AS files,
-       count(*) FILTER (WHERE own.action IS NOT DISTINCT FROM fin.action)::BIGINT AS agreeing,
-       100.0 * count(*) FILTER (WHERE own.action IS NOT DISTINCT FROM fin.action) / count(*) AS agreement_pct
+       count(*) FILTER (WHERE own.action IS NOT DISTINCT FROM fin.action
+                        AND (fin.action IS DISTINCT FROM 'relabel' OR own.new_label IS NOT DISTINCT FROM trim(fin.new_label)))::BIGINT AS agreeing,
+       100.0 * agreeing / count(*) AS agreement_pct
 FROM own JOIN fin ON own.split = fin.split AND own.image_id = fin.image_id
 GROUP BY own.reviewer
 """
+
+
+def reviewer_pair_agreement(spark: SparkSession, root: str, first: str = "rv_ahn", second: str = "rv_dagny") -> DataFrame:
+    """Files of the cross-review that two reviewers both decided; logs the share they agree on."""
+    both = mf.reviewer_pair_agreement(read_table(spark, root, "cross_reviews"), first, second)
+    files, agreed = both.agg(F.count(F.lit(1)), F.count_if("agrees")).first()
+    log.warning("%s and %s both decided %d files and agree on %.1f%%", first, second, files, 100 * agreed / max(files, 1))
+    return both
+
+
+REVIEWER_PAIR_AGREEMENT_SQL = """
+WITH last AS (
+  SELECT split, image_id, reviewer, lower(trim(action)) AS action,
+         CASE WHEN lower(trim(action)) = 'relabel' THEN nullif(trim(new_label), '') END AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY split, image_id, reviewer ORDER BY review_date DESC, logged_at DESC, decision_id DESC) AS rn FROM cross_reviews)
+  WHERE rn = 1
+)
+SELECT a.split, a.image_id, a.action AS first_action, b.action AS second_action, a.label AS first_label, b.label AS second_label,
+       a.action = b.action AND a.label IS NOT DISTINCT FROM b.label AS agrees
+FROM last a JOIN last b ON a.split = b.split AND a.image_id = b.image_id
+WHERE a.reviewer = 'rv_ahn' AND b.reviewer = 'rv_dagny' AND a.action IN ('keep', 'remove', 'relabel') AND b.action IN ('keep', 'remove', 'relabel')
+"""

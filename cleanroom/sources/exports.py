@@ -215,3 +215,10 @@ def quarantine_flags(flags: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = tagged.where(F.col("_quarantine").isNull()).drop("_quarantine")
     bad = tagged.where(F.col("_quarantine").isNotNull()).withColumnRenamed("_quarantine", "quarantine_reason")
     return good, bad
+
+
+def load_flag_export(spark: SparkSession, path: str, quarantine: str, orient: str = "records") -> DataFrame:
+    """The usable flags of an export; the others are written to the folder ``quarantine`` with a reason."""
+    good, bad = quarantine_flags(read_flag_export(spark, path, orient))
+    bad.write.mode("errorifexists").parquet(quarantine)
+    return good

@@ -52,6 +52,7 @@ def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
         raise FileExistsError(target)
     if not fs.rename(parts[0], tp):
         raise RuntimeError(f"could not move {parts[0]} to {target}")
+    fs.delete(p, True)  # the staging folder of this write
     return target
 
 
@@ -87,10 +88,12 @@ def write_lines(lines: DataFrame, path: str, single_file: bool = False) -> str:
 def write_sorted_lines(values: DataFrame, path: str, single_file: bool = True) -> str:
     """Write the values of a one-column DataFrame sorted ascending, one per line.
 
-    The sort is a distributed range sort; with ``single_file`` the sorted
-    partitions are streamed in order through one writer.
+    With ``single_file`` the one task that writes also sorts, spilling to disk;
+    otherwise the part files are ranges in order.
     """
     col = values.columns[0]
+    if single_file:
+        return write_lines(values.repartition(1).sortWithinPartitions(F.col(col).asc()), path, single_file)
     return write_lines(values.orderBy(F.col(col).asc()), path, single_file)
 
 

@@ -84,6 +84,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["cross_reviews"] = SCHEMAS["review_log"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -92,16 +94,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table of a folder with its fixed schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-class Tables:
-    """Lazy accessor for the input tables stored in one folder."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)

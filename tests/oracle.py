@@ -14,6 +14,7 @@ TABLES = (
     "flag_export",
     "dup_clusters",
     "review_log",
+    "cross_reviews",
     "predictions",
     "class_neighbours",
 )
