@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanroom.llm.splitting import SPLIT_PATTERN, PieceEncoder
+from cleanroom.llm.words import small_batches
 
 #: States of the transducer in a worker; it starts anew beyond them, with the same results.
 MAX_STATES = 100_000
-#: Rows whose ids or texts are made before they are sent on.
-ROWS = 512
 #: Ids that the decoder turns into text at a time.
 DECODE_IDS = 1 << 16
 
@@ -247,12 +245,6 @@ def _decoder(path: str) -> Decoder:
     return Decoder(read_ranks(path))
 
 
-def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
-
-
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN, into: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text``: a binary column of little-endian 32-bit integers.
 
@@ -266,7 +258,7 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = SPLIT_PATTERN,
     def encode(batches):
         encoder = _encoder(rank_file, pattern)
         decoder = _decoder(rank_file) if decoded else None
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             ids = [encoder.encode(text.as_py() or "") for text in batch.column(1)]
             texts = [decoder.decode(np.frombuffer(x, "<u4")) if decoder else None for x in ids]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(texts, pa.string())], names=["row", "ids", "decoded"])
@@ -283,7 +275,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids", into: st
 
     def decode(batches):
         decoder = _decoder(rank_file)
-        for batch in _small(batches):
+        for batch in small_batches(batches):
             texts = [decoder.decode(np.frombuffer(x.as_py() or b"", "<u4")) for x in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(texts, pa.string())], names=["row", "text"])
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.words import ALPHANUMERIC, text_blocks
+from cleanroom.llm.words import ALPHANUMERIC, small_batches, text_blocks
 
 #: Item text in one automaton; its states take some hundred times as much memory.
 PART_BYTES = 1 << 19
@@ -134,7 +134,7 @@ def _intervals(marked: np.ndarray) -> np.ndarray:
 def _matcher(ids: list[str | None], texts: tuple[str, ...], window: int):
     def match(batches):
         vocabulary, automaton, shortest = _compiled(texts, window)
-        for batch in batches:
+        for batch in small_batches(batches):
             earlier, found = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
             n_words: list[int] = []
             for block in text_blocks(batch.column("text")):
@@ -183,12 +183,14 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFram
     tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = max(-(-size // PART_BYTES), 1)
-    out = docs.select(F.struct("*").alias("row"), "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<int>)").alias("hits"), F.expr("CAST(array() AS array<string>)").alias("items"))
+    others = [c for c in docs.columns if c != "text"]
+    out = docs.select(F.struct(*others).alias("row"), "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<int>)").alias("hits"), F.expr("CAST(array() AS array<string>)").alias("items"))
     for part in range(n_parts):
         rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
         texts = tuple(r.text for r in rows) or ("",)
         out = out.mapInArrow(_matcher([r.item_id for r in rows] or [None], texts, window), out.schema)
-    return out.select("row.*", F.struct("n_words", "hits", "items").alias("found"))
+    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    return out.select(*kept, F.struct("n_words", "hits", "items").alias("found"))
 
 
 def _n_hit(hits: str = "found.hits"):
@@ -206,7 +208,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     found = match_items(docs, items, window).withColumn("n_hit", _n_hit()).where(F.col("n_hit") <= max_coverage * F.col("found.n_words"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, hits = batch.column("text").to_pylist(), batch.column("hits").to_pylist()
             for block in text_blocks(batch.column("text")):
                 touched = [i for i in range(len(block)) if hits[block.first + i]]
@@ -222,7 +224,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
                     texts[block.first + i] = b"".join(kept).decode()
             yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
 
-    whole = found.select(F.struct(*columns).alias("row"), "text", F.col("found.hits").alias("hits"))
+    whole = found.select(F.struct(*(c for c in columns if c != "text")).alias("row"), "text", F.col("found.hits").alias("hits"))
     out = whole.mapInArrow(cut, whole.select("row", "text").schema)
     return out.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns))
 

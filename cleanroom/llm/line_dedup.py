@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.words import NOT_SPACE, TextBlock, text_blocks, word_windows
+from cleanroom.llm.words import NOT_SPACE, TextBlock, small_batches, text_blocks, word_windows
 
 _IN_LINE = np.ones(256, dtype=bool)
 _IN_LINE[10] = False
@@ -48,7 +48,7 @@ def _windows(size: int):
 
 def _cut(size: int):
     def cut(batches):
-        for batch in batches:
+        for batch in small_batches(batches):
             texts, repeats = batch.column("text").to_pylist(), batch.column("repeats").to_pylist()
             removed = [0] * batch.num_rows
             for block in text_blocks(batch.column("text")):
@@ -97,7 +97,8 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3, removed: str = "n_remo
     place = F.struct("doc", "at")
     repeated = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last")
     later = windows.join(repeated, "window").where(place != F.col("first")).groupBy("doc").agg(F.collect_set("at").alias("repeats"))
-    rows = docs.select(F.struct(*columns).alias("row"), "text", F.struct(F.col("doc_id").isNull().alias("null"), F.col("doc_id").cast("long").alias("doc_id"), version).alias("doc"))
+    others = [c for c in columns if c != "text"]
+    rows = docs.select(F.struct(*others).alias("row"), "text", F.struct(F.col("doc_id").isNull().alias("null"), F.col("doc_id").cast("long").alias("doc_id"), version).alias("doc"))
     joined = rows.join(later, "doc", "left").select("row", "text", "repeats")
     out = joined.mapInArrow(_cut(size), joined.select("row", "text", F.lit(0).cast("long").alias("removed")).schema)
     return out.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns), F.col("removed").alias(removed))

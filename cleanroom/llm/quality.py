@@ -162,19 +162,20 @@ def score_quality(
 
     def score(batches):
         common = by_lang.get("*")
-        for langs, counts, histograms, row in _measures(batches, "row"):
+        for langs, counts, histograms, row, text in _measures(batches, "row", "text"):
             own = np.array([by_lang.get(lang, common) for lang in langs]).reshape(len(langs), histograms.shape[1])
             char = _distance(histograms[:, :N_CLASSES], own[:, :N_CLASSES])
             word = _distance(histograms[:, N_CLASSES:], own[:, N_CLASSES:])
             n_words, n_repeat = counts[0], counts[4]
             failed = (n_words < 20) | (100 * n_repeat > 30 * n_words)
             far = (n_words >= min_words) & ((char > max_char_distance) | (word > max_word_distance))
-            yield pa.record_batch([row, *map(pa.array, (*counts, failed, char, word, ~failed & ~far))], names=["row", *_COUNTS, "base_failed", "char_distance", "word_distance", "kept"])
+            yield pa.record_batch([row, text, *map(pa.array, (*counts, failed, char, word, ~failed & ~far))], names=["row", "text", *_COUNTS, "base_failed", "char_distance", "word_distance", "kept"])
 
-    rows = docs.select(F.struct(*columns).alias("row"), "lang", "text")
+    rows = docs.select(F.struct(*(c for c in columns if c != "text")).alias("row"), "lang", "text")
     kinds = dict.fromkeys(_COUNTS, "long") | {"base_failed": "boolean", "char_distance": "double", "word_distance": "double", "kept": "boolean"}
-    schema = rows.select("row", *(F.lit(None).cast(kind).alias(c) for c, kind in kinds.items())).schema
-    return rows.mapInArrow(score, schema).select("row.*", F.struct(*kinds).alias("quality"))
+    schema = rows.select("row", "text", *(F.lit(None).cast(kind).alias(c) for c, kind in kinds.items())).schema
+    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns]
+    return rows.mapInArrow(score, schema).select(*kept, F.struct(*kinds).alias("quality"))
 
 
 def rated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
