@@ -19,6 +19,11 @@ from cleanroom.llm.quality import score_quality
 from cleanroom.session import scratch_dir
 
 
+def _tuned(spark: SparkSession) -> None:
+    """Send texts to Python in small batches: by default one holds 10,000 rows, tens of MB of long texts, several times per task."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     """``columns`` of ``docs``, with ``n_chars`` of the text as it is now."""
     if "n_chars" in columns:
@@ -28,28 +33,33 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
+    _tuned(spark)
     return score_quality(docs).where("quality.kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that stand in an earlier one; those with nothing else go."""
+    _tuned(spark)
     kept = remove_repeated_lines(docs, removed="_removed").where(r"_removed = 0 OR text RLIKE '[^ \t-\r]'")
     return _recounted(kept, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
+    _tuned(spark)
     return keep_one_of_each(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark; those that are mostly benchmark go."""
+    _tuned(spark)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _recounted(decontaminate(docs, items), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
+    _tuned(spark)
     coded = encode_texts(docs.select("doc_id", "text"), multilingual_ranks(), decoded="text")
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "text")
 
