@@ -12,7 +12,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces whose ids are remembered in each of two generations, and their longest length.
-MAX_PIECES = 100_000
+MAX_PIECES = 60_000
 MAX_PIECE = 64
 
 #: Characters below this one can be listed in a plain character class.
