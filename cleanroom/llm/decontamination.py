@@ -170,6 +170,55 @@ def _matcher(ids: list[str | None], texts: tuple[str, ...], window: int):
     return match
 
 
+def _cut(batches):
+    """Replace each text by what remains without its hits."""
+    for batch in small_batches(batches):
+        texts, hits = batch.column("text").to_pylist(), batch.column("hits").to_pylist()
+        for block in text_blocks(batch.column("text")):
+            touched = [i for i in range(len(block)) if hits[block.first + i]]
+            if not touched:
+                continue
+            starts, ends, of = block.runs(ALPHANUMERIC)
+            for i in touched:
+                own, at, kept = hits[block.first + i], block.offsets[i], []
+                for a, b in zip(own[::2], own[1::2], strict=True):
+                    kept.append(block.data[at : starts[of[i] + a]].tobytes())
+                    at = ends[of[i] + b - 1]
+                kept.append(block.data[at : block.offsets[i + 1]].tobytes())
+                texts[block.first + i] = b"".join(kept).decode()
+        new = {"text": pa.array(texts, pa.string())}
+        yield pa.record_batch([new.get(c, batch.column(c)) for c in batch.schema.names], names=batch.schema.names)
+
+
+def _matched(docs: DataFrame, items: DataFrame, window: int, cut: bool = False) -> DataFrame:
+    """Columns of ``docs`` but ``text`` as ``row``; ``text``; and what ``match_items`` finds.
+
+    All parts of the items, and the cut, take one pass of one Python worker.
+    """
+    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(-(-size // PART_BYTES), 1)
+    steps = []
+    for part in range(n_parts):
+        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
+        steps.append(_matcher([r.item_id for r in rows] or [None], tuple(r.text for r in rows) or ("",), window))
+    if cut:
+        steps.append(_cut)
+
+    def run(batches):
+        for step in steps:
+            batches = step(batches)
+        yield from batches
+
+    others = [c for c in docs.columns if c != "text"]
+    start = docs.select(F.struct(*others).alias("row"), "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<int>)").alias("hits"), F.expr("CAST(array() AS array<string>)").alias("items"))
+    return start.mapInArrow(run, start.schema)
+
+
+def _own(docs: DataFrame) -> list:
+    return [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+
+
 def match_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Words of ``docs.text`` that belong to passages of ``items`` (``item_id, text``).
 
@@ -179,22 +228,12 @@ def match_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFram
     strings).  Null texts have no words.  An item with a null id marks words but
     isn't listed; a repeated id is listed once.
     """
-    spark = docs.sparkSession
-    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
-    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(-(-size // PART_BYTES), 1)
-    others = [c for c in docs.columns if c != "text"]
-    out = docs.select(F.struct(*others).alias("row"), "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<int>)").alias("hits"), F.expr("CAST(array() AS array<string>)").alias("items"))
-    for part in range(n_parts):
-        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        texts = tuple(r.text for r in rows) or ("",)
-        out = out.mapInArrow(_matcher([r.item_id for r in rows] or [None], texts, window), out.schema)
-    kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
-    return out.select(*kept, F.struct("n_words", "hits", "items").alias("found"))
+    return _matched(docs, items, window).select(*_own(docs), F.struct("n_words", "hits", "items").alias("found"))
 
 
-def _n_hit(hits: str = "found.hits"):
-    return F.expr(f"aggregate({hits}, 0L, (n, x) -> x - n)")
+def _n_hit(hits: str):
+    """Number of words between alternating starts and ends."""
+    return F.expr(f"aggregate({hits}, struct(0L AS n, -1L AS sign), (s, x) -> struct(s.n + s.sign * x AS n, -s.sign AS sign), s -> s.n)")
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_coverage: float = 0.5) -> DataFrame:
@@ -204,29 +243,7 @@ def decontaminate(docs: DataFrame, items: DataFrame, window: int = 10, max_cover
     is.  A text with more than ``max_coverage`` of its words hit is dropped.
     Rows without hits, null texts included, are returned unchanged.
     """
-    columns = docs.columns
-    found = match_items(docs, items, window).withColumn("n_hit", _n_hit()).where(F.col("n_hit") <= max_coverage * F.col("found.n_words"))
-
-    def cut(batches):
-        for batch in small_batches(batches):
-            texts, hits = batch.column("text").to_pylist(), batch.column("hits").to_pylist()
-            for block in text_blocks(batch.column("text")):
-                touched = [i for i in range(len(block)) if hits[block.first + i]]
-                if not touched:
-                    continue
-                starts, ends, of = block.runs(ALPHANUMERIC)
-                for i in touched:
-                    own, at, kept = hits[block.first + i], block.offsets[i], []
-                    for a, b in zip(own[::2], own[1::2], strict=True):
-                        kept.append(block.data[at : starts[of[i] + a]].tobytes())
-                        at = ends[of[i] + b - 1]
-                    kept.append(block.data[at : block.offsets[i + 1]].tobytes())
-                    texts[block.first + i] = b"".join(kept).decode()
-            yield pa.record_batch([batch.column("row"), pa.array(texts, pa.string())], names=["row", "text"])
-
-    whole = found.select(F.struct(*(c for c in columns if c != "text")).alias("row"), "text", F.col("found.hits").alias("hits"))
-    out = whole.mapInArrow(cut, whole.select("row", "text").schema)
-    return out.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns))
+    return _matched(docs, items, window, cut=True).where(_n_hit("hits") <= max_coverage * F.col("n_words")).select(*_own(docs))
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -236,7 +253,7 @@ def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select(
         "doc_id",
         "found.n_words",
-        _n_hit().alias("n_hit"),
+        _n_hit("found.hits").alias("n_hit"),
         F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"),
         (F.size("found.hits") > 0).alias("contaminated"),
