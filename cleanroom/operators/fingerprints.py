@@ -48,15 +48,16 @@ def dot(a: Column, b: Column) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
+def usable_vectors(vectors: DataFrame) -> DataFrame:
+    """Vectors that have a direction, as stored: ``image_path, split, embedding``."""
+    return vectors.where(usable_vector(F.col("embedding"))).select(
+        "image_path", resolve_split(F.col("split"), F.col("image_path")).alias("split"), "embedding"
+    )
+
+
 def normalize_vectors(vectors: DataFrame) -> DataFrame:
     """Unit-length vectors: ``image_path, split, unit``; unusable vectors are dropped."""
-    usable = vectors.where(usable_vector(F.col("embedding"))).select(
-        "image_path",
-        resolve_split(F.col("split"), F.col("image_path")).alias("split"),
-        F.col("embedding"),
-        vector_norm(F.col("embedding")).alias("_norm"),
-    )
-    return usable.select(
+    return usable_vectors(vectors).select("*", vector_norm(F.col("embedding")).alias("_norm")).select(
         "image_path",
         "split",
         F.transform(F.col("embedding"), lambda x: x.cast("double") / F.col("_norm")).alias("unit"),

@@ -34,8 +34,9 @@ from cleanroom.functions.vocab import (
     SEMANTIC_DUPLICATE,
 )
 from cleanroom.operators.fingerprints import dot
+from cleanroom.operators.nearest import BLOCK_BYTES, nearest_training_vectors
 from cleanroom.operators.ranking import rank_by
-from cleanroom.operators.skew import join_to_unique, spread_join
+from cleanroom.operators.skew import join_to_unique, packed, spread_join, unpacked
 
 
 def leak_rows(df: DataFrame) -> DataFrame:
@@ -87,27 +88,24 @@ def exact_leaks(digests: DataFrame, all_pairs: bool = False) -> DataFrame:
 # ------------------------------------------------------------ perceptual hash
 
 
-def block_layout(threshold: int, bits: int = 64, min_key_bits: int = 20, max_keys: int = 100):
+def block_layout(threshold: int, bits: int = 64, hashes: int = 1 << 20):
     """Choose ``m`` blocks and keys of ``r = m - threshold`` blocks.
 
     Two hashes within ``threshold`` bits differ in at most ``threshold`` blocks,
     so they agree on at least ``r`` whole blocks and share at least one key.
-    Larger keys give fewer candidate pairs; more keys give more copies of each
-    hash.  Returns the (offset, width) of each block and the key combinations.
+    Longer keys give fewer candidate pairs but more copies of each hash; the
+    layout with the least of both together for ``hashes`` distinct values is
+    taken.  Returns the (offset, width) of each block and the key combinations.
     """
-    if threshold < 0:
-        raise ValueError("threshold must be >= 0")
-    best = None
-    for r in range(1, bits - threshold + 1):
+    if not 0 <= threshold < bits:
+        raise ValueError(f"threshold must be at least 0 and below {bits}")
+
+    def cost(r: int) -> float:
         m = threshold + r
-        if m > bits or math.comb(m, r) > max_keys:
-            break
-        best = (m, r)
-        if bits * r / m >= min_key_bits:
-            break
-    if best is None:
-        raise ValueError("threshold too large for a block join")
-    m, r = best
+        return math.comb(m, r) * (1 + hashes / 2.0 ** (bits * r // m))
+
+    r = min(range(1, bits - threshold + 1), key=cost)
+    m = threshold + r
     widths = [bits // m + (1 if i < bits % m else 0) for i in range(m)]
     offsets = [sum(widths[:i]) for i in range(m)]
     return list(zip(offsets, widths)), list(itertools.combinations(range(m), r))
@@ -137,15 +135,18 @@ def hash_pairs(left: DataFrame, right: DataFrame, threshold: int, bits: int = 64
 
     ``left`` and ``right`` each have one column ``h`` of distinct longs.  The
     result has ``h_left, h_right, distance``; each pair appears once because it
-    is kept only at the first key on which it agrees.  Expressions are given
-    as SQL text so that the plan is built with one call per step.
+    is kept only at the first key on which it agrees.  Many different hashes of
+    almost blank images share the all-zero blocks, so keys are spread.
+    Expressions are given as SQL text so that the plan is built with one call
+    per step.
     """
-    blocks, combos = block_layout(threshold, bits)
+    hashes = right.agg(F.approx_count_distinct("h")).first()[0]
+    blocks, combos = block_layout(threshold, bits, hashes)
     r = len(combos[0])
     keys = _keys_sql("h", blocks, combos)
     lk = left.selectExpr("h AS h_left", f"inline({keys})")
     rk = right.selectExpr("h AS h_right", f"inline({keys})")
-    cand = lk.join(rk, ["k", "v"])
+    cand = spread_join(lk, rk, ["k", "v"])
     x = "(h_left ^ h_right)"
     agree = " + ".join(f"IF({_block_sql(x, off, width)} = 0, {1 << i}L, 0L)" for i, (off, width) in enumerate(blocks))
     # A key is the first agreeing one when no agreeing block lies below its
@@ -156,34 +157,39 @@ def hash_pairs(left: DataFrame, right: DataFrame, threshold: int, bits: int = 64
     ).select("h_left", "h_right", "distance")
 
 
+def hashed_files(hashes: DataFrame) -> DataFrame:
+    """``image_path, split, h`` of every file with a perceptual hash, once per path."""
+    split = resolve_split(F.col("split"), F.col("image_path")).alias("split")
+    found = hashes.where(F.col("phash").isNotNull()).select("image_path", split, F.col("phash").alias("h"))
+    return found.dropDuplicates(["image_path"])
+
+
+def hamming_type(distance: Column) -> Column:
+    return F.when(distance == 0, F.lit(EXACT_DUPLICATE)).otherwise(F.lit(NEAR_DUPLICATE))
+
+
 def hamming_leaks(hashes: DataFrame, threshold: int = 5, bits: int = 64) -> DataFrame:
     """Every (train, val) pair of paths whose hashes differ in at most ``threshold`` bits.
 
     Distinct hash values are joined first, so thousands of identical blank
-    images cost one key; paths are attached afterwards with ``spread_join``.
+    images cost one key; their paths are attached in blocks afterwards.
     """
-    files = (
-        hashes.where(F.col("phash").isNotNull())
-        .select(
-            "image_path",
-            resolve_split(F.col("split"), F.col("image_path")).alias("split"),
-            F.col("phash").alias("h"),
-        )
-        .dropDuplicates(["image_path"])
+    files = hashed_files(hashes)
+    train = files.where(F.col("split") != VAL).select(F.col("h").alias("h_left"), F.col("image_path").alias("train_image"))
+    test = files.where(F.col("split") == VAL).select(F.col("h").alias("h_right"), F.col("image_path").alias("test_image"))
+    pairs = hash_pairs(
+        train.select(F.col("h_left").alias("h")).distinct(), test.select(F.col("h_right").alias("h")).distinct(), threshold, bits
     )
-    train = files.where(F.col("split") != VAL).select("h", F.col("image_path").alias("train_image"))
-    test = files.where(F.col("split") == VAL).select("h", F.col("image_path").alias("test_image"))
-    pairs = hash_pairs(train.select("h").distinct(), test.select("h").distinct(), threshold, bits)
-    with_train = spread_join(pairs, train.withColumnRenamed("h", "h_left"), ["h_left"])
-    with_test = spread_join(with_train, test.withColumnRenamed("h", "h_right"), ["h_right"])
+    cells = pairs.join(packed(train, ["h_left"], "_train"), "h_left").join(packed(test, ["h_right"], "_test"), "h_right")
+    found = unpacked(cells, "_train", "_test", ["h_left", "h_right", "distance"])
     d = F.col("distance")
     return leak_rows(
-        with_test.select(
+        found.select(
             "train_image",
             "test_image",
             F.lit(METHOD_PHASH).alias("method"),
             (F.lit(1.0) - d / F.lit(float(bits))).alias("similarity"),
-            F.when(d == 0, F.lit(EXACT_DUPLICATE)).otherwise(F.lit(NEAR_DUPLICATE)).alias("leak_type"),
+            hamming_type(d).alias("leak_type"),
             d.alias("hamming_distance"),
         )
     )
@@ -191,174 +197,20 @@ def hamming_leaks(hashes: DataFrame, threshold: int = 5, bits: int = 64) -> Data
 
 # ------------------------------------------------------------ feature vectors
 
-_BEST_SCHEMA = T.StructType(
-    [
-        T.StructField("test_image", T.StringType()),
-        T.StructField("train_image", T.StringType()),
-        T.StructField("score", T.DoubleType()),
-        T.StructField("similarity", T.DoubleType()),
-    ]
-)
-
-
-def _best_in_block(min_score: float, decimals: int):
-    """Kernel for one (train block, test block) cell: best train row per test row."""
-
-    def kernel(pdf):
-        import numpy as np
-        import pandas as pd
-
-        is_test = pdf["_side"].to_numpy() == 1
-        tr = pdf.loc[~is_test].sort_values("image_path")
-        te = pdf.loc[is_test]
-        if len(tr) == 0 or len(te) == 0:
-            return pd.DataFrame({"test_image": [], "train_image": [], "score": [], "similarity": []})
-        a = np.stack(tr["unit"].to_numpy()).astype(np.float64)
-        b = np.stack(te["unit"].to_numpy()).astype(np.float64)
-        raw = b @ a.T
-        sims = np.round(raw, decimals)
-        best = sims.argmax(axis=1)  # first maximum = smallest train path
-        rows = np.arange(len(te))
-        score = sims[rows, best]
-        keep = score >= min_score
-        return pd.DataFrame(
-            {
-                "test_image": te["image_path"].to_numpy()[keep],
-                "train_image": tr["image_path"].to_numpy()[best[keep]],
-                "score": score[keep],
-                "similarity": raw[rows, best][keep],
-            }
-        )
-
-    return kernel
-
-
-# Largest validation matrix (rows x width x 8 bytes) that is shipped to every task.
-BROADCAST_MATRIX_BYTES = 64 << 20
-
-
-def _best_against_broadcast(bmatrix, test_paths, min_score: float, decimals: int):
-    """Kernel for one partition of training vectors against the broadcast validation matrix."""
-
-    def kernel(batches):
-        import numpy as np
-        import pandas as pd
-
-        b = bmatrix.value
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        tr = pd.concat(frames).sort_values("image_path")
-        a = np.stack(tr["unit"].to_numpy()).astype(np.float64)
-        paths = tr["image_path"].to_numpy()
-        best_score = np.full(len(b), -np.inf)
-        best_raw = np.zeros(len(b))
-        best_idx = np.zeros(len(b), dtype=np.int64)
-        rows = np.arange(len(b))
-        for start in range(0, len(a), 4096):
-            raw = b @ a[start : start + 4096].T
-            sims = np.round(raw, decimals)
-            idx = sims.argmax(axis=1)
-            score = sims[rows, idx]
-            better = score > best_score  # strict: earlier (smaller) paths win ties
-            best_score[better] = score[better]
-            best_raw[better] = raw[rows, idx][better]
-            best_idx[better] = idx[better] + start
-        keep = best_score >= min_score
-        yield pd.DataFrame(
-            {
-                "test_image": test_paths[keep],
-                "train_image": paths[best_idx[keep]],
-                "score": best_score[keep],
-                "similarity": best_raw[keep],
-            }
-        )
-
-    return kernel
-
-
 def cosine_leaks(
-    units: DataFrame,
+    vectors: DataFrame,
     threshold: float = 0.95,
     near: float = 0.99,
     method: str = METHOD_FEATURES,
-    block_rows: int = 2048,
     tie_decimals: int = 9,
-    broadcast_bytes: int = BROADCAST_MATRIX_BYTES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The most similar training vector of each validation vector, when >= ``threshold``.
 
-    ``units`` is the output of ``normalize_vectors``.  Train rows are hashed into
-    ``B_tr`` blocks and test rows into ``B_te`` blocks of about ``block_rows``
-    rows; each (train block, test block) cell is multiplied with NumPy in one
-    grouped task, so no task ever holds more than two blocks.  Each cell keeps
-    its best train row per test row; the cells are then reduced per test row,
-    preferring the higher cosine rounded to ``tie_decimals`` decimals and then the
-    smaller train path.  The reported similarity is the winning pair's
-    unrounded product, so no vector is joined back after the reduce.
-
-    When the validation matrix is at most ``broadcast_bytes`` (measured from
-    its row count and width), it is broadcast instead and every task
-    multiplies its training rows against it, so no vector is shuffled.
+    ``vectors`` is the output of ``usable_vectors``.
     """
-    is_val = F.col("split") == VAL
-    # One small job sizes both sides; block counts are plain integers in the plan.
-    stats = units.groupBy(is_val.alias("v")).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("unit")).alias("w")).collect()
-    sizes = {r.v: r.n for r in stats}
-    width = max((r.w or 0 for r in stats), default=0)
-    slack = 10.0 ** (-tie_decimals)
-    if sizes.get(True, 0) * width * 8 <= broadcast_bytes:
-        best = _broadcast_best(units, threshold - slack, tie_decimals)
-        return _scored(best, threshold, near, method)
-    b_tr = F.lit(max(1, math.ceil(sizes.get(False, 0) / block_rows)))
-    b_te = F.lit(max(1, math.ceil(sizes.get(True, 0) / block_rows)))
-    train = units.where(~is_val).select(
-        "image_path",
-        "unit",
-        F.lit(0).alias("_side"),
-        F.pmod(F.xxhash64("image_path"), b_tr).cast("int").alias("_tb"),
-        F.explode(F.sequence(F.lit(0), (b_te - 1).cast("int"))).alias("_vb"),
-    )
-    test = units.where(is_val).select(
-        "image_path",
-        "unit",
-        F.lit(1).alias("_side"),
-        F.explode(F.sequence(F.lit(0), (b_tr - 1).cast("int"))).alias("_tb"),
-        F.pmod(F.xxhash64("image_path"), b_te).cast("int").alias("_vb"),
-    )
-    cells = (
-        train.unionByName(test)
-        .groupBy("_tb", "_vb")
-        .applyInPandas(_best_in_block(threshold - slack, tie_decimals), _BEST_SCHEMA)
-    )
-    return _scored(_reduce_best(cells), threshold, near, method)
-
-
-def _reduce_best(cells: DataFrame) -> DataFrame:
-    """Per test file, the candidate with the highest score, then the smallest train path."""
-    best = cells.groupBy("test_image").agg(
-        F.min_by(F.struct("train_image", "similarity"), F.struct(-F.col("score"), F.col("train_image"))).alias("b")
-    )
-    return best.select("test_image", "b.train_image", "b.similarity")
-
-
-def _broadcast_best(units: DataFrame, min_score: float, decimals: int) -> DataFrame:
-    """Best candidates with the (size-checked) validation matrix broadcast to every task."""
-    import numpy as np
-
-    spark = units.sparkSession
-    # Arrow transfer keeps the (size-checked) matrix as flat doubles, not Python objects.
-    test = units.where(F.col("split") == VAL).select("image_path", "unit").orderBy("image_path").toArrow()
-    if test.num_rows == 0:
-        return spark.createDataFrame([], _BEST_SCHEMA).select("test_image", "train_image", "similarity")
-    vectors = test.column("unit").combine_chunks()
-    width = len(vectors[0])
-    flat = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    matrix = spark.sparkContext.broadcast(flat.reshape(test.num_rows, width))
-    paths = np.array(test.column("image_path").to_pylist(), dtype=object)
-    train = units.where(F.col("split") != VAL).select("image_path", "unit")
-    cells = train.mapInPandas(_best_against_broadcast(matrix, paths, min_score, decimals), _BEST_SCHEMA)
-    return _reduce_best(cells)
+    best = nearest_training_vectors(vectors, threshold, tie_decimals, block_bytes)
+    return _scored(best, threshold, near, method)
 
 
 def _scored(best: DataFrame, threshold: float, near: float, method: str) -> DataFrame:
@@ -643,7 +495,7 @@ def leak_summary(files: DataFrame, leaks: DataFrame, dataset: str) -> DataFrame:
 def leaking_test_files(
     digests: DataFrame,
     hashes: DataFrame,
-    units: DataFrame,
+    vectors: DataFrame,
     phash_threshold: int = 5,
     semantic_threshold: float = 0.95,
     bits: int = 64,
@@ -663,16 +515,12 @@ def leaking_test_files(
     exact = digests.where(F.col("split") == VAL).join(train_d, "digest", "left_semi").select(
         F.col("image_path").alias("test_image")
     )
-    files = (
-        hashes.where(F.col("phash").isNotNull())
-        .select("image_path", resolve_split(F.col("split"), F.col("image_path")).alias("split"), F.col("phash").alias("h"))
-        .dropDuplicates(["image_path"])
-    )
+    files = hashed_files(hashes)
     train_h = files.where(F.col("split") != VAL).select("h").distinct()
     test_files = files.where(F.col("split") == VAL)
     near = hash_pairs(train_h, test_files.select("h").distinct(), phash_threshold, bits).select(
         F.col("h_right").alias("h")
     ).distinct()
     by_hash = join_to_unique(test_files, near, ["h"]).select(F.col("image_path").alias("test_image"))
-    by_features = cosine_leaks(units, semantic_threshold).select("test_image")
+    by_features = cosine_leaks(vectors, semantic_threshold).select("test_image")
     return exact.unionByName(by_hash).unionByName(by_features).distinct()

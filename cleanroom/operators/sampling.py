@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cleanroom.operators.ranking import rank_by
-from cleanroom.operators.skew import bounded_broadcast
 
 _H, _B = "_sample_h", "_sample_b"
 
@@ -104,14 +103,13 @@ def inject_label_noise(
     idx, num_classes = indexed_classes(classes)
     if num_classes < 2:
         raise ValueError("label noise needs at least two classes")
-    small = bounded_broadcast(idx)
-    with_idx = picked.join(small.withColumnRenamed("class_idx", "_orig_idx"), "label", "left")
+    with_idx = picked.join(idx.withColumnRenamed("class_idx", "_orig_idx"), "label", "left")
     draw = seeded_hash(seed, "noise_class", F.col(key))
     known = F.col("_orig_idx").isNotNull()
     j = F.pmod(draw, F.when(known, F.lit(num_classes - 1)).otherwise(F.lit(num_classes)))
     target = F.when(known & (j >= F.col("_orig_idx")), j + 1).otherwise(j)
     with_target = with_idx.withColumn("_target_idx", F.when(F.col("noisy"), target).cast("long"))
-    names = small.select(F.col("class_idx").alias("_target_idx"), F.col("label").alias("_target_label"))
+    names = idx.select(F.col("class_idx").alias("_target_idx"), F.col("label").alias("_target_label"))
     out = with_target.join(names, "_target_idx", "left")
     cols = [c for c in samples.columns if c != "label"]
     return out.select(
@@ -147,15 +145,14 @@ def inject_neighbor_noise(
     Eligible samples have a label whose neighbour list (``label, neighbours``)
     holds some class other than the label itself; the new class is drawn from
     those neighbours.  Returns eligible rows only, with ``original_label``,
-    ``label`` and ``noisy``.  The neighbour table is broadcast only when its
-    row count is within the broadcast bound; a label held by a large share of
-    the samples then never concentrates in one task.
+    ``label`` and ``noisy``.  The neighbour table has one row per class, so
+    adaptive execution broadcasts it when its measured size allows.
     """
     cand = neighbours.select(
         "label",
         F.array_distinct(F.filter("neighbours", lambda x: x.isNotNull() & (x != F.col("label")))).alias("_cands"),
     ).where(F.size("_cands") > 0)
-    eligible = samples.join(bounded_broadcast(cand), "label", "inner")
+    eligible = samples.join(cand, "label", "inner")
     n = eligible.count()
     picked = exact_sample(eligible, key, exact_count(n, rate), seed, "neighbour", "noisy")
     draw = seeded_hash(seed, "neighbour_class", F.col(key))

@@ -1,92 +1,42 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A shuffle join sends every row of a key to one task.  When a key is hot (the
-blank image's digest, the hash 0, the one huge duplicate cluster) that task
-gets a third of the data.  ``spread_join`` first counts rows per key on both
-sides (partial aggregation, so the counting itself is skew-free), marks keys
-with more than ``cell_rows`` rows on either side as hot, and lays each hot key
-out as an ``a x b`` grid: a left row goes to one row of the grid and is copied
-to its ``b`` cells, a right row goes to one column and is copied to its ``a``
-cells.  Every cell then holds at most about ``cell_rows`` rows of each side, so
-the work of a hot key is spread over ``a * b`` shuffle keys, and the copies made
-are proportional to the output that the key produces anyway.
-
-The table of hot keys has at most ``(rows_left + rows_right) / cell_rows``
-entries.  It is computed first (one aggregation over the join keys only) and
-persisted; when it is empty the join is a plain equi-join, whose plan is much
-smaller, and adaptive execution still splits any skewed partition.  Otherwise
-the hot-key table is joined without a hint: adaptive execution broadcasts it
-after measuring its real size, and falls back to a shuffle join when it is
-larger than the broadcast limit.
+A shuffle join sends every row of a key to one task.  When a key is hot on both
+sides (the blank image's digest, the one huge duplicate cluster) that task would
+make all its pairs.  ``spread_join`` packs the rows of a key into blocks, joins
+the blocks, and spreads the block pairs over all tasks before it unpacks them.
+A key with few rows has blocks of one row, so it costs what a plain join costs;
+no key has to be counted or known in advance.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_A, _B, _I, _J = "_spread_a", "_spread_b", "_spread_i", "_spread_j"
+# Blocks that the rows of one key are packed into, at most.
+KEY_BLOCKS = 1024
 
 
-def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    cell_rows: int = 4096,
-) -> DataFrame:
-    """Join ``left`` and ``right`` on ``on`` with hot keys spread over a grid.
+def packed(df: DataFrame, on: list[str], name: str, blocks: int = KEY_BLOCKS) -> DataFrame:
+    """``on``, the block's number ``{name}_block`` and its rows as the array ``name``.
 
-    ``how`` is ``inner`` or ``left``.  For ``left`` the right side is never
-    split (``b = 1``), so each left row meets all right rows of its key once.
+    The block follows from the row's values, so a repeated task packs the same rows.
     """
-    if how not in ("inner", "left"):
-        raise ValueError("spread_join supports inner and left joins")
-    # Each side is read twice (counted, then joined); keep one computed copy.
-    left = left.persist(StorageLevel.MEMORY_AND_DISK)
-    right = right.persist(StorageLevel.MEMORY_AND_DISK)
-    lc = left.groupBy(*on).agg(F.count(F.lit(1)).alias("_ln"))
-    rc = right.groupBy(*on).agg(F.count(F.lit(1)).alias("_rn"))
-    b_expr = "1" if how == "left" else f"CAST(ceil(_rn / {cell_rows}) AS INT)"
-    hot = (
-        lc.join(rc, on, "inner")
-        .where(f"_ln > {cell_rows} OR _rn > {cell_rows}")
-        .selectExpr(*[f"`{c}`" for c in on], f"CAST(ceil(_ln / {cell_rows}) AS INT) AS {_A}", f"{b_expr} AS {_B}")
-        .where(f"{_A} * {_B} > 1")
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    if hot.isEmpty():
-        return left.join(right, on, how)
-    lcols = ", ".join(f"`{c}`" for c in left.columns)
-    rcols = ", ".join(f"`{c}`" for c in right.columns)
-    l2 = left.join(hot, on, "left").selectExpr(
-        *[f"`{c}`" for c in left.columns],
-        f"CAST(pmod(xxhash64('l', {lcols}), coalesce({_A}, 1)) AS INT) AS {_I}",
-        f"explode(sequence(0, coalesce({_B}, 1) - 1)) AS {_J}",
-    )
-    r2 = right.join(hot, on, "left").selectExpr(
-        *[f"`{c}`" for c in right.columns],
-        f"CAST(pmod(xxhash64('r', {rcols}), coalesce({_B}, 1)) AS INT) AS {_J}",
-        f"explode(sequence(0, coalesce({_A}, 1) - 1)) AS {_I}",
-    )
-    return l2.join(r2, [*on, _I, _J], how).drop(_I, _J)
-
+    rest = [c for c in df.columns if c not in on]
+    number = F.pmod(F.xxhash64(*rest), F.lit(blocks)).alias(f"{name}_block")
+    return df.groupBy(*on, number).agg(F.collect_list(F.struct(*rest)).alias(name))
 
-# Largest row count of a dimension table that may be shipped to every task.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def unpacked(cells: DataFrame, left: str, right: str, keep: list[str]) -> DataFrame:
+    """``keep`` and every pair of a row in ``left`` with one in ``right``, spread over all tasks."""
+    spread = cells.repartition(*keep, f"{left}_block", f"{right}_block")
+    return spread.select(*keep, F.inline(left), right).select("*", F.inline(right)).drop(right)
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``small`` with a broadcast hint when it has at most ``max_rows`` rows.
 
-    The row count is measured, not assumed, so a dimension that grows past the
-    bound is joined by a shuffle instead (where adaptive execution still splits
-    skewed partitions).  The counted table is persisted so it is computed once.
-    """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.count() <= max_rows:
-        return F.broadcast(small)
-    return small
+def spread_join(left: DataFrame, right: DataFrame, on: list[str], blocks: int = KEY_BLOCKS) -> DataFrame:
+    """Inner join on ``on``; each side needs a column besides those."""
+    cells = packed(left, on, "_left", blocks).join(packed(right, on, "_right", blocks), on)
+    return unpacked(cells, "_left", "_right", on)
 
 
 def join_to_unique(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

@@ -35,6 +35,10 @@ def units(spark: SparkSession, root: str) -> DataFrame:
     return layer(spark, root, "units", lambda: fp.normalize_vectors(read_table(spark, root, "image_vectors")))
 
 
+def vectors(spark: SparkSession, root: str) -> DataFrame:
+    return fp.usable_vectors(read_table(spark, root, "image_vectors"))
+
+
 def content_digests(spark: SparkSession, root: str) -> DataFrame:
     """MD5 digest and size of every readable file."""
     return fp.content_digests(read_table(spark, root, "image_files"))
@@ -140,7 +144,7 @@ FROM b WHERE rn = 1 AND cos >= {threshold}
 
 def cosine_leaks(spark: SparkSession, root: str, threshold: float = 0.95) -> DataFrame:
     """Best training vector of each validation vector, when cosine >= threshold."""
-    return ops.cosine_leaks(units(spark, root), threshold)
+    return ops.cosine_leaks(vectors(spark, root), threshold)
 
 
 COSINE_LEAKS_SQL = _cosine_sql(0.95)
@@ -158,7 +162,7 @@ def _detectors(spark: SparkSession, root: str, methods=("md5", "phash", "feature
     if "phash" in methods:
         out.append(ops.hamming_leaks(read_table(spark, root, "phashes"), phash_threshold))
     if "features" in methods:
-        out.append(ops.cosine_leaks(units(spark, root), semantic_threshold))
+        out.append(ops.cosine_leaks(vectors(spark, root), semantic_threshold))
     if not out:
         return [ops.empty_leaks(spark)]
     return out
@@ -205,7 +209,7 @@ def leaking_tests(spark: SparkSession, root: str) -> DataFrame:
         spark,
         root,
         "leaking_tests",
-        lambda: ops.leaking_test_files(digests(spark, root), read_table(spark, root, "phashes"), units(spark, root)),
+        lambda: ops.leaking_test_files(digests(spark, root), read_table(spark, root, "phashes"), vectors(spark, root)),
     )
 
 

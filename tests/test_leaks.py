@@ -41,7 +41,7 @@ def test_exact_leaks_hot_digest_spreads_without_losing_pairs(spark):
     d = fp.content_digests(df)
     train = d.where("split = 'train'").select("digest", F.col("image_path").alias("t"))
     test = d.where("split = 'val'").select("digest", F.col("image_path").alias("v"))
-    assert spread_join(test, train, ["digest"], cell_rows=64).count() == 50 * 5000
+    assert spread_join(test, train, ["digest"], blocks=64).count() == 50 * 5000
     got = ops.exact_leaks(d).collect()
     assert len(got) == 5000 and {r.train_image for r in got} == {"train/x/9.png"}
 
@@ -80,6 +80,18 @@ def test_hamming_leaks_equal_brute_force(spark, threshold):
     assert got == _brute_hamming(train, test, threshold)
 
 
+def test_near_blank_hashes_share_blocks_without_losing_pairs(spark):
+    """Thousands of different hashes with few set bits meet under the all-zero blocks."""
+    values = [0] + [1 << i for i in range(64)] + [1 << i | 1 << j for i in range(64) for j in range(i)]
+    rows = [(f"{'val' if i % 8 == 0 else 'train'}/{i}.png", None, _signed(h)) for i, h in enumerate(values)]
+    df = spark.createDataFrame(rows, "image_path string, split string, phash long")
+    h = np.array(values, dtype=np.uint64)
+    val = np.arange(len(h)) % 8 == 0
+    want = np.bincount(np.bitwise_count(h[val][:, None] ^ h[~val][None, :]).ravel(), minlength=4)[:4]
+    got = {r.hamming_distance: r["count"] for r in ops.hamming_leaks(df, 3).groupBy("hamming_distance").count().collect()}
+    assert got == {d: n for d, n in enumerate(want) if n}
+
+
 def test_block_layout_covers_threshold():
     for t in range(0, 12):
         blocks, combos = ops.block_layout(t)
@@ -88,8 +100,8 @@ def test_block_layout_covers_threshold():
         assert m - r == t
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 26], ids=["blocks", "broadcast"])
-def test_cosine_leaks_equal_numpy_top1(spark, broadcast_bytes):
+@pytest.mark.parametrize("block_bytes", [2048, 1 << 26], ids=["several_blocks", "one_block"])
+def test_cosine_leaks_equal_numpy_top1(spark, block_bytes):
     rng = np.random.default_rng(3)
     train = rng.normal(size=(300, 16))
     test = rng.normal(size=(80, 16))
@@ -99,8 +111,8 @@ def test_cosine_leaks_equal_numpy_top1(spark, broadcast_bytes):
     rows += [(f"val/{i:04d}.png", "val", [float(x) for x in v]) for i, v in enumerate(test)]
     rows += [("val/zero.png", "val", [0.0] * 16), ("val/nan.png", "val", [float("nan")] * 16), ("val/null.png", "val", None)]
     df = spark.createDataFrame(rows, "image_path string, split string, embedding array<float>")
-    units = fp.normalize_vectors(df)
-    got = {r.test_image: (r.train_image, r.similarity, r.leak_type) for r in ops.cosine_leaks(units, 0.95, block_rows=64, broadcast_bytes=broadcast_bytes).collect()}
+    vectors = fp.usable_vectors(df)
+    got = {r.test_image: (r.train_image, r.similarity, r.leak_type) for r in ops.cosine_leaks(vectors, 0.95, block_bytes=block_bytes).collect()}
     a = np.array([np.array(r[2], dtype=np.float32) for r in rows[:300]], dtype=np.float64)
     b = np.array([np.array(r[2], dtype=np.float32) for r in rows[300:380]], dtype=np.float64)
     a /= np.linalg.norm(a, axis=1, keepdims=True)
@@ -172,8 +184,9 @@ def test_approximate_cosine_reports_only_exact_pairs_with_high_recall(spark):
     test[:60] = train[:60] + rng.normal(scale=0.05, size=(60, 32))
     rows = [(f"train/c/{i:04d}.png", "train", [float(x) for x in v]) for i, v in enumerate(train)]
     rows += [(f"val/{i:04d}.png", "val", [float(x) for x in v]) for i, v in enumerate(test)]
-    units = fp.normalize_vectors(spark.createDataFrame(rows, "image_path string, split string, embedding array<float>"))
-    exact = {(r.train_image, r.test_image): r.similarity for r in ops.cosine_leaks(units, 0.95).collect()}
+    table = spark.createDataFrame(rows, "image_path string, split string, embedding array<float>")
+    units = fp.normalize_vectors(table)
+    exact = {(r.train_image, r.test_image): r.similarity for r in ops.cosine_leaks(fp.usable_vectors(table), 0.95).collect()}
     approx = {(r.train_image, r.test_image): r.similarity for r in ops.cosine_leaks_approx(units, 0.95).collect()}
     assert len(exact) >= 55
     assert all(k in exact and abs(approx[k] - exact[k]) < 1e-9 for k in approx)
