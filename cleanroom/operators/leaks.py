@@ -35,7 +35,7 @@ from cleanroom.functions.vocab import (
 )
 from cleanroom.operators.fingerprints import dot
 from cleanroom.operators.nearest import BLOCK_BYTES, nearest_training_vectors
-from cleanroom.operators.ranking import rank_by
+from cleanroom.operators.ranking import rank_by, running_total
 from cleanroom.operators.skew import join_to_unique, packed, spread_join, unpacked
 
 
@@ -347,10 +347,70 @@ def rank_leaks(leaks: DataFrame, top: int | None = None) -> DataFrame:
     return ranked.select("rank", *LEAK_COLUMNS)
 
 
+def partner_counts(
+    digests: DataFrame,
+    hashes: DataFrame,
+    vectors: DataFrame,
+    phash_threshold: int = 5,
+    semantic_threshold: float = 0.95,
+    bits: int = 64,
+) -> DataFrame:
+    """How many training partners each validation file has, by method and similarity.
+
+    ``test_image, method, leak_type, similarity, found, pairs``: ``found`` counts
+    the method's own rows, ``pairs`` those that no earlier method finds too.
+    Equal to counting the detectors' rows, but pairs are never listed: partners
+    by hash are counted per hash value, and the other two methods give at most
+    one partner per file, which is looked up among the hashes.
+    """
+    files = hashed_files(hashes)
+    train = files.where(F.col("split") != VAL)
+    test = files.where(F.col("split") == VAL)
+    sizes = train.groupBy(F.col("h").alias("h_left")).agg(F.count(F.lit(1)).alias("n"))
+    near = hash_pairs(sizes.select(F.col("h_left").alias("h")), test.select("h").distinct(), phash_threshold, bits)
+    per_hash = near.join(sizes, "h_left").groupBy(F.col("h_right").alias("h"), "distance").agg(F.sum("n").alias("found"))
+
+    def by_hash(rows: DataFrame, found: Column, pairs: Column) -> DataFrame:
+        d = F.col("distance")
+        similarity = (F.lit(1.0) - d / F.lit(float(bits))).alias("similarity")
+        return rows.select(
+            "test_image", F.lit(METHOD_PHASH).alias("method"), hamming_type(d).alias("leak_type"), similarity,
+            found.cast("long").alias("found"), pairs.cast("long").alias("pairs"),
+        )
+
+    hashed = by_hash(test.withColumnRenamed("image_path", "test_image").join(per_hash, "h"), F.col("found"), F.col("found"))
+    exact = exact_leaks(digests)
+    same = exact.select("train_image", "test_image", F.lit(True).alias("_same"))
+    single = (
+        exact.withColumn("_same", F.lit(False))
+        .unionByName(cosine_leaks(vectors, semantic_threshold).join(same, ["train_image", "test_image"], "left").withColumn("_same", F.coalesce("_same", F.lit(False))))
+        .join(train.select(F.col("image_path").alias("train_image"), F.col("h").alias("_train_h")), "train_image", "left")
+        .join(test.select(F.col("image_path").alias("test_image"), F.col("h").alias("_test_h")), "test_image", "left")
+        .withColumn("distance", F.bit_count(F.col("_train_h").bitwiseXOR(F.col("_test_h"))))
+    )
+    close = F.coalesce(F.col("distance") <= phash_threshold, F.lit(False))
+    is_exact = F.col("method") == METHOD_EXACT
+    own = single.select(
+        "test_image", "method", "leak_type", "similarity", F.lit(1).cast("long").alias("found"),
+        F.when(is_exact | ~(close | F.col("_same")), 1).otherwise(0).cast("long").alias("pairs"),
+    )
+    counted_before = by_hash(single.where(is_exact & close), F.lit(0), F.lit(-1))
+    return (
+        hashed.unionByName(own).unionByName(counted_before)
+        .groupBy("test_image", "method", "leak_type", "similarity")
+        .agg(F.sum("found").alias("found"), F.sum("pairs").alias("pairs"))
+    )
+
+
+def _counted(leaks: DataFrame) -> DataFrame:
+    """Leak rows as counts of one; the output of ``partner_counts`` as it is."""
+    return leaks if "pairs" in leaks.columns else leaks.withColumns({"found": F.lit(1), "pairs": F.lit(1)})
+
+
 def leaked_val_samples(leaks: DataFrame) -> DataFrame:
-    """Distinct leaking test files with partner count, best method and top similarity."""
+    """Distinct leaking test files with partner count, best method and top similarity, from ``partner_counts``."""
     return leaks.groupBy("test_image").agg(
-        F.count_distinct("train_image").alias("partners"),
+        F.sum("pairs").alias("partners"),
         F.min_by(F.col("method"), method_rank(F.col("method"))).alias("best_method"),
         F.max("similarity").alias("max_similarity"),
     )
@@ -359,68 +419,62 @@ def leaked_val_samples(leaks: DataFrame) -> DataFrame:
 def leak_breakdown(leaks: DataFrame) -> DataFrame:
     """Pair counts by leak type and by method, as (dimension, value, pairs)."""
     return (
-        leaks.select(F.expr("stack(2, 'leak_type', leak_type, 'method', method) as (dimension, value)"))
+        _counted(leaks).where("pairs > 0")
+        .selectExpr("stack(2, 'leak_type', leak_type, 'method', method) as (dimension, value)", "pairs")
         .groupBy("dimension", "value")
-        .agg(F.count(F.lit(1)).alias("pairs"))
+        .agg(F.sum("pairs").cast("long").alias("pairs"))
     )
 
 
 def approx_leaked_val_count(leaks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per method: exact pair count and a HyperLogLog estimate of distinct test files."""
-    return leaks.groupBy("method").agg(
-        F.count(F.lit(1)).alias("pairs"),
+    return _counted(leaks).groupBy("method").agg(
+        F.sum("found").cast("long").alias("pairs"),
         F.approx_count_distinct("test_image", rsd).cast("long").alias("estimate"),
     )
 
 
-def similarity_quantiles_approx(leaks: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per method: row count and approximate similarity quartiles (values that occur)."""
-    q = F.percentile_approx("similarity", [0.25, 0.5, 0.75], accuracy)
-    return leaks.groupBy("method").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
-        "method",
-        "n",
-        F.col("_q")[0].alias("p25"),
-        F.col("_q")[1].alias("p50"),
-        F.col("_q")[2].alias("p75"),
-    )
+def similarity_quantiles_approx(leaks: DataFrame) -> DataFrame:
+    """Per method: row count and the similarity at each quartile, always a value that occurs."""
+    values = _counted(leaks).groupBy("method", "similarity").agg(F.sum("found").alias("_n"))
+    running = running_total(values, [F.col("method").asc(), F.col("similarity").asc()], "_n", "_upto")
+    methods = running.groupBy("method").agg(F.sum("_n").alias("n"), F.min(F.col("_upto") - F.col("_n")).alias("_before"))
+    place = F.col("_upto") - F.col("_before")
+    quartiles = [
+        F.min(F.when(place >= F.col("n") * p, F.col("similarity"))).alias(name) for name, p in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75))
+    ]
+    return running.join(methods, "method").groupBy("method", F.col("n").cast("long").alias("n")).agg(*quartiles)
 
 
 def similarity_stats(leaks: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max of similarity.
 
-    Quartiles use linear interpolation at position ``p * (n - 1)``.  The needed
-    order statistics are found with a distributed rank, not by gathering the
-    column into one task.
+    Quartiles use linear interpolation at position ``p * (n - 1)``.  Equal values
+    are counted first; the needed order statistics come from a distributed
+    running total, not from gathering the column into one task.
     """
-    values = leaks.select(F.col("similarity").cast("double").alias("s")).where(F.col("s").isNotNull())
-    ranked, n = rank_by(values, [F.col("s").asc()], "_r")
-    aggs = [
-        F.count(F.lit(1)).alias("n"),
-        F.avg("s").alias("mean"),
-        F.stddev_samp("s").alias("std"),
+    rows = _counted(leaks).select(F.col("similarity").cast("double").alias("s"), "pairs")
+    values = rows.where("s IS NOT NULL AND pairs > 0").groupBy("s").agg(F.sum("pairs").alias("_n"))
+    running = running_total(values, [F.col("s").asc()], "_n", "_upto")
+    total = running.agg(F.sum("_n").alias("n"), F.sum(F.col("s") * F.col("_n")).alias("sum")).first()
+    n = total.n or 0
+    mean = total["sum"] / n if n else None
+    squares = F.sum(F.col("_n") * F.pow(F.col("s") - F.lit(mean), 2))
+
+    def quantile(p: float) -> Column:
+        low = math.floor(p * (n - 1))
+        at = [F.min(F.when(F.col("_upto") > place, F.col("s"))) for place in (low, math.ceil(p * (n - 1)))]
+        return at[0] + (at[1] - at[0]) * F.lit(p * (n - 1) - low)
+
+    return running.agg(
+        F.lit(n).cast("long").alias("n"),
+        F.lit(mean).cast("double").alias("mean"),
+        (F.sqrt(squares / F.lit(n - 1)) if n >= 2 else F.lit(None).cast("double")).alias("std"),
         F.min("s").alias("min"),
-    ]
-    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
-        if n == 0:
-            aggs.append(F.lit(None).cast("double").alias(name))
-            continue
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        frac = pos - lo
-        v_lo = F.max(F.when(F.col("_r") == lo + 1, F.col("s")))
-        v_hi = F.max(F.when(F.col("_r") == hi + 1, F.col("s")))
-        aggs.append((v_lo + (v_hi - v_lo) * F.lit(frac)).alias(name))
-    aggs.append(F.max("s").alias("max"))
-    out = ranked.agg(*aggs)
-    return out.select(
-        F.col("n").cast("long"),
-        "mean",
-        F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-        "min",
-        "q1",
-        "median",
-        "q3",
-        "max",
+        quantile(0.25).alias("q1"),
+        quantile(0.5).alias("median"),
+        quantile(0.75).alias("q3"),
+        F.max("s").alias("max"),
     )
 
 
@@ -436,21 +490,26 @@ def _leak_totals(files: DataFrame, leaks: DataFrame) -> DataFrame:
         F.col("image_path").alias("_key"), resolve_split(F.col("split"), F.col("image_path")).alias("_split")
     ).dropDuplicates(["_key"])
     parts = (
-        paths.select(F.lit("file").alias("_part"), "_split", null_s.alias("_type"))
-        .unionByName(leaks.select(F.lit("pair").alias("_part"), null_s.alias("_split"), F.col("leak_type").alias("_type")))
+        paths.select(F.lit("file").alias("_part"), "_split", null_s.alias("_type"), F.lit(0).alias("pairs"))
+        .unionByName(_counted(leaks).select(F.lit("pair").alias("_part"), null_s.alias("_split"), F.col("leak_type").alias("_type"), "pairs"))
         .unionByName(
-            leaks.select("test_image").distinct().select(F.lit("test").alias("_part"), null_s.alias("_split"), null_s.alias("_type"))
+            leaks.select("test_image").distinct()
+            .select(F.lit("test").alias("_part"), null_s.alias("_split"), null_s.alias("_type"), F.lit(0).alias("pairs"))
         )
     )
-    part, is_pair = F.col("_part"), F.col("_part") == "pair"
+    part = F.col("_part")
+
+    def pairs_of(leak_type: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("_type") == leak_type, F.col("pairs"))), F.lit(0)).cast("long")
+
     return parts.agg(
         F.count_if((part == "file") & (F.col("_split") != VAL)).cast("long").alias("train_size"),
         F.count_if((part == "file") & (F.col("_split") == VAL)).cast("long").alias("test_size"),
-        F.count_if(is_pair).cast("long").alias("num_pairs"),
+        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("num_pairs"),
         F.count_if(part == "test").cast("long").alias("leaked_test"),
-        F.count_if(is_pair & (F.col("_type") == EXACT_DUPLICATE)).cast("long").alias("exact"),
-        F.count_if(is_pair & (F.col("_type") == NEAR_DUPLICATE)).cast("long").alias("near"),
-        F.count_if(is_pair & (F.col("_type") == SEMANTIC_DUPLICATE)).cast("long").alias("semantic"),
+        pairs_of(EXACT_DUPLICATE).alias("exact"),
+        pairs_of(NEAR_DUPLICATE).alias("near"),
+        pairs_of(SEMANTIC_DUPLICATE).alias("semantic"),
     )
 
 

@@ -49,6 +49,18 @@ def rank_by(df: DataFrame, order: list[Column], rank_col: str = "rank") -> tuple
     return out.withColumn(rank_col, F.col("_pos0") + 1).drop("_pos0"), n
 
 
+def running_total(df: DataFrame, order: list[Column], amount: str, total_col: str) -> DataFrame:
+    """Add the sum of ``amount`` over each row and all rows before it under ``order``."""
+    ensure_checkpoint_dir(df.sparkSession)
+    stable = df.orderBy(*order).checkpoint(eager=True)
+    tagged = stable.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
+    sums = tagged.groupBy(_PID).agg(F.sum(amount).alias("_n"))
+    earlier = F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    inside = F.sum(amount).over(Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0))
+    out = tagged.withColumn(total_col, inside).join(sums.select(_PID, earlier.alias(_OFF)), _PID)
+    return out.withColumn(total_col, F.col(total_col) + F.col(_OFF)).drop(_PID, _MID, _OFF)
+
+
 def number_in_file_order(scan: DataFrame, id_col: str = "row_id") -> DataFrame:
     """0-based row numbers of a file scan in stored order: files by path, rows by place in file.
 

@@ -202,7 +202,7 @@ WHERE v.num_labels > 1 AND m.image_id IS NOT NULL
 def audit_clusters(spark: SparkSession, root: str, out_dir: str | None = None, prefix: str = "clusters") -> DataFrame:
     """Whole cluster audit of the table's export; returns the verdicts.
 
-    Writes into ``out_dir``: ``{prefix}_leak_pairs.csv`` (CSV with header),
+    Writes into ``out_dir``: ``{prefix}_leak_pairs.csv`` (a folder of sorted CSV parts),
     ``{prefix}_val_removal.txt`` (sorted ids, one per line),
     ``{prefix}_label_conflicts.csv``, ``{prefix}_members_without_id.csv`` (val
     members of leaking clusters that cannot be listed for lack of an id) and
@@ -219,7 +219,6 @@ def audit_cluster_table(clusters: DataFrame, out_dir: str | None = None, prefix:
     sinks.write_csv(
         ops.cluster_leak_pairs(m, verdicts).orderBy("cluster_key", "val_member", "train_member"),
         f"{out_dir}/{prefix}_leak_pairs.csv",
-        single_file=True,
     )
     sinks.write_sorted_lines(ops.val_removal_list(m, verdicts).select("image_id"), f"{out_dir}/{prefix}_val_removal.txt")
     sinks.write_csv(

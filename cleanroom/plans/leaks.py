@@ -203,6 +203,16 @@ def leaks_report(spark: SparkSession, root: str) -> DataFrame:
     return layer(spark, root, "leaks_report", lambda: ops.dedup_leak_pairs(union_leaks(spark, root)))
 
 
+def partner_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Training partners of each leaking validation file, counted without listing pairs."""
+    return layer(
+        spark,
+        root,
+        "partner_counts",
+        lambda: ops.partner_counts(digests(spark, root), read_table(spark, root, "phashes"), vectors(spark, root)),
+    )
+
+
 def leaking_tests(spark: SparkSession, root: str) -> DataFrame:
     """Distinct leaking validation paths of the three detectors, found without pairs."""
     return layer(
@@ -224,8 +234,8 @@ def detect_leaks(
 ) -> DataFrame:
     """Whole leak job: run the detectors, deduplicate, write the ranked report and summary.
 
-    Writes ``{dataset}_leaks.csv`` (sorted by similarity, then test and train
-    path) and ``{dataset}_leaks_summary.txt`` into ``out_dir`` and returns the
+    Writes the folder ``{dataset}_leaks.csv`` (part files in order of similarity,
+    then test and train path) and ``{dataset}_leaks_summary.txt`` into ``out_dir`` and returns the
     deduplicated report.
     """
     out_dir = out_dir or scratch_dir(spark, "detect_leaks")
@@ -236,7 +246,7 @@ def detect_leaks(
             ops.dedup_leak_pairs(ops.union_leaks(*_detectors(spark, root, methods, phash_threshold, semantic_threshold)))
         )
     ordered = report.orderBy(F.col("similarity").desc(), F.col("test_image"), F.col("train_image"))
-    sinks.write_csv(ordered, f"{out_dir}/{dataset}_leaks.csv", single_file=True)
+    sinks.write_csv(ordered, f"{out_dir}/{dataset}_leaks.csv")
     files = read_table(spark, root, "image_files")
     write_leak_summary_text(ops.leak_summary(files, report, dataset), f"{out_dir}/{dataset}_leaks_summary.txt")
     return report
@@ -276,7 +286,7 @@ FROM ({DETECT_LEAKS_SQL})
 
 def leak_rate(spark: SparkSession, root: str) -> DataFrame:
     """Split sizes, pair count, leaked test files, pair-based and sample-based rates."""
-    return ops.leak_rate(read_table(spark, root, "image_files"), leaks_report(spark, root))
+    return ops.leak_rate(read_table(spark, root, "image_files"), partner_counts(spark, root))
 
 
 _SIZES_CTE = f"""
@@ -306,7 +316,7 @@ FROM s, l
 def write_leak_summary(spark: SparkSession, root: str, dataset: str = "audit", out_dir: str | None = None) -> DataFrame:
     """The one-row leak summary; also written as ``{dataset}_leaks_summary.txt``."""
     out_dir = out_dir or scratch_dir(spark, "leak_summary")
-    summary = ops.leak_summary(read_table(spark, root, "image_files"), leaks_report(spark, root), dataset)
+    summary = ops.leak_summary(read_table(spark, root, "image_files"), partner_counts(spark, root), dataset)
     write_leak_summary_text(summary, f"{out_dir}/{dataset}_leaks_summary.txt")
     return summary
 
@@ -323,7 +333,7 @@ FROM s, l
 
 def leak_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Deduplicated pair counts by leak type and by method."""
-    return ops.leak_breakdown(leaks_report(spark, root))
+    return ops.leak_breakdown(partner_counts(spark, root))
 
 
 LEAK_BREAKDOWN_SQL = f"""
@@ -336,7 +346,7 @@ SELECT 'method' AS dimension, method AS value, count(*)::BIGINT AS pairs FROM d
 
 def similarity_stats(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive statistics of the report's similarity column."""
-    return ops.similarity_stats(leaks_report(spark, root))
+    return ops.similarity_stats(partner_counts(spark, root))
 
 
 SIMILARITY_STATS_SQL = f"""
@@ -350,7 +360,7 @@ FROM ({DETECT_LEAKS_SQL})
 
 def leaked_val_samples(spark: SparkSession, root: str) -> DataFrame:
     """Distinct leaking validation files with partner count, best method and top similarity."""
-    return ops.leaked_val_samples(union_leaks(spark, root))
+    return ops.leaked_val_samples(partner_counts(spark, root))
 
 
 LEAKED_VAL_SAMPLES_SQL = f"""
@@ -364,9 +374,9 @@ GROUP BY test_image
 
 def approx_leaked_val_count(spark: SparkSession, root: str) -> DataFrame:
     """Per method: exact pair count and an estimate of distinct leaked validation files."""
-    return ops.approx_leaked_val_count(union_leaks(spark, root))
+    return ops.approx_leaked_val_count(partner_counts(spark, root))
 
 
 def similarity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per method: approximate similarity quartiles."""
-    return ops.similarity_quantiles_approx(union_leaks(spark, root))
+    return ops.similarity_quantiles_approx(partner_counts(spark, root))

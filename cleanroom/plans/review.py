@@ -399,16 +399,10 @@ FROM (SELECT unnest(['train', 'val', 'all']) AS split) s LEFT JOIN g USING (spli
 
 
 def leaks_by_class(spark: SparkSession, root: str) -> DataFrame:
-    """Leak pairs and distinct leaked validation files per class label of the validation file.
-
-    The file keys are unique per path, so the join keeps one row per leak
-    pair; the aggregation is partial per task, so a class holding a large
-    share of the files is combined before the shuffle.
-    """
+    """Leak pairs and distinct leaked validation files per class label of the validation file."""
     labels = keys(spark, root).select(F.col("image_path").alias("test_image"), "label")
-    pairs = leak_plans.leaks_report(spark, root).join(labels, "test_image")
-    per_file = pairs.groupBy("label", "test_image").agg(F.count(F.lit(1)).alias("_pairs"))
-    return per_file.groupBy("label").agg(
+    per_file = leak_plans.partner_counts(spark, root).groupBy("test_image").agg(F.sum("pairs").alias("_pairs"))
+    return per_file.join(labels, "test_image").groupBy("label").agg(
         F.count(F.lit(1)).alias("leaked_val_files"), F.sum("_pairs").cast("long").alias("pairs")
     )
 
