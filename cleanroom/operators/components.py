@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cleanroom.functions.splits import VAL
 from cleanroom.operators.leaks import hash_pairs
 from cleanroom.operators.skew import join_to_unique
 from cleanroom.session import ensure_checkpoint_dir
@@ -59,3 +60,21 @@ def duplicate_components(phashes: DataFrame, threshold: int = 2, bits: int = 64)
     stats = labelled.groupBy("comp").agg(F.min("image_path").alias("component"), F.count(F.lit(1)).alias("size"))
     out = join_to_unique(labelled, stats.where(F.col("size") >= 2), ["comp"])
     return out.select("image_path", "component", F.col("size").cast("long"))
+
+
+def keep_best_of_groups(grouped: DataFrame, labels: DataFrame) -> DataFrame:
+    """Choose the file that stays of each group: ``image_path, component, split, label, kept``.
+
+    ``grouped`` has ``image_path, component, split`` and ``labels`` one
+    ``image_path, label`` per path.  Training files come first, then files with
+    the group's commonest label (the smallest on a tie), then the smallest path.
+    """
+    files = join_to_unique(grouped, labels, ["image_path"], "left")
+    counts = files.where(F.col("label").isNotNull()).groupBy("component", "label").agg(F.count(F.lit(1)).alias("_n"))
+    common = counts.groupBy("component").agg(F.min_by("label", F.struct(-F.col("_n"), F.col("label"))).alias("_common"))
+    files = join_to_unique(files, common, ["component"], "left")
+    usual = F.coalesce(F.col("label") == F.col("_common"), F.lit(False))
+    order = F.struct((F.col("split") == VAL).alias("v"), (~usual).alias("u"), F.col("image_path"))
+    best = files.groupBy("component").agg(F.min(order).alias("_best"))
+    chosen = join_to_unique(files, best, ["component"])
+    return chosen.select("image_path", "component", "split", "label", (F.col("image_path") == F.col("_best.image_path")).alias("kept"))

@@ -305,3 +305,23 @@ def reviewer_pair_agreement(log: DataFrame, first: str, second: str) -> DataFram
     both = decided(first, "first").join(decided(second, "second"), ["split", "image_id"])
     agrees = (F.col("first_action") == F.col("second_action")) & F.col("first_label").eqNullSafe(F.col("second_label"))
     return both.select("split", "image_id", "first_action", "second_action", "first_label", "second_label", agrees.alias("agrees"))
+
+
+def flag_precision(flags: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How often reviewers confirm flags, per issue type and confidence band.
+
+    Equal flags count once.  A decision to remove or relabel confirms the flag,
+    one to keep the file rejects it; any other leaves it unreviewed.  Missing
+    confidences have a band of their own.
+    """
+    sure = F.col("confidence")
+    band = (
+        F.when(sure.isNull() | F.isnan(sure), "none").when(sure > 0.9, "high").when(sure > 0.7, "medium").otherwise("low")
+    )
+    judged = flags.distinct().join(decisions.select("split", "image_id", "action"), ["split", "image_id"], "left")
+    counts = judged.groupBy("issue_type", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("flags"),
+        F.count_if(F.col("action").isin("keep", "remove", "relabel")).alias("reviewed"),
+        F.count_if(F.col("action").isin("remove", "relabel")).alias("confirmed"),
+    )
+    return counts.withColumn("precision", F.when(F.col("reviewed") > 0, F.col("confirmed") / F.col("reviewed")))

@@ -7,6 +7,8 @@ from the written files, so that the round trip itself is what is checked.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +25,11 @@ from cleanroom.plans.review import BUILD_MANIFEST_SQL, CLEAN_DATASET_SQL, RELABE
 from cleanroom.session import scratch_dir
 from cleanroom.sources import artifacts as art
 from cleanroom.sources import sinks
-from cleanroom.sources.exports import quarantine_flags
+from cleanroom.sources.exports import quarantine_flags, read_flag_export
 from cleanroom.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 REPORT_COLUMNS = (
     "image_id", "image_path", "split", "original_label", "vl_flag_type", "vl_confidence", "vl_reason", "user_tags",
 )
@@ -153,6 +157,29 @@ def review_and_clean(spark: SparkSession, root: str, dataset: str = "audit", out
 REVIEW_AND_CLEAN_SQL = CLEAN_DATASET_SQL
 
 
+def review_exports(
+    spark: SparkSession, paths: list[str], review_log: DataFrame, dataset: str = "audit", out_dir: str | None = None
+) -> DataFrame:
+    """Whole review job from export files whose columns may differ: the manifest with decisions applied.
+
+    Writes unusable flags with their reason to ``quarantined_flags`` and the
+    manifest to ``{dataset}_manifest_reviewed.csv``, and logs how many rows are
+    reviewed and pending.
+    """
+    out_dir = out_dir or scratch_dir(spark, "review_exports")
+    flags = read_flag_export(spark, paths[0])
+    for path in paths[1:]:
+        flags = flags.unionByName(read_flag_export(spark, path))
+    good, bad = quarantine_flags(flags)
+    sinks.write_parquet(bad, f"{out_dir}/quarantined_flags")
+    tagged = mf.tag_batch(mf.build_manifest(good, dataset), mf.latest_decisions(review_log)).persist(StorageLevel.MEMORY_AND_DISK)
+    manifest = tagged.drop("_matched")
+    art.write_report_csv(manifest.select(*mf.MANIFEST_COLUMNS), f"{out_dir}/{dataset}_manifest_reviewed.csv")
+    rows = tagged.agg(F.count(F.lit(1)).alias("total"), F.count("user_action").alias("reviewed")).first()
+    log.info("%d manifest rows: %d reviewed, %d pending", rows.total, rows.reviewed, rows.total - rows.reviewed)
+    return manifest
+
+
 def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Number the flag export's rows in stored order, as for an export without ids."""
     flags = read_table(spark, root, "flag_export").select("image_path", "issue_type", "confidence")

@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 from cleanroom.functions.splits import split_by_substring, split_by_token
 from cleanroom.operators import clusters as ops
 from cleanroom.operators.components import duplicate_components as _components
+from cleanroom.operators.components import keep_best_of_groups
+from cleanroom.operators.leaks import hashed_files
+from cleanroom.operators.ranking import rank_by
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
 from cleanroom.sources.artifacts import write_removal_list
+from cleanroom.sources.exports import read_cluster_export
 from cleanroom.sources.tables import read_table
 
 
@@ -260,3 +264,48 @@ SELECT cluster_key, cluster_id, sum(n)::BIGINT AS members, count(*)::INTEGER AS
        arg_min(label, (-n, label)) AS majority_label, max(n)::BIGINT AS majority_count, max(n) / sum(n) AS purity
 FROM c GROUP BY cluster_key, cluster_id
 """
+
+
+def deduplicate_files(spark: SparkSession, root: str, out_dir: str | None = None, threshold: int = 2) -> DataFrame:
+    """Group near-identical files and keep the best one of each group.
+
+    The others are written to the CSV folder ``duplicates_to_remove.csv`` in
+    ``out_dir`` with their split.
+    """
+    out_dir = out_dir or scratch_dir(spark, "deduplicate_files")
+    hashes = read_table(spark, root, "phashes")
+    splits = hashed_files(hashes).select("image_path", "split")
+    grouped = _components(hashes, threshold).select("image_path", "component").join(splits, "image_path")
+    labels = read_table(spark, root, "image_files").groupBy("image_path").agg(F.min("label").alias("label"))
+    chosen = keep_best_of_groups(grouped, labels).persist(StorageLevel.MEMORY_AND_DISK)
+    sinks.write_csv(chosen.where(~F.col("kept")).select("split", "image_path"), f"{out_dir}/duplicates_to_remove.csv")
+    return chosen
+
+
+DEDUPLICATE_FILES_SQL = f"""
+WITH g AS ({DUPLICATE_COMPONENTS_SQL}),
+s AS (SELECT DISTINCT image_path, coalesce(split, CASE WHEN contains(lower(image_path), 'val') THEN 'val' ELSE 'train' END) AS split
+      FROM phashes WHERE phash IS NOT NULL),
+f AS (SELECT g.image_path, g.component, s.split, l.label FROM g JOIN s USING (image_path)
+      LEFT JOIN (SELECT image_path, min(label) AS label FROM image_files GROUP BY image_path) l USING (image_path)),
+n AS (SELECT component, label, count(*) AS n FROM f WHERE label IS NOT NULL GROUP BY component, label),
+c AS (SELECT component, arg_min(label, (-n, label)) AS common FROM n GROUP BY component)
+SELECT image_path, component, split, label,
+       row_number() OVER (PARTITION BY component ORDER BY split = 'val', coalesce(label = common, false) DESC, image_path) = 1 AS kept
+FROM f LEFT JOIN c USING (component)
+"""
+
+
+def audit_cluster_files(spark: SparkSession, path: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Whole cluster audit of one or more export files: verdicts by ``file`` and ``index``.
+
+    Clusters are numbered over all files, so equal places or display ids in
+    different files never merge.  Writes the reports of ``audit_clusters``.
+    """
+    numbered, _ = rank_by(read_cluster_export(spark, path), [F.col("file").asc(), F.col("index").asc()], "position")
+    numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+    verdicts = audit_cluster_table(numbered.select("position", "cluster_id", "images"), out_dir)
+    name = F.element_at(F.split("file", "/"), -1)
+    places = numbered.select(F.col("position").cast("long").alias("cluster_key"), name.alias("file"), "index")
+    found = places.join(verdicts, "cluster_key")
+    return found.select("file", "index", *[c for c in verdicts.columns if c != "cluster_key"])

@@ -11,11 +11,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cleanroom.functions.splits import VAL
+from cleanroom.functions.vocab import METHOD_EXACT
 from cleanroom.operators import fingerprints as fp
 from cleanroom.operators import leaks as ops
+from cleanroom.operators.images import default_model, fingerprint_images, image_embeddings, perceptual_hashes, quarantined
 from cleanroom.plans.shared import layer
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
+from cleanroom.sources.images import scan_image_files
 from cleanroom.sources.tables import read_table
 
 # Split of a path in the oracle queries: recorded split, else 'val' when the
@@ -245,11 +249,15 @@ def detect_leaks(
         report = _persist(
             ops.dedup_leak_pairs(ops.union_leaks(*_detectors(spark, root, methods, phash_threshold, semantic_threshold)))
         )
+    write_leak_report(report, read_table(spark, root, "image_files"), dataset, out_dir)
+    return report
+
+
+def write_leak_report(report: DataFrame, files: DataFrame, dataset: str, out_dir: str) -> None:
+    """The ranked pairs as a folder of sorted CSV parts, and the summary text beside it."""
     ordered = report.orderBy(F.col("similarity").desc(), F.col("test_image"), F.col("train_image"))
     sinks.write_csv(ordered, f"{out_dir}/{dataset}_leaks.csv")
-    files = read_table(spark, root, "image_files")
     write_leak_summary_text(ops.leak_summary(files, report, dataset), f"{out_dir}/{dataset}_leaks_summary.txt")
-    return report
 
 
 def write_leak_summary_text(summary: DataFrame, path: str) -> str:
@@ -380,3 +388,41 @@ def approx_leaked_val_count(spark: SparkSession, root: str) -> DataFrame:
 def similarity_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Per method: approximate similarity quartiles."""
     return ops.similarity_quantiles_approx(partner_counts(spark, root))
+
+
+def detect_leaks_in_folders(
+    spark: SparkSession,
+    base: str,
+    train_root: str,
+    test_roots: list[str],
+    out_dir: str | None = None,
+    dataset: str = "audit",
+    methods=("md5", "phash", "features"),
+    model_factory=default_model,
+) -> DataFrame:
+    """Whole leak job from image folders: ``test_image, exact_train_image, best_method`` per test file.
+
+    Paths are relative to ``base``.  Only the bytes of undecodable files are
+    compared; they are listed in ``quarantined``.  Writes the pair report and
+    its summary as ``detect_leaks`` does.
+    """
+    out_dir = out_dir or scratch_dir(spark, "detect_leaks_in_folders")
+    files = scan_image_files(spark, base, train_root, test_roots)
+    sums = _persist(fp.content_digests(files))
+    found = []
+    if "md5" in methods:
+        found.append(ops.exact_leaks(sums))
+    if "phash" in methods or "features" in methods:
+        prints = _persist(fingerprint_images(files, model_factory=model_factory if "features" in methods else None))
+        sinks.write_parquet(quarantined(prints), f"{out_dir}/quarantined")
+        if "phash" in methods:
+            found.append(ops.hamming_leaks(perceptual_hashes(prints)))
+        if "features" in methods:
+            found.append(ops.cosine_leaks(fp.usable_vectors(image_embeddings(prints))))
+    report = _persist(ops.dedup_leak_pairs(ops.union_leaks(*(found or [ops.empty_leaks(spark)]))))
+    write_leak_report(report, sums, dataset, out_dir)
+    exact = F.max(F.when(F.col("method") == METHOD_EXACT, F.col("train_image")))
+    best = report.groupBy("test_image").agg(
+        exact.alias("exact_train_image"), F.min_by("method", ops.method_rank(F.col("method"))).alias("best_method")
+    )
+    return sums.where(F.col("split") == VAL).select(F.col("image_path").alias("test_image")).join(best, "test_image", "left")

@@ -457,3 +457,45 @@ SELECT a.split, a.image_id, a.action AS first_action, b.action AS second_action,
 FROM last a JOIN last b ON a.split = b.split AND a.image_id = b.image_id
 WHERE a.reviewer = 'rv_ahn' AND b.reviewer = 'rv_dagny' AND a.action IN ('keep', 'remove', 'relabel') AND b.action IN ('keep', 'remove', 'relabel')
 """
+
+
+def flag_precision(spark: SparkSession, root: str) -> DataFrame:
+    """How often reviewers confirm the auditor's flags, by issue type and confidence band."""
+    return mf.flag_precision(read_table(spark, root, "flag_export"), decisions(spark, root))
+
+
+FLAG_PRECISION_SQL = f"""
+WITH j AS (
+  SELECT f.issue_type, d.action,
+         CASE WHEN f.confidence IS NULL OR isnan(f.confidence) THEN 'none' WHEN f.confidence > 0.9 THEN 'high'
+              WHEN f.confidence > 0.7 THEN 'medium' ELSE 'low' END AS band
+  FROM (SELECT DISTINCT * FROM flag_export) f LEFT JOIN ({DECISIONS_SQL}) d ON f.split = d.split AND f.image_id = d.image_id
+),
+g AS (
+  SELECT issue_type, band, count(*) AS flags, count(*) FILTER (WHERE action IN ('keep', 'remove', 'relabel')) AS reviewed,
+         count(*) FILTER (WHERE action IN ('remove', 'relabel')) AS confirmed
+  FROM j GROUP BY issue_type, band
+)
+SELECT *, CASE WHEN reviewed > 0 THEN confirmed / reviewed END AS precision FROM g
+"""
+
+
+def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """What cleaning does to each class: files removed and moved in or out by new labels."""
+    return cl.class_balance(keys(spark, root), cleaned(spark, root))
+
+
+CLASS_BALANCE_SQL = f"""
+WITH f AS (
+  SELECT k.split, k.label AS old, c.label AS new, c.image_path IS NOT NULL AS kept
+  FROM ({KEYS_SQL}) k LEFT JOIN ({CLEAN_DATASET_SQL}) c USING (image_path)
+),
+p AS (
+  SELECT split, old AS label, 1 AS b, (NOT kept)::INT AS r, (kept AND old IS DISTINCT FROM new)::INT AS o, 0 AS i, 0 AS a FROM f
+  UNION ALL SELECT split, new, 0, 0, 0, (old IS DISTINCT FROM new)::INT, 1 FROM f WHERE kept
+)
+SELECT split, label, sum(b)::BIGINT AS before, sum(r)::BIGINT AS removed, sum(o)::BIGINT AS moved_out,
+       sum(i)::BIGINT AS moved_in, sum(a)::BIGINT AS after,
+       CASE WHEN sum(b) > 0 THEN 100.0 * (sum(a) - sum(b)) / sum(b) END AS pct_change
+FROM p GROUP BY split, label
+"""

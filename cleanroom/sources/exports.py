@@ -50,7 +50,7 @@ def _members(arr):
     )
 
 
-def read_cluster_export(spark: SparkSession, path: str) -> DataFrame:
+def read_cluster_export(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Clusters of one or more JSON export files.
 
     Returns ``file, wrapper, index, cluster_id, images`` where ``wrapper`` is
@@ -73,12 +73,10 @@ def read_cluster_export(spark: SparkSession, path: str) -> DataFrame:
         F.posexplode(F.coalesce("clusters", "duplicates")).alias("index", "c"),
     )
     wrapped = wrapped.select("file", "wrapper", F.col("index").cast("long"), "c.*")
-    bare = raw.where(
-        F.col("clusters").isNull() & F.col("duplicates").isNull() & (F.col("images").isNotNull() | F.col("members").isNotNull())
-    )
+    elements = raw.where(F.col("clusters").isNull() & F.col("duplicates").isNull())
     # Elements of a bare array keep file order inside the file's single task.
-    first = bare.groupBy("file").agg(F.min("_mid").alias("_first"))
-    bare = bare.join(first, "file").select(
+    first = elements.groupBy("file").agg(F.min("_mid").alias("_first"))
+    bare = elements.where(F.col("images").isNotNull() | F.col("members").isNotNull()).join(first, "file").select(
         "file",
         F.lit("array").alias("wrapper"),
         (F.col("_mid") - F.col("_first")).alias("index"),
@@ -135,14 +133,22 @@ FLAG_ALIASES = {
 }
 
 
+# Values of columns that an export lacks; the others are null.
+ABSENT_COLUMNS = {"split": "train", "confidence": 0.0}
+
+
 def _resolve_aliases(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The eight flag columns from whichever accepted name is present; empty text is null."""
+    """The eight flag columns from whichever accepted name is present; empty text is null.
+
+    Without a split column all rows are training files, and without a
+    confidence column all confidences are 0.
+    """
     cols = []
     present = set(df.columns)
     for name, aliases in FLAG_ALIASES.items():
         found = next((a for a in aliases if a in present), None)
         if found is None:
-            col = F.lit(None).cast("double" if name == "confidence" else "string")
+            col = F.lit(ABSENT_COLUMNS.get(name)).cast("double" if name == "confidence" else "string")
         elif name == "confidence":
             col = F.expr(f"try_cast(`{found}` AS DOUBLE)")
         else:
@@ -181,7 +187,8 @@ def read_flag_export(spark: SparkSession, path: str, orient: str = "records") ->
     default; ``orient="columns"`` reads the column-oriented form that
     spreadsheet tools and pandas also write.  A CSV or JSON document is parsed
     whole by one task, so rows keep their order inside a file; files are
-    ordered by path.  Any other suffix is an error.
+    ordered by path.  Without an id column, rows are numbered from 0.  Any
+    other suffix is an error.
     """
     lower = path.lower().rstrip("/")
     if lower.endswith(".csv"):
@@ -198,6 +205,9 @@ def read_flag_export(spark: SparkSession, path: str, orient: str = "records") ->
     ordered = raw.select(
         "*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")
     )
+    if not set(FLAG_ALIASES["image_id"]) & set(raw.columns):
+        ranked, _ = rank_by(ordered, [F.col("_file").asc(), F.col("_pos").asc()], "_rank")
+        ordered = ranked.withColumn("image_id", F.col("_rank") - 1).drop("_rank")
     return _resolve_aliases(ordered, ("_file", "_pos")).orderBy("_file", "_pos").drop("_file", "_pos")
 
 
