@@ -13,7 +13,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.functions.splits import resolve_split
 from cleanroom.operators import cleaning as cl
 from cleanroom.operators import clusters as cops
 from cleanroom.operators import manifest as mf
@@ -86,30 +85,10 @@ def write_relabel_map(spark: SparkSession, root: str, out_dir: str | None = None
 WRITE_RELABEL_MAP_SQL = RELABEL_MAP_SQL
 
 
-def files_with_content(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct listed files with their resolved split, label and bytes."""
-    files = read_table(spark, root, "image_files")
-    return files.select(
-        "image_path",
-        resolve_split(F.col("split"), F.col("image_path")).alias("split"),
-        "image_id",
-        "label",
-        "content",
-    ).dropDuplicates(["image_path"])
-
-
 def export_by_class(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the cleaned files into split and class folders; count files and bytes per folder.
-
-    Removals and relabels are keyed lists bounded by the number of reviewed
-    and leaking files; they are joined to the file table without moving the
-    bytes more than once (the deduplication of listed files).
-    """
+    """Write the cleaned files into split and class folders; count files and bytes per folder."""
     out_dir = out_dir or scratch_dir(spark, "export_by_class")
-    cleaned = cl.clean_dataset(
-        files_with_content(spark, root), review.removals(spark, root), review.relabel_map(spark, root), carry=("content",)
-    )
-    return art.export_by_class(cleaned, f"{out_dir}/dataset")
+    return art.export_by_class(review.with_content(spark, root, review.cleaned(spark, root)), f"{out_dir}/dataset")
 
 
 EXPORT_BY_CLASS_SQL = f"""

@@ -300,8 +300,8 @@ def cleaned(spark: SparkSession, root: str) -> DataFrame:
     return cl.clean_dataset(keys(spark, root), removals(spark, root), relabel_map(spark, root))
 
 
-def write_with_content(spark: SparkSession, root: str, files: DataFrame, folder: str) -> None:
-    """Write ``files`` with their bytes, partitioned by split.
+def with_content(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+    """``files`` with their bytes.
 
     A file that is listed twice is taken from its first row, which narrow columns
     decide, so the bytes are shuffled once.
@@ -310,7 +310,12 @@ def write_with_content(spark: SparkSession, root: str, files: DataFrame, folder:
     listed = read_table(spark, root, "image_files")
     first = listed.select("image_path", place).groupBy("image_path").agg(F.min("place").alias("place"))
     content = listed.select("image_path", place, "content")
-    sinks.write_parquet(files.join(first, "image_path").join(content, ["image_path", "place"]).drop("place"), folder, partition_by=["split"])
+    return files.join(first, "image_path").join(content, ["image_path", "place"]).drop("place")
+
+
+def write_with_content(spark: SparkSession, root: str, files: DataFrame, folder: str) -> None:
+    """Write ``files`` with their bytes, partitioned by split."""
+    sinks.write_parquet(with_content(spark, root, files), folder, partition_by=["split"])
 
 
 def clean_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

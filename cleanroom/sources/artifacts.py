@@ -170,15 +170,20 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
-def export_by_class(files: DataFrame, out_dir: str) -> DataFrame:
+def export_by_class(files: DataFrame, out_dir: str, images_per_file: int = 10_000) -> DataFrame:
     """Write files (with ``content``) into ``split=<s>/label=<l>`` folders; describe what was written.
 
-    Every task writes its own files into the folders of the rows it holds, so
-    the export is as parallel as the scan.  Null labels get a folder of their
-    own.  The description is read back from the written folders: per
+    A class is shuffled into parts of about ``images_per_file`` images, each
+    written as one file, so small classes have one file and large ones are
+    written by many tasks.  Null labels get a folder of their own.  The description is read back from the written folders: per
     ``(split, label)`` the file count and the byte total.
     """
-    files.select("image_path", "image_id", "content", "split", "label").write.mode("errorifexists").partitionBy(
+    sizes = files.groupBy(F.col("split").alias("_split"), F.col("label").alias("_label")).agg(
+        F.ceil(F.count(F.lit(1)) / images_per_file).alias("_parts")
+    )
+    sized = files.join(sizes, F.col("split").eqNullSafe(F.col("_split")) & F.col("label").eqNullSafe(F.col("_label")))
+    part = F.pmod(F.xxhash64("image_path"), F.col("_parts"))
+    sized.repartition("split", "label", part).select("image_path", "image_id", "content", "split", "label").write.mode("errorifexists").partitionBy(
         "split", "label"
     ).parquet(out_dir)
     written = files.sparkSession.read.schema(EXPORT_SCHEMA).parquet(out_dir)
