@@ -1,8 +1,9 @@
 """Remove passages that repeat across a corpus, found as windows of consecutive lines.
 
-Three consecutive lines are a window, and windows overlap.  Where a window occurs
-more than once anywhere, its first occurrence stays and the lines that later ones
-cover go.  "First" is by ``doc_id`` (nulls last), then by position.  Lines are
+Three consecutive lines are a window, and so are fewer lines that have ``LONG_WORDS``
+words together; windows overlap.  A shorter text is one window.  Where a window
+occurs more than once anywhere, its first occurrence stays and the lines that later
+ones cover go.  "First" is by ``doc_id`` (nulls last), then by position.  Lines are
 compared without the white space around them; lines of white space only are
 skipped and never removed.
 
@@ -17,20 +18,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.words import NOT_SPACE, TextBlock, small_batches, text_blocks, word_windows
+from cleanroom.llm.words import NOT_SPACE, TextBlock, hash_spans, small_batches, text_blocks
+
+#: Words that make a passage of any number of lines.
+LONG_WORDS = 50
 
 _IN_LINE = np.ones(256, dtype=bool)
 _IN_LINE[10] = False
 
 
-def _lines(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the trimmed lines with a word, and each text's range of lines."""
+def _lines(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the trimmed lines with a word, their numbers of words, and each text's range of lines."""
     starts, ends, _ = block.runs(_IN_LINE)
     word_starts, word_ends, _ = block.runs(NOT_SPACE)
     first, last = np.searchsorted(word_starts, starts), np.searchsorted(word_starts, ends)
     filled = last > first
-    starts, ends = word_starts[first[filled]], word_ends[last[filled] - 1]
-    return starts, ends, np.searchsorted(starts, block.offsets)
+    first, last = first[filled], last[filled]
+    starts, ends = word_starts[first], word_ends[last - 1]
+    return starts, ends, last - first, np.searchsorted(starts, block.offsets)
+
+
+def _spans(n_words: np.ndarray, of: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line and end of every window, and each text's range of windows.
+
+    Windows of equal length are in the order of their lines.  Those made of long
+    lines only are left out, as each of these lines is a window itself.
+    """
+    text = np.repeat(np.arange(len(of) - 1), np.diff(of))
+    words = np.concatenate([[0], np.cumsum(n_words)])
+    long = np.concatenate([[0], np.cumsum(n_words >= LONG_WORDS)])
+    firsts, ends = [], []
+    for lines in range(1, size + 1):
+        first = np.arange(len(n_words) - lines + 1)
+        end = first + lines
+        found = text[first] == text[end - 1]
+        if lines < size:
+            whole = (first == of[text[first]]) & (end == of[text[first] + 1])
+            found &= whole | (words[end] - words[first] >= LONG_WORDS)
+        if lines > 1:
+            found &= long[end] - long[first] < lines
+        firsts.append(first[found])
+        ends.append(end[found])
+    first, end = np.concatenate(firsts), np.concatenate(ends)
+    order = np.argsort(text[first], kind="stable")
+    first, end = first[order], end[order]
+    return first, end, np.searchsorted(text[first], np.arange(len(of)))
 
 
 def _windows(size: int):
@@ -38,9 +70,10 @@ def _windows(size: int):
         for batch in batches:
             out: list[np.ndarray] = []
             for block in text_blocks(batch.column("text")):
-                starts, ends, of = _lines(block)
-                hashes, at = word_windows(block.word_hashes(starts, ends, fold=False), of, size)
-                out += [hashes[at[i] : at[i + 1]].view(np.int64) if of[i + 1] - of[i] >= size else hashes[:0].view(np.int64) for i in range(len(block))]
+                starts, ends, n_words, of = _lines(block)
+                first, end, at = _spans(n_words, of, size)
+                hashes = hash_spans(block.word_hashes(starts, ends, fold=False), first, end).view(np.int64)
+                out += [hashes[at[i] : at[i + 1]] for i in range(len(block))]
             yield pa.record_batch([batch.column("doc_id"), batch.column("version"), pa.array(out, pa.list_(pa.int64()))], names=["doc_id", "version", "windows"])
 
     return windows
@@ -54,12 +87,13 @@ def _cut(size: int):
             for block in text_blocks(batch.column("text")):
                 if not any(repeats[block.first : block.first + len(block)]):
                     continue
-                starts, ends, of = _lines(block)
+                starts, ends, n_words, of = _lines(block)
+                first, end, windows = _spans(n_words, of, size)
                 for i in range(len(block)):
                     if repeats[block.first + i]:
                         gone = np.zeros(of[i + 1] - of[i], bool)
-                        for at in repeats[block.first + i]:
-                            gone[at : at + size] = True
+                        for k in repeats[block.first + i]:
+                            gone[first[windows[i] + k] - of[i] : end[windows[i] + k] - of[i]] = True
                         kept, at = [], int(block.offsets[i])
                         for k in (np.flatnonzero(gone) + of[i]).tolist():
                             # The line goes with its line break, so no blank line is left.
@@ -83,9 +117,9 @@ def remove_repeated_lines(docs: DataFrame, size: int = 3, removed: str = "n_remo
     """``docs`` (with ``doc_id, text``) without later occurrences of repeated line windows.
 
     All rows and columns stay; ``removed`` counts the lines that went and
-    replaces a column of that name.  Null texts and texts of fewer than ``size``
-    lines are returned as they are.  Rows that repeat both id and text count as
-    one text and keep the same lines.
+    replaces a column of that name.  ``size`` is the number of lines that make a
+    window whatever their length.  Null texts are returned as they are.  Rows that
+    repeat both id and text count as one text and keep the same lines.
     """
     columns = [c for c in docs.columns if c != removed]
     version = F.xxhash64("text").alias("version")

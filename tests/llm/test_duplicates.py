@@ -77,6 +77,25 @@ def test_later_occurrences_of_lines_go(spark):
     assert got == {1: ("a\nb\nc\nd", 0), 2: ("x\ny", 3), 3: ("", 3), 4: ("a\nb\nq", 0), 5: ("z\n", 3), 6: ("\n", 3)}
 
 
+def test_long_lines_and_short_texts_are_passages(spark):
+    """Repeats of fewer than three lines: a long line, two lines that are long together, and whole short texts."""
+    long, half, other = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("a", 50), ("b", 30), ("c", 30)))
+    rows = [
+        (1, f"p\n{long}\nq\n{half}\n{other}\nr"),
+        (2, f"s\n{long}\nt\nu"),
+        (3, f"v\n{half}\n{other}\nw"),
+        (4, f"x\n{half}\ny"),
+        (5, long),
+        (6, "one\ntwo"),
+        (7, " one\n\ntwo "),
+        (8, "one"),
+        (9, f"{long}\nk\nl"),
+        (10, f"{long}\nk\nl"),
+    ]
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("s\nt\nu", 1), 3: ("v\nw", 2), 4: (rows[3][1], 0), 5: ("", 1), 6: ("one\ntwo", 0), 7: ("\n", 2), 8: ("one", 0), 9: ("k\nl", 1), 10: ("", 3)}
+
+
 def test_line_dedup_odd_rows(odd_docs, no_docs):
     got = line_dedup.remove_repeated_lines(odd_docs)
     assert sorted(map(repr, got.select(odd_docs.columns).collect())) == sorted(map(repr, odd_docs.collect()))
