@@ -6,21 +6,22 @@ items reads a text word by word and always knows the longest suffix read so far
 that occurs in an item.  Where that suffix reaches ``window`` words, those words
 are *hit*; an item with fewer words is hit where it occurs whole.
 
-The automaton lives in each Python worker.  Items are split into parts of about
-``PART_BYTES`` of text, so its size has a bound; a text passes the parts one
-after another, within one task and without a shuffle.
+The automaton lives in each Python worker.  Items of more than ``PART_BYTES`` of
+text are split into parts of about that size, long items into pieces, and each part
+takes a pass of its own over the texts.  So neither a worker nor Spark's driver ever
+holds more than one part.  Passes write what they find to the shared folder; the
+last one joins it to the texts.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cleanroom.llm.words import ALPHANUMERIC, small_batches, text_blocks
+from cleanroom.session import scratch_dir
 
 #: Item text in one automaton; its states take some hundred times as much memory.
 PART_BYTES = 1 << 19
@@ -112,9 +113,21 @@ class SuffixAutomaton:
                     at = self.above[at]
 
 
-@lru_cache(maxsize=2)
+_held: dict[tuple, tuple[np.ndarray, SuffixAutomaton, int]] = {}
+
+
 def _compiled(texts: tuple[str, ...], window: int) -> tuple[np.ndarray, SuffixAutomaton, int]:
-    """The items' distinct word hashes, their automaton and the length of the shortest window."""
+    """The items' distinct word hashes, their automaton and the length of the shortest window.
+
+    Only the latest result is held for the tasks that follow; it goes before the next is made.
+    """
+    if (texts, window) not in _held:
+        _held.clear()
+        _held[texts, window] = _compile(texts, window)
+    return _held[texts, window]
+
+
+def _compile(texts: tuple[str, ...], window: int) -> tuple[np.ndarray, SuffixAutomaton, int]:
     items = []
     for block in text_blocks(pa.array(texts, pa.string())):
         starts, ends, of = block.runs(ALPHANUMERIC)
@@ -131,40 +144,45 @@ def _intervals(marked: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], marked, [False]]).astype(np.int8)))
 
 
+def _marks(hits: list[int], n_words: int) -> np.ndarray:
+    marks = np.zeros(n_words, bool)
+    for start, end in zip(hits[::2], hits[1::2], strict=True):
+        marks[start:end] = True
+    return marks
+
+
 def _matcher(ids: list[str | None], texts: tuple[str, ...], window: int):
+    """Add the hits and ids of these items to those that the rows already have."""
+
     def match(batches):
         vocabulary, automaton, shortest = _compiled(texts, window)
         for batch in small_batches(batches):
-            earlier, found = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
+            hits, found = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
             n_words: list[int] = []
             for block in text_blocks(batch.column("text")):
                 starts, ends, of = block.runs(ALPHANUMERIC)
                 n_words += np.diff(of).tolist()
-                if not len(vocabulary) or not len(starts):
-                    continue
-                hashes = block.word_hashes(starts, ends)
-                words = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-                known = vocabulary[words] == hashes
-                # A match holds known words of one text only: runs of those that are long enough are read.
-                breaks = ~known
-                new_run = np.concatenate([[True], breaks[1:] | breaks[:-1]])
-                new_run[of[:-1][of[:-1] < len(known)]] = True
-                heads = np.flatnonzero(new_run)
-                tails = np.append(heads[1:], len(known))
-                for a, b in zip(*(x[known[heads] & (tails - heads >= shortest)].tolist() for x in (heads, tails)), strict=True):
-                    marks = None
-                    for start, end, items in automaton.matches(words[a:b].tolist()):
-                        if marks is None:
-                            i = int(np.searchsorted(of, a, "right")) - 1
-                            marks = np.zeros(of[i + 1] - of[i], bool)
-                            row = block.first + i
-                            for x in range(0, len(earlier[row]), 2):
-                                marks[earlier[row][x] : earlier[row][x + 1]] = True
-                        marks[a + start - of[i] : a + end - of[i]] = True
-                        found[row] += [ids[x] for x in items if ids[x] is not None]
-                    if marks is not None:
-                        earlier[row] = _intervals(marks).tolist()
-            new = {"hits": pa.array(earlier, pa.list_(pa.int32())), "items": pa.array([sorted(set(x)) for x in found], pa.list_(pa.string())), "n_words": pa.array(n_words, pa.int64())}
+                marks = {i: _marks(hits[block.first + i], of[i + 1] - of[i]) for i in range(len(block)) if hits[block.first + i]}
+                if len(vocabulary) and len(starts):
+                    hashes = block.word_hashes(starts, ends)
+                    words = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+                    known = vocabulary[words] == hashes
+                    # A match holds known words of one text only: runs of those that are long enough are read.
+                    breaks = ~known
+                    new_run = np.concatenate([[True], breaks[1:] | breaks[:-1]])
+                    new_run[of[:-1][of[:-1] < len(known)]] = True
+                    heads = np.flatnonzero(new_run)
+                    tails = np.append(heads[1:], len(known))
+                    for a, b in zip(*(x[known[heads] & (tails - heads >= shortest)].tolist() for x in (heads, tails)), strict=True):
+                        i = int(np.searchsorted(of, a, "right")) - 1
+                        for start, end, items in automaton.matches(words[a:b].tolist()):
+                            if i not in marks:
+                                marks[i] = np.zeros(of[i + 1] - of[i], bool)
+                            marks[i][a + start - of[i] : a + end - of[i]] = True
+                            found[block.first + i] += [ids[x] for x in items if ids[x] is not None]
+                for i, marked in marks.items():
+                    hits[block.first + i] = _intervals(marked).tolist()
+            new = {"hits": pa.array(hits, pa.list_(pa.int32())), "items": pa.array([sorted(set(x)) for x in found], pa.list_(pa.string())), "n_words": pa.array(n_words, pa.int64())}
             yield pa.record_batch([new.get(c, batch.column(c)) for c in batch.schema.names], names=batch.schema.names)
 
     return match
@@ -190,29 +208,66 @@ def _cut(batches):
         yield pa.record_batch([new.get(c, batch.column(c)) for c in batch.schema.names], names=batch.schema.names)
 
 
+def _pieces(size: int, window: int):
+    """Cut items into pieces of at most ``size`` words, so that each window stands whole in one."""
+
+    def pieces(batches):
+        for batch in batches:
+            ids, texts = [], []
+            for block in text_blocks(batch.column("text")):
+                starts, ends, of = block.runs(ALPHANUMERIC)
+                for i in range(len(block)):
+                    first, last = int(of[i]), int(of[i + 1])
+                    for a in range(first, max(last - window + 1, min(first + 1, last)), size - window + 1):
+                        ids.append(batch.column("item_id")[block.first + i].as_py())
+                        texts.append(block.data[starts[a] : ends[min(a + size, last) - 1]].tobytes().decode())
+            yield pa.record_batch([pa.array(ids, pa.string()), pa.array(texts, pa.string())], names=["item_id", "text"])
+
+    return pieces
+
+
+def _parts(items: DataFrame, window: int) -> list[DataFrame]:
+    """``item_id, text`` of all items, in parts of about ``PART_BYTES``."""
+    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
+    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    if size <= PART_BYTES:
+        return [tests]
+    n_parts = -(-size // PART_BYTES)
+    folder = scratch_dir(items.sparkSession, "items")
+    pieces = tests.mapInArrow(_pieces(max(PART_BYTES // 64, 2 * window), window), "item_id string, text string").distinct()
+    pieces.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)).cast("int")).write.mode("append").partitionBy("part").parquet(folder)
+    written = items.sparkSession.read.schema("item_id string, text string, part int").parquet(folder)
+    return [written.where(F.col("part") == part).select("item_id", "text") for part in range(n_parts)]
+
+
 def _matched(docs: DataFrame, items: DataFrame, window: int, cut: bool = False) -> DataFrame:
     """Columns of ``docs`` but ``text`` as ``row``; ``text``; and what ``match_items`` finds.
 
-    All parts of the items, and the cut, take one pass of one Python worker.
+    The last part of the items, and the cut, take one pass of one Python worker.
     """
-    tests = items.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
-    size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = max(-(-size // PART_BYTES), 1)
-    steps = []
-    for part in range(n_parts):
-        rows = tests.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        steps.append(_matcher([r.item_id for r in rows] or [None], tuple(r.text for r in rows) or ("",), window))
-    if cut:
-        steps.append(_cut)
-
-    def run(batches):
-        for step in steps:
-            batches = step(batches)
-        yield from batches
-
-    others = [c for c in docs.columns if c != "text"]
-    start = docs.select(F.struct(*others).alias("row"), "text", F.lit(0).cast("long").alias("n_words"), F.expr("CAST(array() AS array<int>)").alias("hits"), F.expr("CAST(array() AS array<string>)").alias("items"))
-    return start.mapInArrow(run, start.schema)
+
+    def matcher(part: DataFrame):
+        rows = part.collect()
+        return _matcher([r.item_id for r in rows] or [None], tuple(r.text for r in rows) or ("",), window)
+
+    *before, last = _parts(items, window)
+    none = {"hits": F.expr("CAST(array() AS array<int>)"), "items": F.expr("CAST(array() AS array<string>)")}
+    n_words = F.lit(0).cast("long").alias("n_words")
+    start = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), "text")
+    if before:
+        # What is found depends on the text alone, so two hashes of it stand for the row.
+        key = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")).alias("key")
+        texts = docs.where("text IS NOT NULL").select(key, "text", n_words, *(x.alias(c) for c, x in none.items()))
+        folder = scratch_dir(docs.sparkSession, "matches")
+        for part in before:
+            found = texts.mapInArrow(matcher(part), texts.schema).where("size(hits) > 0").select("key", "hits", "items")
+            found.dropDuplicates(["key"]).write.mode("append").parquet(folder)
+        found = docs.sparkSession.read.schema(found.schema).parquet(folder).groupBy("key").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in none))
+        start = start.withColumn("key", key).join(found, "key", "left").select("row", "text", n_words, *(F.coalesce(c, x).alias(c) for c, x in none.items()))
+    else:
+        start = start.select("row", "text", n_words, *(x.alias(c) for c, x in none.items()))
+    match = matcher(last)
+    return start.mapInArrow((lambda batches: _cut(match(batches))) if cut else match, start.schema)
 
 
 def _own(docs: DataFrame) -> list:

@@ -1,7 +1,9 @@
 """Near-duplicates, repeated lines and benchmark passages against brute force on made-up texts."""
 
+import gc
 import random
 import re
+import weakref
 from collections import defaultdict
 
 import pytest
@@ -126,6 +128,28 @@ def test_item_matches_equal_brute_force(spark, monkeypatch, part_bytes, shortest
     assert {r.doc_id: (r.found.n_words, sum(r.found.hits[1::2]) - sum(r.found.hits[::2]), r.found["items"]) for r in got.collect()} == want
 
 
+def test_items_are_held_a_part_at_a_time(spark, monkeypatch):
+    """One long item and many short ones: no pass gets much more than a part, and each window is still found."""
+    monkeypatch.setattr(decontamination, "PART_BYTES", 4000)
+    sent, matcher = [], decontamination._matcher
+    monkeypatch.setattr(decontamination, "_matcher", lambda ids, texts, window: sent.append(sum(map(len, texts))) or matcher(ids, texts, window))
+    long = [f"w{i}" for i in range(3000)]
+    items = [(0, " ".join(long))] + [(i, " ".join(f"i{i}x{k}" for k in range(10))) for i in range(1, 40)]
+    docs = [(i, f"before {' '.join(long[i : i + 10])} after {items[1 + i % 39][1]}") for i in range(0, 2991, 13)]
+    docs.append((-1, " ".join(long)))
+    got = decontamination.match_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    want = {i: ([1, 11, 12, 22], sorted(["0", str(1 + i % 39)])) for i, _ in docs[:-1]} | {-1: ([0, 3000], ["0"])}
+    assert {r.doc_id: (r.found.hits, r.found["items"]) for r in got.collect()} == want
+    assert max(sent) < 2 * 4000
+
+
+def test_one_automaton_is_held():
+    first = weakref.ref(decontamination._compiled(("a b c",), 2)[1])
+    decontamination._compiled(("d e f",), 2)
+    gc.collect()
+    assert first() is None
+
+
 def test_passages_are_cut(spark, odd_docs):
     item = "one two three four five six seven eight nine ten eleven"
     items = spark.createDataFrame([(1, item), (2, None), (None, "")], "item_id long, text string")
