@@ -213,7 +213,8 @@ def _linked(adjacent: np.ndarray) -> np.ndarray:
 
 
 def _verified(percent: int):
-    def verify(table: pa.Table) -> pa.Table:
+    def verify(tile: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        _, i, j = (x.as_py() for x in tile)
         nodes, n, copies, block = (table[c].to_numpy() for c in ("node", "n", "copies", "block"))
         sets = [np.frombuffer(x.as_py(), np.int64) for x in table["shingles"]]
         owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -231,7 +232,7 @@ def _verified(percent: int):
             common += has @ has.T
         linked = 100 * common >= percent * (n[:, None] + n[None, :] - common)
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():  # pairs within a block are those of its own tile
+        if i != j:  # pairs within a block are those of its own tile
             linked &= block[:, None] != block[None, :]
         return pa.table({"node": nodes, "root": nodes[_linked(linked)], "links": (linked @ copies.astype(np.float64)).astype(np.int64)})
 

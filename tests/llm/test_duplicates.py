@@ -57,6 +57,14 @@ def test_jaccard_join_equals_brute_force(spark, monkeypatch, tile):
     assert sorted(map(tuple, jaccard_join.jaccard_join(docs).collect())) == brute_links(rows)
 
 
+def test_links_of_long_pairs_count_once(spark, monkeypatch):
+    """Pairs of texts so long that they make several blocks, both of them often in the same one."""
+    monkeypatch.setattr(jaccard_join, "TILE_SHINGLES", 500)
+    rows = [(2 * i + k, " ".join([f"p{i}w{n}" for n in range(400)] + [f"end{k}"])) for i in range(12) for k in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, jaccard_join.jaccard_join(docs).collect())) == brute_links(rows)
+
+
 def test_jaccard_join_odd_rows(odd_docs, no_docs):
     got = sorted(map(tuple, jaccard_join.jaccard_join(odd_docs).select("doc_id", "component_id", "n_links").collect()), key=repr)
     assert got == sorted([(1, 1, 1), (2, 1, 1), (3, 3, 0), (4, 4, 0), (5, 5, 0), (6, 6, 1), (6, 6, 1), (None, None, 0), (8, 8, 0)], key=repr)
