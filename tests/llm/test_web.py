@@ -35,6 +35,20 @@ def test_runs_repeated_on_a_host_go(spark):
     assert html_text.extract_text(pages.where("false")).count() == 0
 
 
+def test_text_that_few_pages_of_a_host_share_stays(spark):
+    """A phrase in two of many articles, and one article at two addresses with another date; the banner on all pages goes."""
+    banner = "Welcome to the one site that has all you want"
+    phrase = "it was the best of times it was the worst of times"
+    own = {i: " ".join(f"p{i}w{n}" for n in range(60)) for i in range(12)}
+    own[0], own[1] = f"{own[0]} {phrase} so", f"{own[1]} {phrase} then"
+    own |= {12: f"{own[2]} Monday", 13: f"{own[2]} Tuesday"}
+    # A host of three pages, two of which are one article.
+    small = {20: f"{own[3]} Monday", 21: f"{own[3]} Tuesday", 22: own[4]}
+    rows = [(i, f"http://{host}.example/{i}", f"<div>{banner}</div><div>{text}</div>") for host, texts in (("large", own), ("small", small)) for i, text in texts.items()]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == own | small
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a/\n", "<p>é"), (2, None, "<p>é"), (3, "b", None), (4, "c", ""), (5, "d", "x" * 300_000), (None, "e", "<p>é")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
