@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cleanroom.functions.vocab import ACTIONS, USER_TAGS
+from cleanroom.operators.triage import surely_above
 
 LEAK_TAG = "train_test_leak"
 
@@ -242,8 +243,8 @@ def validate_decisions(decisions: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def filter_flags(flags: DataFrame, issue_type: str = "mislabel", threshold: float = 0.9) -> DataFrame:
-    """Flags of one type whose confidence is strictly above ``threshold`` (repeats kept)."""
-    return flags.where((F.col("issue_type") == issue_type) & (F.col("confidence") > threshold)).select(
+    """Flags of one type whose confidence is strictly above ``threshold`` (repeats kept); one that is no number isn't."""
+    return flags.where((F.col("issue_type") == issue_type) & surely_above(F.col("confidence"), threshold)).select(
         "image_id", "image_path", "split", "label", "suggested_label", "confidence"
     )
 

@@ -20,7 +20,7 @@ from cleanroom.operators.ranking import number_in_file_order
 from cleanroom.operators.triage import triage
 from cleanroom.plans import review
 from cleanroom.plans.clusters import VAL_REMOVAL_LIST_SQL
-from cleanroom.plans.review import BUILD_MANIFEST_SQL, CLEAN_DATASET_SQL, RELABEL_MAP_SQL
+from cleanroom.plans.review import BUILD_MANIFEST_SQL, CLEAN_DATASET_SQL, DECISIONS_SQL, RELABEL_MAP_SQL
 from cleanroom.session import scratch_dir
 from cleanroom.sources import artifacts as art
 from cleanroom.sources import sinks
@@ -101,8 +101,8 @@ GROUP BY c.split, c.label
 def review_and_clean(spark: SparkSession, root: str, dataset: str = "audit", out_dir: str | None = None) -> DataFrame:
     """Whole review job, from the flag export to the cleaned dataset.
 
-    Steps: quarantine unusable flags (written to ``quarantined_flags``), build
-    the manifest, apply the latest review decision per file, merge the leak
+    Steps: list unusable flags with their reason in ``quarantined_flags`` (they stay
+    in the manifest, as their files may have been reviewed), build the manifest, apply the latest review decision per file, merge the leak
     report, then derive the final removal list (review, leaks and cluster
     verdicts) and the relabel map and apply both.  Writes
     ``{dataset}_manifest_reviewed.csv``, ``removals_{split}.txt``,
@@ -111,13 +111,12 @@ def review_and_clean(spark: SparkSession, root: str, dataset: str = "audit", out
     the inputs, so a rerun into a new folder writes the same files.
     """
     out_dir = out_dir or scratch_dir(spark, "review_and_clean")
-    good, bad = quarantine_flags(read_table(spark, root, "flag_export"))
+    _, bad = quarantine_flags(read_table(spark, root, "flag_export"))
     sinks.write_parquet(bad, f"{out_dir}/quarantined_flags")
-    manifest = mf.build_manifest(good, dataset)
-    tagged = mf.tag_batch(manifest, review.decisions(spark, root)).drop("_matched")
+    tagged = mf.tag_batch(review.manifest(spark, root, dataset), review.decisions(spark, root)).drop("_matched")
     merged = mf.merge_leaks(tagged, review.leak_plans.leaking_tests(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
     art.write_report_csv(
-        merged.orderBy("image_id", "image_path", "vl_flag_type", "vl_reason"), f"{out_dir}/{dataset}_manifest_reviewed.csv"
+        merged, f"{out_dir}/{dataset}_manifest_reviewed.csv", order_by=["image_id", "image_path", "vl_flag_type", "vl_reason"]
     )
     removals = cl.final_removal_list(
         cl.manifest_removal_list(merged), review.leaked_files(spark, root), review.cluster_val_removals(spark, root)
@@ -177,49 +176,24 @@ FROM flag_export
 """
 
 
-# A reviewer's finding, as recorded by the tags of the review decision.
-FINDING_OF_TAG = {
-    "mislabel_confirmed": "confirmed",
-    "mislabel_uncertain": "not_confirmed",
-    "outlier_valid": "label_correct",
-    "outlier_invalid": "label_wrong",
-    "duplicate_exact": "exact",
-    "duplicate_near": "near",
-    "low_quality_corrupt": "unusable",
-    "low_quality_blur": "blurred",
-}
-
-
-def _begins_with(prefix: str):
-    return lambda tag: tag.startswith(prefix)
-
-
-# How the tags about each issue type begin.
-TAG_PREFIX = {"mislabel": "mislabel_", "outlier": "outlier_", "duplicate": "duplicate_", "quality": "low_quality_"}
-
-
-def reviewer_findings(decisions: DataFrame) -> DataFrame:
-    """``split, image_id, findings, chosen_action`` from the tags of the latest decisions.
+def triage_flags(spark: SparkSession, root: str, mislabel_policy: str = "relabel") -> DataFrame:
+    """Each flag with the tag and action that the rule table gives for its file's latest review decision (null = pending)."""
+    decided = review.decisions(spark, root).select("split", "image_id", "tags", F.col("action").alias("chosen_action"))
+    judged = triage(read_table(spark, root, "flag_export").join(decided, ["split", "image_id"], "left"), mislabel_policy)
+    return judged.select("image_id", "image_path", "split", "issue_type", "confidence", "tag", "action")
 
-    ``findings`` is keyed by the issue type that a finding is about; of two about
-    the same type, the first counts.
-    """
-    tags = F.transform(F.coalesce("tags", F.array()), lambda t: F.lower(F.trim(t)))
-    mapping = F.create_map(*[F.lit(x) for kv in FINDING_OF_TAG.items() for x in kv])
-    findings = [
-        F.try_element_at(F.transform(F.filter(tags, _begins_with(prefix)), lambda t: F.try_element_at(mapping, t)), F.lit(1)).alias(kind)
-        for kind, prefix in TAG_PREFIX.items()
-    ]
-    return decisions.select("split", "image_id", F.struct(*findings).alias("findings"), F.col("action").alias("chosen_action"))
 
+_TRIAGE_RULES = {
+    "issue_type = 'mislabel' AND confidence > 0.9 AND NOT isnan(confidence)": [("mislabel_confirmed", "'relabel'"), ("mislabel_uncertain", "NULL")],
+    "issue_type = 'outlier'": [("outlier_valid", "'keep'"), ("outlier_invalid", "'remove'")],
+    "issue_type = 'duplicate'": [("duplicate_exact", "'remove'"), ("duplicate_near", "'remove'")],
+    "issue_type = 'quality'": [("low_quality_corrupt", "'remove'"), ("low_quality_blur", "CASE WHEN d.action IN ('keep', 'remove') THEN d.action END")],
+}
+_TRIAGE_CASES = [(f"{condition} AND list_contains(d.tags, '{tag}')", tag, action) for condition, rules in _TRIAGE_RULES.items() for tag, action in rules]
 
-def triage_flags(spark: SparkSession, root: str, mislabel_policy: str = "relabel") -> DataFrame:
-    """Each flag with the reviewer's finding, the rule table's tag and action (null = pending)."""
-    flags = read_table(spark, root, "flag_export")
-    findings = reviewer_findings(review.decisions(spark, root))
-    kind = F.lower(F.trim("issue_type"))
-    finding = F.coalesce(*(F.when(kind == name, F.col(f"findings.{name}")) for name in TAG_PREFIX))
-    joined = flags.join(findings, ["split", "image_id"], "left").withColumn("finding", finding)
-    return triage(joined, mislabel_policy).select(
-        "image_id", "image_path", "split", "issue_type", "confidence", "finding", "tag", "action"
-    )
+TRIAGE_FLAGS_SQL = f"""
+SELECT f.image_id, image_path, f.split, issue_type, confidence,
+       CASE {" ".join(f"WHEN {condition} THEN '{tag}'" for condition, tag, _ in _TRIAGE_CASES)} END AS tag,
+       CASE {" ".join(f"WHEN {condition} THEN {action}" for condition, _, action in _TRIAGE_CASES)} END AS action
+FROM flag_export f LEFT JOIN ({DECISIONS_SQL}) d ON f.split = d.split AND f.image_id = d.image_id
+"""

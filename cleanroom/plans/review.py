@@ -114,7 +114,7 @@ def filter_flags(spark: SparkSession, root: str, issue_type: str = "mislabel", t
 
 FILTER_FLAGS_SQL = """
 SELECT image_id, image_path, split, label, suggested_label, confidence FROM flag_export
-WHERE issue_type = 'mislabel' AND confidence > 0.9
+WHERE issue_type = 'mislabel' AND confidence > 0.9 AND NOT isnan(confidence)
 """
 
 

@@ -9,7 +9,9 @@ round trip gives back what was written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +37,13 @@ def manifest_for_csv(manifest: DataFrame) -> DataFrame:
     return manifest.select(*cols)
 
 
-def write_report_csv(manifest: DataFrame, path: str) -> str:
-    """Write the manifest as one CSV file with a header and standard quoting."""
-    return sinks.write_csv(manifest_for_csv(manifest), path, single_file=True)
+def write_report_csv(manifest: DataFrame, path: str, order_by: Sequence[str] = (), single_file: bool = True) -> str:
+    """Write the manifest as one CSV file with a header and standard quoting.
+
+    One file means one writing task; a manifest too large for that becomes a folder
+    of files with ``single_file=False``, which ``read_manifest`` reads as well.
+    """
+    return sinks.write_csv(manifest_for_csv(manifest), path, single_file, order_by)
 
 
 _WHOLE_NUMBER = r"^(-?[0-9]+)\.0$"
@@ -88,8 +94,8 @@ def read_removal_list(spark: SparkSession, path: str) -> DataFrame:
 def write_json_object(entries: DataFrame, path: str) -> str:
     """Write ``(key, value)`` rows as one JSON object in one file, one member per line.
 
-    The object is streamed as lines (``{``, members, ``}``) in key order, so
-    no single row or group ever holds the whole map.
+    The object is streamed as lines (``{``, members, ``}``) in key order by the one
+    task that sorts and writes them, so no single row or group ever holds the whole map.
     """
     k, v = entries.columns[:2]
     first = entries.select(F.min(k)).scalar()
@@ -101,7 +107,7 @@ def write_json_object(entries: DataFrame, path: str) -> str:
     )
     spark = entries.sparkSession
     edges = spark.createDataFrame([(0, None, "{"), (2, None, "}")], "_part int, _key string, value string")
-    lines = edges.unionByName(body).orderBy("_part", "_key").select("value")
+    lines = edges.unionByName(body).repartition(1).sortWithinPartitions("_part", "_key").select("value")
     return sinks.write_lines(lines, path, single_file=True)
 
 
@@ -170,12 +176,30 @@ EXPORT_SCHEMA = T.StructType(
 )
 
 
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder_of(label: Column) -> Column:
+    """Folder name of a label.
+
+    Spark names the folder of nulls itself and would put empty text there too, so a
+    percent sign goes before empty labels, and before those that would then be unclear.
+    """
+    unclear = (label == "") | label.startswith("%") | (label == _NULL_FOLDER)
+    return F.when(unclear, F.concat(F.lit("%"), label)).otherwise(label)
+
+
+def _label_of(folder: Column) -> Column:
+    return F.when(folder.startswith("%"), F.substring(folder, 2, 2**31 - 1)).otherwise(folder)
+
+
 def export_by_class(files: DataFrame, out_dir: str, images_per_file: int = 10_000) -> DataFrame:
     """Write files (with ``content``) into ``split=<s>/label=<l>`` folders; describe what was written.
 
     A class is shuffled into parts of about ``images_per_file`` images, each
     written as one file, so small classes have one file and large ones are
-    written by many tasks.  Null labels get a folder of their own.  The description is read back from the written folders: per
+    written by many tasks.  Null labels get a folder of their own, and so do empty
+    ones (named ``%``).  The description is read back from the written folders: per
     ``(split, label)`` the file count and the byte total.
     """
     sizes = files.groupBy(F.col("split").alias("_split"), F.col("label").alias("_label")).agg(
@@ -183,11 +207,12 @@ def export_by_class(files: DataFrame, out_dir: str, images_per_file: int = 10_00
     )
     sized = files.join(sizes, F.col("split").eqNullSafe(F.col("_split")) & F.col("label").eqNullSafe(F.col("_label")))
     part = F.pmod(F.xxhash64("image_path"), F.col("_parts"))
-    sized.repartition("split", "label", part).select("image_path", "image_id", "content", "split", "label").write.mode("errorifexists").partitionBy(
+    placed = sized.repartition("split", "label", part)
+    placed.select("image_path", "image_id", "content", "split", _folder_of(F.col("label")).alias("label")).write.mode("errorifexists").partitionBy(
         "split", "label"
     ).parquet(out_dir)
     written = files.sparkSession.read.schema(EXPORT_SCHEMA).parquet(out_dir)
-    return written.groupBy("split", "label").agg(
+    return written.groupBy("split", _label_of(F.col("label")).alias("label")).agg(
         F.count(F.lit(1)).alias("files"),
         F.coalesce(F.sum(F.octet_length("content")), F.lit(0)).cast("long").alias("bytes"),
     )

@@ -9,6 +9,8 @@ map), whose size is bounded by the number of flagged or removed samples.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,14 +58,18 @@ def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
     return target
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
-    """Write ``df`` as CSV with a header and no index column."""
+def write_csv(df: DataFrame, path: str, single_file: bool = False, order_by: Sequence[str] = ()) -> str:
+    """Write ``df`` as CSV with a header and no index column.
+
+    The one task that writes a single file also sorts its rows by ``order_by``.
+    """
     spark = df.sparkSession
     if not single_file:
         df.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(path)
         return path
     staging = path + ".parts"
-    df.coalesce(1).write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(staging)
+    rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.coalesce(1)
+    rows.write.options(**CSV_WRITE_OPTIONS).mode("errorifexists").csv(staging)
     return _move_single_part(spark, staging, path)
 
 

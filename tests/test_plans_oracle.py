@@ -22,6 +22,8 @@ CASES = [
     (images.decode_images, images.DECODE_IMAGES_SQL),
     (artifacts.write_report_csv, artifacts.WRITE_REPORT_CSV_SQL),
     (artifacts.export_by_class, artifacts.EXPORT_BY_CLASS_SQL),
+    (artifacts.triage_flags, artifacts.TRIAGE_FLAGS_SQL),
+    (artifacts.write_relabel_map, artifacts.WRITE_RELABEL_MAP_SQL),
 ]
 
 

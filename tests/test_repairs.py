@@ -1,13 +1,17 @@
 """Rules that small made-up rows pin down: written files, fresh input, findings and agreement."""
 
 import datetime as dt
+import json
+import os
 import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from cleanroom.operators import manifest as mf
+from cleanroom.operators.triage import triage
 from cleanroom.plans import artifacts, clusters, leaks, review
+from cleanroom.sources import artifacts as files
 from cleanroom.sources.exports import load_flag_export
 
 T = dt.datetime(2026, 3, 2)
@@ -31,14 +35,14 @@ def test_undecided_reviewers_are_left_out(spark):
     assert mf.reviewer_pair_agreement(log, "ann", "bob").count() == 0
 
 
-def test_findings_are_kept_by_issue_type(spark):
-    log = log_of(spark, [("1", ["mislabel_confirmed", "outlier_invalid"], "remove", None, "ann")])
-    found = artifacts.reviewer_findings(mf.latest_decisions(log)).first().findings
-    assert (found.mislabel, found.outlier, found.quality) == ("confirmed", "label_wrong", None)
+def test_tags_count_for_their_issue_type(spark):
+    rows = [(kind, 0.95, ["mislabel_confirmed", "outlier_invalid"], None) for kind in ("mislabel", "outlier", "quality")]
+    flags = spark.createDataFrame(rows, "issue_type string, confidence double, tags array<string>, chosen_action string")
+    assert {r.issue_type: r.tag for r in triage(flags).collect()} == {"mislabel": "mislabel_confirmed", "outlier": "outlier_invalid", "quality": None}
 
 
 def test_confidence_must_exceed_the_threshold(spark):
-    flags = spark.createDataFrame([(str(c), "p", "train", "a", "b", "mislabel", c) for c in (0.89, 0.9, 0.91)], "image_id string, image_path string, split string, label string, suggested_label string, issue_type string, confidence double")
+    flags = spark.createDataFrame([(str(c), "p", "train", "a", "b", "mislabel", c) for c in (0.89, 0.9, 0.91, None, float("nan"))], "image_id string, image_path string, split string, label string, suggested_label string, issue_type string, confidence double")
     assert [r.confidence for r in mf.filter_flags(flags).collect()] == [0.91]
 
 
@@ -73,3 +77,29 @@ def test_new_files_are_seen(spark, small_dir, tmp_path, query):
     extra = spark.read.parquet(f"{small_dir}/image_files.parquet").where("length(content) > 0").limit(1).withColumn("image_path", F.lit("train/new/new_1.png"))
     extra.toPandas().to_parquet(table / "b.parquet")
     assert query(spark, f"file:{tmp_path}").count() == before + 1
+
+
+def test_every_label_has_a_folder(spark, tmp_path):
+    labels = [None, "", "%", "%x", "a/b", "__HIVE_DEFAULT_PARTITION__", "oval é"]
+    rows = [(f"p{i}", str(i), bytes(i), "train", label) for i, label in enumerate(labels)]
+    given = spark.createDataFrame(rows, files.EXPORT_SCHEMA)
+    got = files.export_by_class(given, f"file:{tmp_path}/classes").collect()
+    assert {(r.label, r.files, r.bytes) for r in got} == {(label, 1, i) for i, label in enumerate(labels)}
+    assert len(list((tmp_path / "classes/split=train").glob("label=*"))) == len(labels)
+
+
+def test_relabel_map_is_one_ordered_object(spark, tmp_path):
+    rows = [("train", f"id{i:04}", 'a "b"') for i in range(3000)]
+    files.write_relabel_map(spark.createDataFrame(rows, "split string, image_id string, new_label string").repartition(7), f"file:{tmp_path}")
+    written = json.loads((tmp_path / "train.json").read_text())
+    assert list(written.items()) == [row[1:] for row in rows]
+
+
+def test_unusable_flags_keep_their_review_decisions(spark, small_dir, tmp_path):
+    """A confidence outside 0 to 1 spoils the flag, not what reviewers decided about the file."""
+    folder = shutil.copytree(small_dir, tmp_path / "tables")
+    flags = spark.read.parquet(f"{small_dir}/flag_export.parquet").withColumn("confidence", F.lit(1.5))
+    os.remove(folder / "flag_export.parquet")
+    flags.write.parquet(f"file:{folder}/flag_export.parquet")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
+    assert rows(artifacts.review_and_clean(spark, str(folder))) == rows(review.clean_dataset(spark, str(folder)))

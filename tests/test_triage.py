@@ -1,50 +1,41 @@
+import pytest
+
 from cleanroom.operators.triage import triage
-from cleanroom.plans.artifacts import reviewer_findings
 
-ROWS = "issue_type string, confidence double, finding string, chosen_action string"
+ROWS = "issue_type string, confidence double, tags array<string>, chosen_action string"
 
 
-def test_rule_table(spark):
-    rows = [
-        ("mislabel", 0.95, "confirmed", None),
-        ("mislabel", 0.9, "confirmed", None),
-        ("mislabel", 0.95, "not_confirmed", None),
-        ("outlier", 0.5, "label_correct", None),
-        ("outlier", 0.5, "label_wrong", None),
-        ("duplicate", 0.5, "exact", None),
-        ("duplicate", 0.5, "near", None),
-        ("quality", 0.5, "unusable", None),
-        ("quality", 0.5, "blurred", "keep"),
-        ("quality", 0.5, "blurred", None),
-        ("Outlier ", 0.5, "label_wrong", None),
-        ("duplicate", None, None, None),
-    ]
-    got = [(r.tag, r.action) for r in triage(spark.createDataFrame(rows, ROWS)).collect()]
-    assert got == [
-        ("mislabel_confirmed", "relabel"),
-        (None, None),
-        ("mislabel_uncertain", None),
-        ("outlier_valid", "keep"),
-        ("outlier_invalid", "remove"),
-        ("duplicate_exact", "remove"),
-        ("duplicate_near", "remove"),
-        ("low_quality_corrupt", "remove"),
-        ("low_quality_blur", "keep"),
-        ("low_quality_blur", None),
-        ("outlier_invalid", "remove"),
-        (None, None),
-    ]
-    removed = triage(spark.createDataFrame(rows[:1], ROWS), "remove").first()
-    assert removed.action == "remove"
+@pytest.mark.parametrize(
+    "flag, tag, action",
+    [
+        (("mislabel", 0.95, ["mislabel_confirmed"], None), "mislabel_confirmed", "relabel"),
+        (("mislabel", 0.9, ["mislabel_confirmed"], None), None, None),
+        (("mislabel", None, ["mislabel_confirmed"], None), None, None),
+        (("mislabel", float("nan"), ["mislabel_confirmed"], None), None, None),
+        (("mislabel", 0.95, ["mislabel_uncertain"], "remove"), "mislabel_uncertain", None),
+        (("mislabel", 0.95, ["mislabel_uncertain", "mislabel_confirmed"], None), "mislabel_confirmed", "relabel"),
+        (("outlier", 0.5, ["outlier_valid"], "remove"), "outlier_valid", "keep"),
+        (("outlier", 0.5, ["outlier_odd", None, "outlier_invalid"], None), "outlier_invalid", "remove"),
+        (("outlier", 0.5, ["OUTLIER_VALID", " outlier_valid"], None), None, None),
+        (("duplicate", 0.5, ["duplicate_exact"], None), "duplicate_exact", "remove"),
+        (("duplicate", None, ["duplicate_near"], None), "duplicate_near", "remove"),
+        (("quality", 0.5, ["low_quality_blur", "low_quality_corrupt"], "keep"), "low_quality_corrupt", "remove"),
+        (("quality", 0.5, ["low_quality_blur"], "keep"), "low_quality_blur", "keep"),
+        (("quality", 0.5, ["low_quality_blur"], "relabel"), "low_quality_blur", None),
+        (("quality", 0.5, ["outlier_valid"], "keep"), None, None),
+        (("duplicate", 0.5, [], None), None, None),
+        (("duplicate", 0.5, None, None), None, None),
+        (("other", 0.5, ["duplicate_exact"], None), None, None),
+    ],
+)
+def test_rule_table(spark, flag, tag, action):
+    got = triage(spark.createDataFrame([flag], ROWS)).first()
+    assert (got.tag, got.action) == (tag, action)
 
 
-def test_findings_from_tags_tolerate_empty_and_unknown_tags(spark):
-    d = spark.createDataFrame(
-        [("train", "1", ["Outlier_Valid", "x"], "keep"), ("val", "2", [], "remove"), ("val", "3", None, None), ("val", "4", ["zzz"], "keep")],
-        "split string, image_id string, tags array<string>, action string",
-    )
-    got = {r.image_id: r.finding for r in reviewer_findings(d).collect()}
-    assert got == {"1": "label_correct", "2": None, "3": None, "4": None}
+def test_confirmed_mislabels_can_be_removed(spark):
+    flags = spark.createDataFrame([("mislabel", 0.95, ["mislabel_confirmed"], None)], ROWS)
+    assert triage(flags, "remove").first().action == "remove"
 
 
 def test_review_queue_pages_and_confidence_order(spark):
