@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.splitting import Splitter
+from cleanroom.llm.splitting import Splitter, byte_characters
 
 #: Words whose ids a worker remembers, and the longest of them; beyond the number it starts anew.
 MAX_WORDS = 400_000
@@ -36,13 +36,6 @@ MAX_STEPS = 2_000_000
 SPLIT_CHARS = 1 << 19
 
 
-def byte_characters() -> dict[str, int]:
-    """The character that stands for each byte in a vocabulary file: itself if it is visible, else the next one from U+0100."""
-    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + i): byte for i, byte in enumerate(hidden)}
-
-
 class Vocabulary:
     """Tokens and merges of a byte-level BPE file of the ``tokenizers`` library."""
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cleanroom.llm.splitting import PieceEncoder
+from cleanroom.llm.splitting import PieceEncoder, byte_characters
 from cleanroom.session import scratch_dir
 
 MAGIC = b"TOKPFOR1"
@@ -150,9 +151,10 @@ class TokenFile:
 def _pieces(path: str) -> PieceEncoder:
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return PieceEncoder(lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+    # The merges alone: pieces are split already, and special tokens' names in a text are ordinary text.
+    merge = Tokenizer.from_file(path).model.tokenize
+    letters = {byte: letter for letter, byte in byte_characters().items()}
+    return PieceEncoder(lambda piece: array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes())
 
 
 def piece_encoder(tokenizer_file: str) -> Callable[[], Callable[[str], np.ndarray]]:
