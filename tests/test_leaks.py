@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cleanroom.operators import fingerprints as fp
 from cleanroom.operators import leaks as ops
+from cleanroom.operators.nearest import nearest_training_vectors
 
 FILES = "image_path string, split string, content binary"
 
@@ -214,3 +215,30 @@ def test_approximate_counts_and_quartiles_within_bounds(spark, small_dir):
             for p, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
                 below, upto = sum(x < v for x in s), sum(x <= v for x in s)
                 assert v in s and below - 0.01 * len(s) <= p * len(s) <= upto + 0.01 * len(s)
+
+
+@pytest.mark.parametrize("least", [0.9, 0.99])
+def test_skipped_regions_hold_no_partner(spark, caplog, least):
+    """Groups of similar vectors of two widths: far regions are skipped, and the result equals comparing all pairs."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for width, n in ((24, 1500), (16, 200)):
+        centres = rng.normal(size=(12, width))
+        for i in range(n):
+            vector = centres[i % 12] + rng.normal(scale=rng.choice([0.02, 0.2, 0.6]), size=width)
+            rows.append((f"{width}/{i:04}", "val" if i // 12 % 3 else "train", vector.tolist()))
+    vectors = spark.createDataFrame(rows, "image_path string, split string, embedding array<double>")
+    caplog.set_level("INFO", "cleanroom.operators.nearest")
+    found = nearest_training_vectors(vectors, least, block_bytes=4000, pivots=40)
+    want = {}
+    for width in (24, 16):
+        unit = {path: np.array(v) / np.linalg.norm(v) for path, _, v in rows if len(v) == width}
+        train = sorted(path for path, split, _ in rows if split == "train" and path in unit)
+        matrix = np.array([unit[path] for path in train])
+        for path, split, _ in rows:
+            if split == "val" and path in unit:
+                scores = matrix @ unit[path]
+                if scores.max() >= least:
+                    want[path] = (train[int(np.round(scores, 9).argmax())], round(float(scores.max()), 6))
+    assert want and {r.test_image: (r.train_image, round(r.similarity, 6)) for r in found.collect()} == want
+    assert float(caplog.messages[-1].split("; ")[1].split("%")[0]) < 40
