@@ -215,6 +215,24 @@ def diff_decisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return j.select("split", "image_id", status.alias("status"), "old_action", "new_action")
 
 
+def compare_manifests(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What became of the rows of each ``(image_path, vl_flag_type)`` between two saved manifests.
+
+    Rows that are equal in all fifteen columns are paired one to one, repeats
+    included, and null equals null: ``unchanged`` counts these pairs.  Remaining old
+    and new rows pair up as ``changed`` as far as they go; the rest are ``dropped``
+    or ``added``.  Both steps are counts, so no row is ever joined with another.
+    """
+    sides = [m.select(*MANIFEST_COLUMNS, F.lit(side).alias("_new")) for side, m in ((0, old), (1, new))]
+    rows = sides[0].unionByName(sides[1]).groupBy(*MANIFEST_COLUMNS).agg(F.count_if(F.col("_new") == 0).alias("_o"), F.count_if(F.col("_new") == 1).alias("_n"))
+    paired = F.least("_o", "_n")
+    left = rows.groupBy("image_path", "vl_flag_type").agg(
+        F.sum(paired).alias("unchanged"), F.sum(F.col("_o") - paired).alias("_o"), F.sum(F.col("_n") - paired).alias("_n")
+    )
+    changed = F.least("_o", "_n")
+    return left.select("image_path", "vl_flag_type", "unchanged", changed.alias("changed"), (F.col("_o") - changed).alias("dropped"), (F.col("_n") - changed).alias("added"))
+
+
 def validate_decisions(decisions: DataFrame, flags: DataFrame) -> DataFrame:
     """Rule violations of the latest decisions: ``split, image_id, violation, detail``.
 

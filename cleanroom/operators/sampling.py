@@ -166,6 +166,26 @@ def inject_neighbor_noise(
     )
 
 
+def confusions(predictions: DataFrame, most: int = 8) -> DataFrame:
+    """Which classes a model takes each class for: ``label, predictions, errors, neighbours, times``.
+
+    ``predictions`` has ``label`` and ``ranked``, whose first entry is the predicted
+    class; equal rows count once, and rows without either don't count.  ``neighbours``
+    lists the most frequent wrong classes, at most ``most``, ties in string order, and
+    ``times`` how often each was predicted.  Counts per pair of classes come first, so
+    a class with many errors is small before its list is made.
+    """
+    known = predictions.distinct().select("label", F.try_element_at("ranked", F.lit(1)).alias("predicted")).where("label IS NOT NULL AND predicted IS NOT NULL")
+    pairs = known.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("times"))
+    wrong = F.col("predicted") != F.col("label")
+    place = F.row_number().over(Window.partitionBy("label").orderBy((~wrong).cast("int"), F.desc("times"), "predicted"))
+    listed = F.when(wrong & (F.col("place") <= most), F.struct("place", "predicted", "times"))
+    lists = pairs.withColumn("place", place).groupBy("label").agg(
+        F.sum("times").alias("predictions"), F.sum(F.when(wrong, F.col("times")).otherwise(0)).alias("errors"), F.array_sort(F.collect_list(listed)).alias("found")
+    )
+    return lists.select("label", "predictions", "errors", F.col("found.predicted").alias("neighbours"), F.col("found.times").alias("times"))
+
+
 def noise_manifest(
     noisy: DataFrame,
     pattern: str,

@@ -16,6 +16,7 @@ from cleanroom.functions.vocab import METHOD_EXACT
 from cleanroom.operators import fingerprints as fp
 from cleanroom.operators import leaks as ops
 from cleanroom.operators.images import default_model, fingerprint_images, image_embeddings, perceptual_hashes, quarantined
+from cleanroom.operators.run_totals import add_runs, running_totals
 from cleanroom.plans.shared import layer
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
@@ -426,3 +427,9 @@ def detect_leaks_in_folders(
         exact.alias("exact_train_image"), F.min_by("method", ops.method_rank(F.col("method"))).alias("best_method")
     )
     return sums.where(F.col("split") == VAL).select(F.col("image_path").alias("test_image")).join(best, "test_image", "left")
+
+
+def leak_totals(runs: DataFrame, reports: DataFrame, folder: str) -> DataFrame:
+    """Add a series of leak checks to the summaries in ``folder``; running totals of all runs there."""
+    add_runs(runs, reports, folder)
+    return running_totals(runs.sparkSession, folder)

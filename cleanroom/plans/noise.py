@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from cleanroom.functions.splits import TRAIN, resolve_split
 from cleanroom.operators import sampling as smp
 from cleanroom.plans.shared import layer
-from cleanroom.sources.tables import read_table
+from cleanroom.session import scratch_dir
+from cleanroom.sources import sinks
+from cleanroom.sources.tables import read_table, table_path
 
 RATE = 0.20
 DETECTION_RATE = 0.80
@@ -75,3 +77,26 @@ def inject_neighbor_noise(spark: SparkSession, root: str, rate: float = RATE, se
 def noise_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows of the labels left changed after injection and partial repair."""
     return smp.noise_manifest(repaired_labels(spark, root), "uniform", RATE, SEED)
+
+
+def learn_class_neighbours(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The classes that a model's predictions most often confuse with each class, with counts.
+
+    The lists are also written to ``out_dir`` as a ``class_neighbours`` table, from which
+    ``inject_neighbor_noise`` makes errors like the model's own.
+    """
+    learned = smp.confusions(read_table(spark, root, "predictions"))
+    sinks.write_parquet(learned.select("label", "neighbours"), table_path(out_dir or scratch_dir(spark, "class_neighbours"), "class_neighbours"))
+    return learned
+
+
+LEARN_CLASS_NEIGHBOURS_SQL = """
+WITH p AS (SELECT label, ranked[1] AS predicted FROM (SELECT DISTINCT * FROM predictions) WHERE label IS NOT NULL AND ranked[1] IS NOT NULL),
+n AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY times DESC, predicted) AS place
+  FROM (SELECT label, predicted, count(*) AS times FROM p WHERE label <> predicted GROUP BY ALL)
+)
+SELECT t.*, coalesce(neighbours, []) AS neighbours, coalesce(times, []) AS times
+FROM (SELECT label, count(*) AS predictions, count(*) FILTER (WHERE label <> predicted) AS errors FROM p GROUP BY label) t
+LEFT JOIN (SELECT label, list(predicted ORDER BY place) AS neighbours, list(times ORDER BY place) AS times FROM n WHERE place <= 8 GROUP BY label) l USING (label)
+"""

@@ -372,10 +372,15 @@ GROUP BY ks.k, sc.scope
 """
 
 
+def cleaning_changes(spark: SparkSession, root: str) -> DataFrame:
+    confirmed = decisions(spark, root).where(F.array_contains("tags", "mislabel_confirmed"))
+    return cl.cleaning_changes(keys(spark, root), cleaned(spark, root), leaked_files(spark, root), confirmed)
+
+
 def cleaning_summary(spark: SparkSession, root: str) -> DataFrame:
     """Sizes before and after cleaning and what changed, per split and overall."""
-    confirmed = decisions(spark, root).where(F.array_contains("tags", "mislabel_confirmed"))
-    return cl.cleaning_summary(keys(spark, root), cleaned(spark, root), leaked_files(spark, root), confirmed)
+    splits = spark.createDataFrame([(split,) for split in cl.SPLITS], "split string")
+    return cl.count_changes(cleaning_changes(spark, root), splits)
 
 
 CLEANING_SUMMARY_SQL = f"""

@@ -37,7 +37,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,11 +45,11 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def _move_single_part(spark: SparkSession, folder: str, target: str) -> str:
     """Move the one data file that a single-task write left in ``folder`` to ``target``."""
-    p, fs = _hadoop_path(spark, folder)
+    p, fs = hadoop_path(spark, folder)
     parts = [s.getPath() for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {folder}, found {len(parts)}")
-    tp, _ = _hadoop_path(spark, target)
+    tp, _ = hadoop_path(spark, target)
     if fs.exists(tp):
         raise FileExistsError(target)
     if not fs.rename(parts[0], tp):
