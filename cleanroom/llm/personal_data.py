@@ -14,7 +14,9 @@ the span further from the edge of its window wins.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 from cleanroom.llm.sequence_tagger import Tagger, char_ids
 
 KINDS = ("email", "ip", "card", "phone")
+#: Each pattern reads a character a few times at most: runs are matched from their start, and never given back.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)"),
-    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+_MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _DIGIT = re.compile(r"[0-9]")
 _SIGN = re.compile(r"[0-9@]")
 
@@ -56,15 +60,30 @@ def _valid(kind: str, text: str) -> bool:
         return True
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part[-4:]) <= 255 for part in re.findall("[0-9]+", text))
-    digits = "".join(_DIGIT.findall(text))
-    return 16 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 8 <= len(digits) <= 15
+    n_digits = sum(map(text.count, "0123456789"))
+    return 16 <= n_digits <= 19 and _luhn("".join(_DIGIT.findall(text))) if kind == "card" else 8 <= n_digits <= 15
+
+
+def _emails(text: str) -> Iterator[Span]:
+    """From each at sign, the name before it, back to where the last address ended, and the domain after it."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(_MAILBOX))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield "email", start, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Kind, start and end of what the patterns find, by kind and start; matches that fail their check are dropped."""
-    has_digit = _DIGIT.search(text) is not None
-    needs = {"email": "@" in text, "ip": has_digit, "card": has_digit, "phone": has_digit and "+" in text}
-    return [(kind, *m.span()) for kind in KINDS if needs[kind] for m in _PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    spans = list(_emails(text))
+    if _DIGIT.search(text):
+        kinds = KINDS[1:] if "+" in text else KINDS[1:-1]
+        spans += [(kind, *m.span()) for kind in kinds for m in _PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+    return spans
 
 
 def _written_otherwise(kind: str, text: str, rng: np.random.Generator) -> str:
@@ -77,6 +96,8 @@ def _written_otherwise(kind: str, text: str, rng: np.random.Generator) -> str:
     digits = "".join(_DIGIT.findall(text))
     if kind == "card":
         return ("-", ".", "/")[way].join(digits[i : i + 4] for i in range(0, len(digits), 4))
+    if rng.random() < 0.3:  # a number within a country
+        return (f"{digits[-9:-6]} {digits[-6:-3]} {digits[-3:]}", f"0{digits[-8:-4]} {digits[-4:]}", f"{digits[-8:-4]}-{digits[-4:]}")[way]
     return (f"({digits[-10:-7]}) {digits[-7:-4]}-{digits[-4:]}", f"{digits[-10:-7]}-{digits[-7:-4]}-{digits[-4:]}", f"00{digits[:-7]} {digits[-7:]}")[way]
 
 
@@ -128,12 +149,13 @@ def train_tagger(docs: DataFrame, texts: int = TRAINING_TEXTS, seed: int = 0) ->
 
 
 def _windows(text: str) -> list[int]:
-    """Starts of the windows that hold a digit or an at sign."""
-    found: set[int] = set()
-    for m in _SIGN.finditer(text):
-        k = m.start() // STRIDE
-        found.update((k * STRIDE, max(k - 1, 0) * STRIDE))
-    return sorted(found)
+    """Starts of the windows that hold a digit or an at sign.
+
+    Spans begin and end between words, so a window inside one long word has none.
+    """
+    signs = {start for start in range(0, len(text), STRIDE) if _SIGN.search(text, start, start + STRIDE)}
+    found = sorted(signs | {max(start - STRIDE, 0) for start in signs})
+    return found if len(text) <= WINDOW else [start for start in found if not text[start : start + WINDOW].isalnum()]
 
 
 def _labelled(labels: np.ndarray) -> Iterator[tuple[str, int, int]]:
@@ -153,7 +175,11 @@ def _labelled(labels: np.ndarray) -> Iterator[tuple[str, int, int]]:
 
 def reconcile(text: str, fixed: list[Span], found: list[tuple[int, Span]]) -> list[Span]:
     """``fixed`` and the spans of ``found`` (distance to the window's edge, span) that fit beside them."""
-    taken = [(start, end) for _, start, end in fixed]
+    # Kinds of fixed spans may overlap each other; what is free is known from their starts and greatest ends so far.
+    taken = sorted((start, end) for _, start, end in fixed)
+    ends = list(accumulate((end for _, end in taken), max))
+    starts = [start for start, _ in taken]
+    own: list[tuple[int, int]] = []
     added = []
     for _, (kind, start, end) in sorted(found, key=lambda x: (-x[0], x[1])):
         while start < end and text[start].isspace():
@@ -161,17 +187,16 @@ def reconcile(text: str, fixed: list[Span], found: list[tuple[int, Span]]) -> li
         while start < end and text[end - 1].isspace():
             end -= 1
         cuts_word = start and text[start - 1].isalnum() or end < len(text) and text[end].isalnum()
-        if start == end or cuts_word or any(start < b and a < end for a, b in taken):
+        before, own_before = bisect_left(starts, end), bisect_left(own, (end,))
+        if start == end or cuts_word or before and ends[before - 1] > start or own_before and own[own_before - 1][1] > start:
             continue
         inside = text[start:end]
         if kind == "email":
             formed = re.search(r"\w\s*@\s*[\w-]+\s*\.", inside) is not None
         else:
             formed = not re.search(r"[^\W\d_]", inside) and (kind != "ip" or len(re.findall("[0-9]+", inside)) == 4)
-        if kind == "phone":  # without a plus sign, fewer digits are rather a date or a count
-            formed = formed and len(_DIGIT.findall(inside)) >= 10
         if formed and _valid(kind, inside):
-            taken.append((start, end))
+            insort(own, (start, end))
             added.append((kind, start, end))
     return sorted([*fixed, *added], key=lambda s: (KINDS.index(s[0]), s[1]))
 

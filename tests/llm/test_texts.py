@@ -1,8 +1,11 @@
 """Quality rules, languages and personal data, on made-up texts and held-out documents."""
 
 import random
+import re
+import time
 
 import numpy as np
+import pytest
 
 from cleanroom.llm import language, personal_data, quality
 from cleanroom.llm.sequence_tagger import Tagger, char_ids
@@ -53,6 +56,41 @@ def test_patterns_and_their_checks():
     assert spans == [("email", "a.b+c@mail.example.org"), ("ip", "10.0.0.255"), ("card", "4000-0012-3456-7899"), ("phone", "+1 (555) 010-9999")]
 
 
+def plain_spans(text):
+    """The patterns as they are defined, tried from every position."""
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(x) <= 255 for x in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 16 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 8 <= len(digits(t)) <= 15),
+    }
+    return [(kind, *m.span()) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+
+
+def test_patterns_equal_their_definition():
+    rng = random.Random(6)
+    parts = ["a", "Z", "@", ".", ".", "-", "+", "%", "_", " ", "1", "25", "0", "(", ")", "é", "\n", "1.1.", "4000001234567899", "a@b.c", "+1 555"]
+    for _ in range(20_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(25)))
+        assert personal_data.pattern_spans(text) == plain_spans(text)
+
+
+@pytest.mark.parametrize("text", ["1" * 10**6, "@" + "a" * 10**6, "a" * 10**6 + "@", "+1" + " " * 10**6, "1 " * 10**6])
+def test_long_runs_take_no_time(text):
+    start = time.monotonic()
+    assert personal_data.pattern_spans(text) == []
+    assert time.monotonic() - start < 10
+
+
+def test_spans_are_reconciled_by_their_distance_from_the_edge():
+    text = "x 555 010 9999 y 10.0.0.1"
+    fixed = [("ip", 17, 25)]
+    found = [(5, ("phone", 2, 10)), (20, ("phone", 2, 14)), (30, ("phone", 15, 25)), (1, ("card", 2, 14))]
+    assert personal_data.reconcile(text, fixed, found) == [("ip", 17, 25), ("phone", 2, 14)]
+
+
 def test_tagger_adds_looser_forms(spark, small_dir, odd_docs, no_docs):
     docs = spark.read.parquet(f"{small_dir}/../sf0.01/documents.parquet")
     tagger = personal_data.train_tagger(docs)

@@ -1,6 +1,7 @@
 """Page texts, and archives with damage made for the test."""
 
 import random
+import time
 import zlib
 
 import pyarrow as pa
@@ -25,6 +26,19 @@ def test_blocks(page, blocks):
     assert html_text.page_blocks(page)[0] == blocks
 
 
+@pytest.mark.parametrize("page", ["<" + "a" * 10**6, '<a ">" ' * 10**5, "<a b='" * 10**5, "<article>&#" + "9" * 10**6])
+def test_broken_markup_takes_no_time(page):
+    start = time.monotonic()
+    html_text.page_blocks(page)
+    assert time.monotonic() - start < 10
+
+
+def test_tags_after_an_open_one_still_count():
+    page = "<article><p>one</p><a title=\"x><p>two</p><p class='ad'>buy</p><b title='>'>three</b> &#00000000065;</article><nav>menu</nav>"
+    assert html_text.page_blocks(page)[0] == ["one", "two", "three A"]
+    assert html_text.page_blocks(f"<p>&#{'0' * 2000}65; &#{'9' * 5000};")[0] == ["A \ufffd"]
+
+
 def test_runs_repeated_on_a_host_go(spark):
     shared = "Welcome to the one site that has all you want"
     rows = [(i, f"http://u@Host.example:80/{i}", f"<div>{shared}</div><div>{i} stands alone</div>") for i in range(3)]
