@@ -146,8 +146,9 @@ def score_quality(
     max_char_distance: float = 0.3,
     max_word_distance: float = 0.5,
     min_words: int = 50,
+    into: str = "quality",
 ) -> DataFrame:
-    """``docs`` (with ``text`` and ``lang``) and a struct ``quality``.
+    """``docs`` (with ``text`` and ``lang``) and a struct named ``into``.
 
     It has ``n_words``; ``word_chars``, code points in words; ``n_symbols``;
     ``n_dup_lines``, lines equal to an earlier one; ``n_repeat_words``, words in
@@ -155,9 +156,9 @@ def score_quality(
     30 % in repeated windows); ``char_distance`` and ``word_distance`` from the
     language's reference; and ``kept``.  Null texts have no words and fail.  Rows
     without ``lang`` are a language of their own.  The distances of texts under
-    ``min_words`` words don't count.  A column named ``quality`` is replaced.
+    ``min_words`` words don't count.  A column named like ``into`` is replaced.
     """
-    columns = [c for c in docs.columns if c != "quality"]
+    columns = [c for c in docs.columns if c != into]
     by_lang = references(docs)
 
     def score(batches):
@@ -175,7 +176,7 @@ def score_quality(
     kinds = dict.fromkeys(_COUNTS, "long") | {"base_failed": "boolean", "char_distance": "double", "word_distance": "double", "kept": "boolean"}
     schema = rows.select("row", "text", *(F.lit(None).cast(kind).alias(c) for c, kind in kinds.items())).schema
     kept = [F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in columns]
-    return rows.mapInArrow(score, schema).select(*kept, F.struct(*kinds).alias("quality"))
+    return rows.mapInArrow(score, schema).select(*kept, F.struct(*kinds).alias(into))
 
 
 def rated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
