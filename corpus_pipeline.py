@@ -31,34 +31,46 @@ def _recounted(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(columns)
 
 
+def _new_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has such a column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep; those without a text go."""
     _tuned(spark)
-    return score_quality(docs).where("quality.kept").select(docs.columns)
+    score = _new_name(docs, "quality")
+    return score_quality(docs, into=score).where(f"`{score}`.kept").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that stand in an earlier one; those with nothing else go."""
+    """Documents without passages that stand in an earlier one; those with nothing else go.
+
+    Null and empty texts repeat nothing and stay.
+    """
     _tuned(spark)
-    kept = remove_repeated_lines(docs, removed="_removed").where(r"_removed = 0 OR text RLIKE '[^ \t-\r]'")
+    removed = _new_name(docs, "_removed")
+    kept = remove_repeated_lines(docs, removed=removed).where(rf"`{removed}` = 0 OR text RLIKE '[^ \t-\r]'")
     return _recounted(kept, docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates; null and empty texts are in no group and stay."""
     _tuned(spark)
     return keep_one_of_each(docs)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of the benchmark; those that are mostly benchmark go."""
+    """Documents without passages of the benchmark; those that are mostly benchmark go, null texts stay."""
     _tuned(spark)
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     return _recounted(decontaminate(docs, items), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text that they decode to."""
+    """Token ids of each document, and the text that they decode to; a null text counts as empty."""
     _tuned(spark)
     coded = encode_texts(docs.select("doc_id", "text"), multilingual_ranks(), decoded="text")
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids", "text")
