@@ -11,6 +11,7 @@ from cleanroom.operators import cleaning as cl
 from cleanroom.operators import manifest as mf
 from cleanroom.plans import review
 from cleanroom.plans.review import BUILD_MANIFEST_SQL
+from cleanroom.plans.shared import forget_folder
 from cleanroom.session import scratch_dir
 from cleanroom.sources import artifacts as art
 from cleanroom.sources import sinks
@@ -79,11 +80,16 @@ def compare_datasets(spark: SparkSession, datasets: dict[str, str], out_dir: str
     Writes each dataset's removal lists and relabel maps into a folder of its name, and the report to ``comparison.csv``.
     """
     out_dir = out_dir or scratch_dir(spark, "compare_datasets")
+    counts = {}
     for name, root in datasets.items():
         removals = review.removals(spark, root)
         for split in sorted(row.split for row in removals.select("split").distinct().collect()):
             art.write_removal_list(removals.where(F.col("split") == split).select("image_id"), f"{out_dir}/{name}/removals_{split}.txt")
         art.write_relabel_map(review.relabel_map(spark, root), f"{out_dir}/{name}/relabel")
-    report = cl.compare_datasets({name: review.cleaning_changes(spark, root) for name, root in datasets.items()}).persist()
+        # A few numbers: written, so that no plan spans more than one dataset.
+        changes = review.cleaning_changes(spark, root)
+        counts[name] = spark.read.schema(changes.schema).parquet(sinks.write_parquet(changes.coalesce(1), f"{out_dir}/{name}/changes"))
+        forget_folder(spark, root)
+    report = cl.compare_datasets(counts).persist()
     sinks.write_csv(report, f"{out_dir}/comparison.csv", single_file=True, order_by=["dataset", "split"])
     return report

@@ -49,3 +49,9 @@ def forget(spark: SparkSession) -> None:
     """Drop every layer of ``spark`` (they are also unpersisted)."""
     for key in [k for k in _LAYERS if k[0] == id(spark)]:
         _LAYERS.pop(key).unpersist()
+
+
+def forget_folder(spark: SparkSession, root: str) -> None:
+    """Drop the layers of one table folder, when a job is done with it and goes on to others."""
+    for key in [k for k in _LAYERS if k[0] == id(spark) and k[2] == root.rstrip("/")]:
+        _LAYERS.pop(key).unpersist()

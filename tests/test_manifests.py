@@ -145,7 +145,7 @@ def test_empty_manifest_can_be_stored(spark, tmp_path):
 
 def test_datasets_add_up(spark):
     """One dataset with a removed file and a relabelled one, one without any file."""
-    changes = spark.createDataFrame([("train", c) for c in ("before", "before", "before", "after", "after_relabelled", "confirmed")] + [("val", "before"), ("val", "after")], "split string, change string")
+    changes = spark.createDataFrame([("train", c) for c in ("before", "before", "before", "after", "after_relabelled", "confirmed")] + [("val", "before"), ("val", "after")], "split string, change string").withColumn("files", F.lit(1))
     got = {(r.dataset, r.split): tuple(r)[2:] for r in cl.compare_datasets({"b": changes, "a": changes.where("false")}).collect()}
     assert len(got) == 9 and got["b", "all"] == (4, 3, 1, -25.0, 1, 0, 1) and got["a", "all"] == (0, 0, 0, None, 0, 0, 0)
     assert all(got["all", split] == got["b", split] for split in cl.SPLITS)
