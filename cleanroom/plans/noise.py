@@ -10,6 +10,8 @@ results cannot be stated as fixed SQL; the tests check their laws instead.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,43 @@ def noise_manifest(spark: SparkSession, root: str) -> DataFrame:
     return smp.noise_manifest(repaired_labels(spark, root), "uniform", RATE, SEED)
 
 
+#: Share of noisy labels, and share of those restored, by experiment of the label-noise study.
+EXPERIMENTS = {
+    "clean": (0.0, 0.0),
+    "noise_20": (0.20, 0.0),
+    "noise_20_cleaned": (0.20, 0.80),
+    "noise_40": (0.40, 0.0),
+    "noise_40_cleaned": (0.40, 0.60),
+}
+
+
+def noise_experiment_labels(spark: SparkSession, root: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    """Whole preparation of a label-noise study: the training labels of every experiment in ``EXPERIMENTS``.
+
+    Writes them below ``out_dir`` as ``labels``, with a folder per experiment, and the labels left changed as
+    ``noise_manifests``, with a folder per experiment with noise.  A cleaned experiment has the noisy files of its partner.
+    """
+    out_dir = out_dir or scratch_dir(spark, "noise_experiments")
+    tables = []
+    for name, (rate, restored) in EXPERIMENTS.items():
+        if restored:
+            labels = repaired_labels(spark, root, rate, restored, seed)
+        elif rate:
+            labels = noisy_labels(spark, root, rate, seed).withColumn("restored", F.lit(False))
+        else:
+            labels = train_samples(spark, root).select("*", F.col("label").alias("original_label"), F.lit(False).alias("noisy"), F.lit(False).alias("restored"))
+        tables.append(labels.select(F.lit(name).alias("experiment"), "image_path", "image_id", "original_label", "label", "noisy", "restored"))
+    every = reduce(DataFrame.unionByName, tables)
+    sinks.write_parquet(every, f"{out_dir}/labels", partition_by=["experiment"])
+    written = spark.read.schema(every.schema).parquet(f"{out_dir}/labels").select(every.columns)
+    manifests = [
+        smp.noise_manifest(written.where(F.col("experiment") == name), "uniform", rate, seed).withColumn("experiment", F.lit(name))
+        for name, (rate, _) in EXPERIMENTS.items() if rate
+    ]
+    sinks.write_parquet(reduce(DataFrame.unionByName, manifests), f"{out_dir}/noise_manifests", partition_by=["experiment"])
+    return written
+
+
 def learn_class_neighbours(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The classes that a model's predictions most often confuse with each class, with counts.
 
