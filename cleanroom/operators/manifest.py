@@ -166,16 +166,12 @@ def manifest_breakdown(manifest: DataFrame) -> DataFrame:
     return counts.orderBy("dimension", F.col("rows").desc(), F.col("value").asc_nulls_last())
 
 
-def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "id") -> DataFrame:
-    """One page of the review queue in id order (or most confident first), with 1-based positions.
-
-    A page is a top-k: each task keeps its best ``(page + 1) * size`` rows and
-    only those are merged, so the whole manifest is never sorted in one place.
-    """
+def queue_order(by: str = "id") -> list[Column]:
+    """Order of the review queue, by id or most confident first; only equal rows tie."""
     if by not in ("id", "confidence"):
         raise ValueError("by must be 'id' or 'confidence'")
     lead = [F.col("vl_confidence").desc_nulls_last()] if by == "confidence" else []
-    order = lead + [
+    return lead + [
         F.col("image_id").asc_nulls_last(),
         F.col("image_path").asc_nulls_last(),
         F.col("vl_flag_type").asc_nulls_last(),
@@ -184,10 +180,12 @@ def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "
         F.col("original_label").asc_nulls_last(),
         F.col("vl_suggested_label").asc_nulls_last(),
     ]
-    top = manifest.orderBy(*order).limit((page + 1) * size)
-    ranked = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)))
-    return ranked.where(F.col("pos") > page * size).select(
-        F.col("pos").cast("int"),
+
+
+def queue_rows(ranked: DataFrame) -> DataFrame:
+    """What a reviewer needs to judge each flag, with its place ``pos`` in the queue."""
+    return ranked.select(
+        "pos",
         "image_id",
         "image_path",
         "vl_flag_type",
@@ -198,6 +196,19 @@ def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "
     )
 
 
+def review_queue(manifest: DataFrame, page: int = 0, size: int = 50, by: str = "id") -> DataFrame:
+    """One page of the review queue in id order (or most confident first), with 1-based positions.
+
+    A page is a top-k: each task keeps its best ``(page + 1) * size`` rows and
+    only those are merged, so the whole manifest is never sorted in one place.
+    For pages far down a long queue, store it once with ``StoredQueue``.
+    """
+    order = queue_order(by)
+    top = manifest.orderBy(*order).limit((page + 1) * size)
+    ranked = top.withColumn("pos", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return queue_rows(ranked.where(F.col("pos") > page * size))
+
+
 def diff_decisions(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Compare two decision tables keyed by ``(split, image_id)``."""
     a = earlier.select("split", "image_id", F.col("action").alias("old_action"), F.col("new_label").alias("_old_label"),

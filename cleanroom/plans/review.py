@@ -23,6 +23,7 @@ from cleanroom.plans.leaks import DETECT_LEAKS_SQL, SPLIT_SQL
 from cleanroom.plans.shared import layer
 from cleanroom.session import scratch_dir
 from cleanroom.sources import sinks
+from cleanroom.sources.stored_queue import StoredQueue
 from cleanroom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -198,6 +199,29 @@ SELECT * FROM (
 ) WHERE pos <= 50
 """
 
+
+def review_queue_pages(spark: SparkSession, root: str, folder: str | None = None, size: int = 50) -> DataFrame:
+    """Store the whole review queue, and list its pages with their first and last file, to deal them out to reviewers.
+
+    ``StoredQueue(spark, folder).page(n)`` then opens any of them.
+    """
+    queue = StoredQueue(spark, folder or f"{scratch_dir(spark, 'review_queue')}/queue")
+    queue.write(manifest(spark, root))
+    page = F.floor((F.col("pos") - 1) / size).alias("page")
+    return queue.read().groupBy(page).agg(
+        F.count(F.lit(1)).alias("flags"), F.min_by("image_id", "pos").alias("first_image_id"), F.max_by("image_id", "pos").alias("last_image_id")
+    )
+
+
+REVIEW_QUEUE_PAGES_SQL = f"""
+WITH q AS (
+  SELECT image_id, row_number() OVER (ORDER BY image_id NULLS LAST) - 1 AS place, count(*) OVER () AS total FROM ({BUILD_MANIFEST_SQL})
+)
+SELECT place // 50 AS page, count(*) AS flags, max(image_id) FILTER (WHERE place % 50 = 0) AS first_image_id,
+       max(image_id) FILTER (WHERE place % 50 = 49 OR place = total - 1) AS last_image_id
+FROM q GROUP BY 1
+"""
+
 DIFF_CUTOFF = "2026-04-15 00:00:00"
 
 
