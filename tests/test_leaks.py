@@ -242,3 +242,18 @@ def test_skipped_regions_hold_no_partner(spark, caplog, least):
                     want[path] = (train[int(np.round(scores, 9).argmax())], round(float(scores.max()), 6))
     assert want and {r.test_image: (r.train_image, round(r.similarity, 6)) for r in found.collect()} == want
     assert float(caplog.messages[-1].split("; ")[1].split("%")[0]) < 40
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_rows_are_never_broadcast(spark):
+    """Exploded and packed rows look small to Spark's estimates; joins must shuffle them all the same."""
+    from cleanroom.operators.skew import spread_join
+
+    left = spark.range(100).selectExpr("id AS a", "explode(sequence(0, 9)) AS k")
+    right = spark.range(100).selectExpr("id AS b", "explode(sequence(0, 9)) AS k")
+    pairs = spread_join(left, right, ["k"])
+    assert "Broadcast" not in _plan(pairs)
+    assert pairs.count() == 10 * 100 * 100
