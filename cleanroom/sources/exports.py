@@ -67,11 +67,13 @@ def read_cluster_export(spark: SparkSession, path: str | list[str]) -> DataFrame
         .withColumn("file", F.col("_metadata.file_path"))
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    wrapped = raw.where(F.col("clusters").isNotNull() | F.col("duplicates").isNotNull()).select(
+    # The wrapper's name is settled first, else every cluster's row would carry the whole array along.
+    arrays = raw.where(F.col("clusters").isNotNull() | F.col("duplicates").isNotNull()).select(
         "file",
         F.when(F.col("clusters").isNotNull(), F.lit("clusters")).otherwise(F.lit("duplicates")).alias("wrapper"),
-        F.posexplode(F.coalesce("clusters", "duplicates")).alias("index", "c"),
+        F.coalesce("clusters", "duplicates").alias("_all"),
     )
+    wrapped = arrays.select("file", "wrapper", F.posexplode("_all").alias("index", "c"))
     wrapped = wrapped.select("file", "wrapper", F.col("index").cast("long"), "c.*")
     elements = raw.where(F.col("clusters").isNull() & F.col("duplicates").isNull())
     # Elements of a bare array keep file order inside the file's single task.

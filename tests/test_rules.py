@@ -166,3 +166,14 @@ def test_conflict_report_and_summary(spark):
     assert rows(cops.label_conflict_report(m, v), "image_path", "current_label", "num_different_labels") == [("train/1", "cat", 3), ("val/2", "dog", 3), ("val/3", "", 3)]
     assert rows(cops.cluster_leak_pairs(m, v), "val_member", "train_member") == sorted([(1, 0), (2, 0), (1, 0)], key=repr)
     assert rows(cops.cluster_summary(table, m, v)) == [(2, 2, 1, 1, 1, 2, 1)]
+
+
+def test_clusters_of_a_wrapped_export_do_not_carry_the_whole_array(spark, tmp_path):
+    """Rows of the exploded array hold the file, the wrapper and one cluster only."""
+    path = tmp_path / "export.json"
+    path.write_text('{"clusters": [{"cluster_id": "a", "images": [{"id": "1"}]}, {"cluster_id": "b", "images": []}]}')
+    export = read_cluster_export(spark, str(path))
+    plan = export._jdf.queryExecution().optimizedPlan().toString()
+    generate = next(line for line in plan.splitlines() if "Generate posexplode" in line)
+    assert "coalesce" not in generate
+    assert rows(export, "wrapper", "index", "cluster_id") == [("clusters", 0, "a"), ("clusters", 1, "b")]
