@@ -257,3 +257,23 @@ def test_packed_rows_are_never_broadcast(spark):
     pairs = spread_join(left, right, ["k"])
     assert "Broadcast" not in _plan(pairs)
     assert pairs.count() == 10 * 100 * 100
+
+
+def test_signatures_grow_with_the_training_split():
+    """Few vectors keep 16 bits; more bits keep chance meetings rare, and more tables keep the misses at 2%."""
+    assert ops.signature_layout(5_000, 0.95) == (20, 16)
+    tables, bits = ops.signature_layout(3_000_000, 0.95)
+    assert bits == 18
+    assert (1 - (1 - np.arccos(0.95) / np.pi) ** bits) ** tables <= 0.02
+
+
+def test_chance_meetings_never_fetch_vectors(spark):
+    """With one-bit signatures nearly all pairs meet; only the close one goes on to the exact comparison."""
+    rng = np.random.default_rng(3)
+    units = rng.standard_normal((60, 64))
+    units[59] = units[0] + 0.01  # made-up near copy of the first vector
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(f"f{i:02}", "train" if i < 40 else "val", u.tolist()) for i, u in enumerate(units)]
+    df = spark.createDataFrame(rows, "image_path string, split string, unit array<double>")
+    found = ops.cosine_leaks_approx(df, 0.95, tables=8, bits=1).collect()
+    assert [(r.train_image, r.test_image) for r in found] == [("f00", "f59")]
