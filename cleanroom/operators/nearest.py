@@ -37,7 +37,7 @@ PIVOTS = 256
 # Room for rounding when angles are compared.
 ANGLE_MARGIN = 1e-6
 # Rows of each side in one matrix product.
-TILE_ROWS = 2048
+TILE_ROWS = 1024
 
 _BEST_SCHEMA = "test_image string, train_image string, score double, similarity double"
 _BEST_ARROW = pa.schema(
