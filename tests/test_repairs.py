@@ -97,9 +97,11 @@ def test_relabel_map_is_one_ordered_object(spark, tmp_path):
 
 def test_unusable_flags_keep_their_review_decisions(spark, small_dir, tmp_path):
     """A confidence outside 0 to 1 spoils the flag, not what reviewers decided about the file."""
-    folder = shutil.copytree(small_dir, tmp_path / "tables")
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in set(os.listdir(small_dir)) - {"flag_export.parquet"}:
+        os.symlink(f"{small_dir}/{name}", folder / name)
     flags = spark.read.parquet(f"{small_dir}/flag_export.parquet").withColumn("confidence", F.lit(1.5))
-    os.remove(folder / "flag_export.parquet")
     flags.write.parquet(f"file:{folder}/flag_export.parquet")
     rows = lambda df: sorted(map(tuple, df.collect()), key=repr)
     assert rows(artifacts.review_and_clean(spark, str(folder))) == rows(review.clean_dataset(spark, str(folder)))
