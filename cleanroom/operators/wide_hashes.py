@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import reduce
+from operator import add
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +66,12 @@ def wide_hash_pairs(left: DataFrame, right: DataFrame, threshold: int, bits: int
     blocks, r = choose_blocks(bits, threshold, right.agg(F.approx_count_distinct("h")).first()[0])
     choices = list(itertools.combinations(range(len(blocks)), r))
     keys = ", ".join(f"named_struct('k', {k}, 'v', xxhash64({', '.join(_block('h', *blocks[b]) for b in choice)}))" for k, choice in enumerate(choices))
-    met = spread_join(left.selectExpr("h AS h_left", f"inline(array({keys}))"), right.selectExpr("h AS h_right", f"inline(array({keys}))"), ["k", "v"])
     words = range(-(-bits // 64))
-    apart = met.selectExpr("*", f"array({', '.join(f'h_left[{w}] ^ h_right[{w}]' for w in words)}) AS x")
-    counted = apart.selectExpr("*", f"CAST({' + '.join(f'bit_count(x[{w}])' for w in words)} AS INT) AS distance").where(f"distance <= {threshold}")
+    apart = lambda a, b: reduce(add, [F.bit_count(a["h_left"][w].bitwiseXOR(b["h_right"][w])) for w in words])
+    left, right = left.selectExpr("h AS h_left", f"inline(array({keys}))"), right.selectExpr("h AS h_right", f"inline(array({keys}))")
+    met = spread_join(left, right, ["k", "v"], wanted=lambda a, b: apart(a, b) <= threshold)
+    differing = met.selectExpr("*", f"array({', '.join(f'h_left[{w}] ^ h_right[{w}]' for w in words)}) AS x")
+    counted = differing.selectExpr("*", f"CAST({' + '.join(f'bit_count(x[{w}])' for w in words)} AS INT) AS distance").where(f"distance <= {threshold}")
     # A pair meets at every choice of blocks that agree; it counts at the first, which has the lowest of them.
     agree = " | ".join(f"IF({_block('x', *block)} = 0, {1 << i}L, 0L)" for i, block in enumerate(blocks))
     own = F.element_at(F.lit([sum(1 << b for b in choice) for choice in choices]), F.col("k") + 1)

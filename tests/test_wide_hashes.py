@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from cleanroom.operators import wide_hashes
+from cleanroom.operators import skew, wide_hashes
 
 ROWS = "image_path string, split string, hash array<long>"
 
@@ -44,3 +45,12 @@ def test_thresholds_out_of_range_are_refused(spark):
     for bits, threshold in ((256, 20), (64, 5), (1024, 60), (1024, 3)):
         blocks, r = wide_hashes.choose_blocks(bits, threshold, 10**6)
         assert sum(width for *_, width in blocks) == bits and len(blocks) == threshold + r
+
+
+def test_pairs_are_tested_before_they_are_shuffled(spark):
+    """Pairs of small blocks that fail the test never leave the join, and no pair that passes is lost."""
+    left = spark.range(300).select(F.lit(1).alias("k"), F.col("id").alias("a"))
+    right = spark.range(300).select(F.lit(1).alias("k"), F.col("id").alias("b"))
+    for blocks, most in ((1024, 300 * 8), (2, 300 * 300)):
+        found = {(r.a, r.b) for r in skew.spread_join(left, right, ["k"], blocks, lambda x, y: x["a"] == y["b"]).collect()}
+        assert {(i, i) for i in range(300)} <= found and len(found) <= most
