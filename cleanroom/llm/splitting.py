@@ -56,12 +56,13 @@ class PieceEncoder(dict):
     """Packed token ids of texts.
 
     BPE merges within pieces only, and most pieces are frequent words, so the ids
-    of each piece are kept and joined.  Once ``MAX_PIECES`` are held they become
+    of each piece are kept and joined.  Once ``most`` pieces are held they become
     the older generation, from which pieces still in use return.
     """
 
-    def __init__(self, encode_piece: Callable[[str], bytes], pattern: str = SPLIT_PATTERN):
+    def __init__(self, encode_piece: Callable[[str], bytes], pattern: str = SPLIT_PATTERN, most: int = MAX_PIECES):
         super().__init__()
+        self._most = most
         self._encode_piece, self._split = encode_piece, Splitter(pattern)
         self._older: dict[str, bytes] = {}
 
@@ -70,7 +71,7 @@ class PieceEncoder(dict):
         if ids is None:
             ids = self._encode_piece(piece)
         if len(piece) <= MAX_PIECE:
-            if len(self) >= MAX_PIECES:
+            if len(self) >= self._most:
                 self._older = dict(self)
                 self.clear()
             self[piece] = ids

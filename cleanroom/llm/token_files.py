@@ -37,6 +37,8 @@ PERCENTILES = (90, 95, 99, 100)
 FILE_IDS = 1 << 26
 #: Ids that a reader unpacks at once, unless a document has more.
 READ_IDS = 1 << 20
+#: Pieces whose ids a worker remembers: the library is slow for single pieces, and a writer holds little else.
+KEPT_PIECES = 300_000
 
 _HEAD = struct.Struct("<IHHB")  # minimum, ids, exceptions, bit width
 
@@ -154,7 +156,7 @@ def _pieces(path: str) -> PieceEncoder:
     # The merges alone: pieces are split already, and special tokens' names in a text are ordinary text.
     merge = Tokenizer.from_file(path).model.tokenize
     letters = {byte: letter for letter, byte in byte_characters().items()}
-    return PieceEncoder(lambda piece: array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes())
+    return PieceEncoder(lambda piece: array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes(), most=KEPT_PIECES)
 
 
 def piece_encoder(tokenizer_file: str) -> Callable[[], Callable[[str], np.ndarray]]:
