@@ -259,6 +259,18 @@ def test_packed_rows_are_never_broadcast(spark):
     assert pairs.count() == 10 * 100 * 100
 
 
+def test_hashes_are_never_broadcast_when_partners_are_counted(spark):
+    """Hashes look small to Spark's estimates, as a range does here; the other tables look large."""
+    from cleanroom.operators.leaks import leaking_test_files, partner_counts
+
+    hashes = spark.range(40).selectExpr("CAST(id AS string) AS image_path", "IF(id % 4 = 0, 'val', 'train') AS split", "id DIV 4 AS phash")
+    digests = spark.createDataFrame([("0", "val", "a"), ("1", "train", "a")], "image_path string, split string, digest string")
+    vectors = spark.createDataFrame([("4", "val", [1.0, 2.0]), ("5", "train", [1.0, 2.0])], "image_path string, split string, embedding array<double>")
+    counts, files = partner_counts(digests, hashes, vectors), leaking_test_files(digests, hashes, vectors)
+    assert "Broadcast" not in _plan(counts) and "Broadcast" not in _plan(files)
+    assert counts.where("method = 'phash'").agg(F.sum("found")).first()[0] == 10 * 30 and files.count() == 10
+
+
 def test_signatures_grow_with_the_training_split():
     """Few vectors keep 16 bits; more bits keep chance meetings rare, and more tables keep the misses at 2%."""
     assert ops.signature_layout(5_000, 0.95) == (20, 16)
