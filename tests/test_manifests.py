@@ -54,6 +54,17 @@ def test_latest_decision_is_applied_to_every_row_of_its_file(spark):
     assert got == [("", [], None, None, None, False), *[("1", [], "relabel", "dog", "bob", True)] * 2, ("2", [], None, None, None, False)]
 
 
+def test_decisions_are_never_broadcast(spark):
+    """Decisions look small to Spark's estimates, as a range does here; the flags look large."""
+    decided = spark.range(2).selectExpr(
+        "'train' AS split", "CAST(id AS string) AS image_id", "array('t') AS tags", "'keep' AS action", "'x' AS new_label", "'r' AS reviewer",
+        "CAST(NULL AS timestamp_ntz) AS review_date",
+    )
+    applied = mf.tag_batch(mf.build_manifest(flags(spark, ["1", "2"]), "a"), decided)
+    assert "Broadcast" not in applied._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.image_id, r.user_action) for r in applied.collect()) == [("1", "keep"), ("2", None)]
+
+
 def test_rule_violations(spark):
     log = spark.createDataFrame(
         [
