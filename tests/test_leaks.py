@@ -271,6 +271,14 @@ def test_hashes_are_never_broadcast_when_partners_are_counted(spark):
     assert counts.where("method = 'phash'").agg(F.sum("found")).first()[0] == 10 * 30 and files.count() == 10
 
 
+def test_digests_are_never_broadcast(spark):
+    """Digests look small to Spark's estimates, as a range does here."""
+    digests = spark.range(40).selectExpr("CAST(id AS string) AS image_path", "IF(id % 4 = 0, 'val', 'train') AS split", "CAST(id DIV 4 AS string) AS digest")
+    found = ops.exact_leaks(digests)
+    assert "Broadcast" not in _plan(found)
+    assert {(r.train_image, r.test_image) for r in found.collect()} == {(str(max(str(i + n) for n in (1, 2, 3))), str(i)) for i in range(0, 40, 4)}
+
+
 def test_signatures_grow_with_the_training_split():
     """Few vectors keep 16 bits; more bits keep chance meetings rare, and more tables keep the misses at 2%."""
     assert ops.signature_layout(5_000, 0.95) == (20, 16)
