@@ -65,6 +65,20 @@ def test_decisions_are_never_broadcast(spark):
     assert sorted((r.image_id, r.user_action) for r in applied.collect()) == [("1", "keep"), ("2", None)]
 
 
+def test_leaks_removals_and_relabels_are_never_broadcast(spark):
+    """They look small to Spark's estimates, as a range does here; the other tables look large."""
+    from cleanroom.operators import cleaning
+
+    leaked = spark.range(1, 2).selectExpr("CONCAT('p', id) AS test_image")
+    keyed = spark.range(1, 3).selectExpr("'train' AS split", "CAST(id AS string) AS image_id", "CONCAT('n', id) AS new_label")
+    keys = spark.createDataFrame([(f"p{i}", "train", str(i), "a") for i in range(4)], "image_path string, split string, image_id string, label string")
+    merged = mf.merge_leaks(mf.build_manifest(flags(spark, ["1", "2"]), "a"), leaked)
+    cleaned = cleaning.clean_dataset(keys, keyed.where("image_id = '1'"), keyed)
+    for rows in (merged, cleaned, cleaning.leaked_file_keys(keys, leaked)):
+        assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.image_id, r.label) for r in cleaned.collect()) == [("0", "a"), ("2", "n2"), ("3", "a")]
+
+
 def test_rule_violations(spark):
     log = spark.createDataFrame(
         [
